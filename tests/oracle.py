@@ -8,6 +8,7 @@ import os
 from collections import Counter
 
 import duckdb
+import numpy as np
 import pandas as pd
 
 TABLES = [
@@ -28,8 +29,10 @@ def duck(base: str, sql: str) -> pd.DataFrame:
 
 
 def _norm(v, digits: int):
-    if v is None:
+    if v is None or v is pd.NA or v is pd.NaT:
         return None
+    if isinstance(v, np.generic):
+        return _norm(v.item(), digits)
     if isinstance(v, float):
         if math.isnan(v):
             return None

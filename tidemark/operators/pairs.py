@@ -29,7 +29,7 @@ def consecutive_pairs(df: DataFrame, keys: Sequence[str], order: Sequence[str],
     keys, order = list(keys), list(order)
     ts = order[0]
     size = max(bucket_seconds, within_seconds)
-    carried = list(dict.fromkeys(order + list(cols)))
+    carried = [c for c in dict.fromkeys(order + list(cols)) if c not in keys]
     x = df.withColumn("_bkt", time_bucket(ts, size)).withColumn("_carry", F.lit(False))
 
     tail = (x.where(F.col("_bkt").isNotNull())
