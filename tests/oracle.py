@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime
 import decimal
 import math
 import os
@@ -39,6 +40,8 @@ def _norm(v, digits: int):
         return round(v, digits)
     if isinstance(v, decimal.Decimal):
         return round(float(v), digits)
+    if isinstance(v, datetime.date) and not isinstance(v, datetime.datetime):
+        return pd.Timestamp(v).isoformat()
     if isinstance(v, pd.Timestamp):
         if v.tzinfo is not None:
             v = v.tz_convert("UTC").tz_localize(None)
