@@ -45,10 +45,10 @@ def rollup_windows(df: DataFrame, window_start: str, window_end: str, size: str,
     """Roll finished windows into coarser tumbling windows.
 
     A row joins the coarse window holding its whole fine window: windowing on the fine
-    window's last instant (``window_time``) rather than ``window_end`` keeps a row
-    ending exactly on a boundary in the earlier coarse window.
+    window's last instant (its end minus one microsecond, as ``window_time`` defines it)
+    rather than on ``window_end`` keeps a row ending on a boundary in the earlier window.
     """
-    wt = F.window_time(F.struct(F.col(window_start).alias("start"), F.col(window_end).alias("end")))
+    wt = F.col(window_end) - F.expr("INTERVAL '0.000001' SECOND")
     g = df.groupBy(F.window(wt, size).alias("_w"), *keys).agg(*aggs)
     rest = [c for c in g.columns if c != "_w"]
     return g.select(F.col("_w.start").alias(start), F.col("_w.end").alias(end), *rest)
