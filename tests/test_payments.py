@@ -98,3 +98,28 @@ def test_upsell_first_rule_wins(spark):
             "string", "timestamp", "timestamp", "double", "double", "double", "bigint", "bigint", "bigint"])))
     r = P.upsell_leads(ledger).collect()[0]
     assert (r.lead_type, r.priority, float(r.trigger_metric_value)) == ("HIGH_DEBIT_FREQUENCY", "MEDIUM", 6000.0)
+
+
+def test_lake_round_trip_and_replay(spark, sf001, scratch_dir):
+    import os
+    first = P.ledger_to_lake_job(spark, sf001, f"{scratch_dir}/lake")
+    assert_matches_sql(first, sf001, P.LEDGER_LAKE_SQL)
+    n = first.count()
+    again = P.ledger_to_lake_job(spark, sf001, f"{scratch_dir}/lake")
+    assert_matches_sql(again, sf001, P.LEDGER_LAKE_SQL)
+    assert again.count() == n
+    dates = [d for d in os.listdir(f"{scratch_dir}/lake") if d.startswith("window_date=")]
+    assert len(dates) > 1
+
+
+def test_compaction_keeps_rows_and_bounds_files(spark, sf001, scratch_dir):
+    import os
+    out = P.compact_ledger_lake_job(spark, sf001, scratch_dir, target_file_bytes=64 * 1024)
+    assert_matches_sql(out, sf001, P.LEDGER_LAKE_SQL)
+    for part in os.listdir(f"{scratch_dir}/ledger_compacted"):
+        if not part.startswith("window_date="):
+            continue
+        src = f"{scratch_dir}/ledger_small_files/{part}"
+        size = sum(os.path.getsize(os.path.join(src, f)) for f in os.listdir(src) if f.endswith(".parquet"))
+        files = [f for f in os.listdir(f"{scratch_dir}/ledger_compacted/{part}") if f.endswith(".parquet")]
+        assert len(files) <= -(-size // (64 * 1024)) + 1

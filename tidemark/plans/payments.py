@@ -11,11 +11,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.functions import decimal_text, elapsed_whole
+from tidemark.functions import decimal_text, elapsed_whole, utc_date
 from tidemark.operators.pairs import changed_within
 from tidemark.operators.relational import classify, double_entry, latest_by, tumble, union_all
 from tidemark.operators.series import detect_anomalies
+from tidemark.session import checkpoint_root
 from tidemark.sources import read_table
+from tidemark.sources.sinks import compact_table, materialize_lake
 
 # Order of a user's payments; the columns after event_time only break ties.
 PAYMENT_ORDER = ["event_time", "transaction_id", "country", "device_id"]
@@ -142,6 +144,21 @@ def revenue_per_minute(payments: DataFrame) -> DataFrame:
         F.sum("amount").alias("total_revenue"), F.count(F.lit(1)).alias("cnt")])
 
 
+def ledger_lake_rows(ledger: DataFrame) -> DataFrame:
+    """Ledger rows as the lake table holds them: the UTC date of the window added."""
+    return ledger.withColumn("window_date", utc_date("window_start"))
+
+
+def ledger_to_lake(ledger: DataFrame, path: str, table: str = "ledger_lake") -> DataFrame:
+    """Mirror the ledger into a lake table partitioned by window date and register it.
+
+    Replays rewrite only the dates they hold (dynamic partition overwrite), so the table
+    keeps one copy of every row however often the job runs.
+    """
+    materialize_lake(ledger_lake_rows(ledger), path, ["window_date"], table=table)
+    return ledger.sparkSession.table(table)
+
+
 # ---- jobs over a folder of tables ----------------------------------------------------------
 
 def account_ledger_job(spark: SparkSession, base: str) -> DataFrame:
@@ -180,6 +197,22 @@ def revenue_per_minute_job(spark: SparkSession, base: str) -> DataFrame:
     return revenue_per_minute(read_table(spark, base, "payments"))
 
 
+def ledger_to_lake_job(spark: SparkSession, base: str, target: str | None = None) -> DataFrame:
+    """Write the ledger lake table (under the shared folder by default) and read it back."""
+    target = target or f"{checkpoint_root(spark)}/lake/ledger"
+    return ledger_to_lake(account_ledger(read_table(spark, base, "payments")), target)
+
+
+def compact_ledger_lake_job(spark: SparkSession, base: str, target: str | None = None,
+                            target_file_bytes: int = 128 * 1024 * 1024) -> DataFrame:
+    """Write the ledger lake table, compact it into a new folder and read the result back."""
+    root = target or f"{checkpoint_root(spark)}/lake"
+    source = f"{root}/ledger_small_files"
+    rows = ledger_lake_rows(account_ledger(read_table(spark, base, "payments")))
+    materialize_lake(rows, source, ["window_date"], max_records_per_file=1000)
+    return compact_table(spark, source, f"{root}/ledger_compacted", ["window_date"], target_file_bytes)
+
+
 # ---- reference SQL (DuckDB) used by the tests -----------------------------------------------
 
 ACCOUNT_LEDGER_SQL = """
@@ -287,6 +320,8 @@ SELECT * EXCLUDE (rn) FROM (
   SELECT *, row_number() OVER (PARTITION BY account_no ORDER BY window_start DESC) AS rn FROM l
 ) WHERE rn = 1"""
 
+LEDGER_LAKE_SQL = "SELECT *, CAST(window_start AS DATE) AS window_date FROM (" + ACCOUNT_LEDGER_SQL + ")"
+
 REVENUE_PER_MINUTE_SQL = """
 SELECT to_timestamp(floor(epoch_us(event_time) / 60000000) * 60) AS window_start,
        to_timestamp(floor(epoch_us(event_time) / 60000000) * 60 + 60) AS window_end,

@@ -71,6 +71,19 @@ def station_headcounts(departures: DataFrame, distinct_trains=None) -> DataFrame
                           start="agg_window_start", end="agg_window_end")
 
 
+def tumble_headcounts(events: DataFrame) -> DataFrame:
+    """Station headcounts straight from coach rows, in one aggregation.
+
+    Every 1-minute window lies inside one 5-minute window, so this equals
+    :func:`station_headcounts` over :func:`train_departures`; streams use it because a
+    distinct count becomes ``size(collect_set)`` there and one stateful step suffices.
+    """
+    return tumble(events, "log_time", "5 minutes", STATION_KEY, [
+        F.sum("headcount").cast("bigint").alias("total_headcount"),
+        F.size(F.collect_set("train_id")).cast("bigint").alias("active_trains")],
+        start="agg_window_start", end="agg_window_end")
+
+
 def station_anomalies(headcounts: DataFrame, min_training: int = 5, confidence: float = 0.90) -> DataFrame:
     """Every station window flagged against a band forecast from its own earlier windows."""
     scored = detect_anomalies(headcounts, STATION_KEY, ["agg_window_end"], "total_headcount",

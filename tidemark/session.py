@@ -38,15 +38,18 @@ def build_session(app_name: str = "tidemark", master: str | None = None,
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared folder named by ``spark.checkpoint.dir``.
+    """The shared folder for checkpoints, staged tables and job outputs.
 
-    Streaming checkpoints, lineage cuts and staged tables live under it, so that a lost
-    executor or a restarted driver finds them again. Raises if the setting is missing:
-    a machine-local fallback would not survive on a cluster.
+    It is ``spark.checkpoint.dir`` when set, else the SparkContext's checkpoint folder.
+    Streaming checkpoints and lineage cuts live under it, so that a lost executor or a
+    restarted driver finds them again. Raises when neither is set: a machine-local
+    fallback would not survive on a cluster.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
+    if not root:
+        root = spark.sparkContext.getCheckpointDir()
     if not root:
         raise RuntimeError("spark.checkpoint.dir is not set; point it at a shared folder")
     if spark.sparkContext.getCheckpointDir() is None:
