@@ -178,6 +178,8 @@ def co_purchase_deltas():
         state.update((json.dumps(after),))
         yield pd.concat([fwd, back], ignore_index=True)
 
+    return fn
+
 
 ASOF_SCHEMA = ("trade_id bigint, userid string, symbol string, side string, quantity int, price int, "
                "event_time timestamp, user_seq bigint, regionid string, gender string")
