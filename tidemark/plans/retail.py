@@ -27,7 +27,9 @@ DOCUMENT_SCHEMA = T.StructType([T.StructField(f, _S) for f in INTERACTION_FIELDS
 def decoded_interactions(docs: DataFrame) -> DataFrame:
     """Typed interaction rows; an undecodable document still gives a row of NULLs."""
     parsed = F.from_json(unquote_json("document"), DOCUMENT_SCHEMA)
-    d = docs.select(parsed.alias("_d"))
+    # Parsed inside a generator so filters of later steps are not pushed below the parse
+    # and do not repeat it once per referenced attribute.
+    d = docs.select(F.inline(F.array(F.struct(parsed.alias("_d")))))
     seconds = F.col("_d.timestamp.S").try_cast("bigint")
     return d.select(*[typed_attribute(F.col("_d"), f).alias(f) for f in INTERACTION_FIELDS],
                     F.timestamp_seconds(seconds).alias("event_time_ltz"))

@@ -80,7 +80,10 @@ def decode_json_log(log: DataFrame, fields: Sequence[Field], keep: Sequence[str]
     else:
         header_ok = F.lit(True)
         text = value.cast("string")
-    x = log.withColumn("_text", text).withColumn("_v", F.try_parse_json(F.col("_text")))
+    # The parse sits in a generator: Catalyst cannot push the good/bad filters below it,
+    # so the JSON is parsed once per row instead of once per branch of the reason CASE.
+    parsed = F.inline(F.array(F.struct(text.alias("_text"), F.try_parse_json(text).alias("_v"))))
+    x = log.select("*", parsed)
     v = F.col("_v")
 
     reason = F.when(value.isNull(), F.lit("null_value")).when(~header_ok, F.lit("unframed")) \
