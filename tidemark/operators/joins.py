@@ -11,7 +11,7 @@ from tidemark.functions import epoch_micros, time_bucket
 
 
 def asof_join(facts: DataFrame, versions: DataFrame, key: str, fact_ts: str, version_ts: str,
-              version_seq: str, version_cols: Sequence[str], *, bucket_seconds: int = 86400,
+              version_seq: str, version_cols: Sequence[str], *, bucket_seconds: int = 3600,
               version_name: str = "version") -> DataFrame:
     """Attach to each fact the newest version of its key with ``version_ts <= fact_ts``.
 

@@ -20,15 +20,17 @@ from tidemark.functions import epoch_micros, time_bucket
 
 def consecutive_pairs(df: DataFrame, keys: Sequence[str], order: Sequence[str],
                       cols: Sequence[str], within_seconds: int,
-                      bucket_seconds: int = 3600) -> DataFrame:
+                      bucket_seconds: int | None = None) -> DataFrame:
     """Each row with ``prev``, a struct of ``cols`` of its predecessor in ``order`` per key.
 
     Rows without a predecessor at most ``within_seconds`` before them (by ``order[0]``) may
     come back with ``prev`` NULL or be left out; callers always filter on the time bound.
+    Buckets default to the bound itself, the smallest size that stays exact, so a hot
+    key's rows spread over as many (key, bucket) partitions as possible.
     """
     keys, order = list(keys), list(order)
     ts = order[0]
-    size = max(bucket_seconds, within_seconds)
+    size = max(bucket_seconds or within_seconds, within_seconds, 1)
     carried = [c for c in dict.fromkeys(order + list(cols)) if c not in keys]
     x = df.withColumn("_bkt", time_bucket(ts, size)).withColumn("_carry", F.lit(False))
 
@@ -48,7 +50,7 @@ def consecutive_pairs(df: DataFrame, keys: Sequence[str], order: Sequence[str],
 
 def match_pairs(df: DataFrame, keys: Sequence[str], order: Sequence[str],
                 cols: Sequence[str], define, within_seconds: int,
-                bucket_seconds: int = 3600) -> DataFrame:
+                bucket_seconds: int | None = None) -> DataFrame:
     """Rows whose predecessor ``prev`` satisfies ``define(prev, curr)``.
 
     ``define`` receives the ``prev`` struct column and a function mapping a column name to

@@ -35,14 +35,15 @@ def null_safe_on(left: DataFrame, right: DataFrame, pairs: Sequence[tuple[str, s
 
 def prefix_aggregate(df: DataFrame, keys: Sequence[str], order: Sequence[str],
                      measures: dict[str, tuple[str, Column]], *, frame: str = "rows_before",
-                     bucket_seconds: int = 3600) -> DataFrame:
+                     bucket_seconds: int = 60) -> DataFrame:
     """Add running aggregates ``measures`` per key along ``order``.
 
     ``measures`` maps an output name to ``(kind, expression)`` with kind ``sum``, ``max`` or
     ``min``. ``frame`` is ``rows_before`` (rows strictly before the current one in
     ``order``) or ``range_through`` (all rows whose ``order[0]`` is at most the current
     one's, so peers share a value). ``order[0]`` must be a timestamp; it defines buckets.
-    Sums over no rows are 0; max/min over no rows are NULL.
+    Sums over no rows are 0; max/min over no rows are NULL. Small buckets bound the rows
+    one window partition sorts; the bucket table has one row per key and bucket.
     """
     keys = list(keys)
     ts = order[0]

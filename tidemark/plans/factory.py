@@ -53,7 +53,7 @@ def production_metrics(readings: DataFrame, work_orders: DataFrame) -> DataFrame
 
 
 def production_history(readings: DataFrame, work_orders: DataFrame, *,
-                       bucket_seconds: int = 3600) -> DataFrame:
+                       bucket_seconds: int = 60) -> DataFrame:
     """Each reading with running ok/defect/total counts and rates of its work order and line.
 
     Counts include every reading of the group captured at or before this one (equal
@@ -156,7 +156,7 @@ def line_trends(window: DataFrame, min_count: int = 50) -> DataFrame:
 
 
 def late_sensor_readings(readings: DataFrame, delay_seconds: float = 5.0, *,
-                         bucket_seconds: int = 600) -> DataFrame:
+                         bucket_seconds: int = 60) -> DataFrame:
     """Readings behind the event-time watermark at their arrival.
 
     The watermark at a reading is the greatest sensor time among readings that arrived
