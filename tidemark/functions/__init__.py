@@ -2,6 +2,7 @@
 so they stay inside whole-stage code generation."""
 
 from tidemark.functions.exprs import (
+    clean_name,
     decimal_text,
     elapsed_whole,
     epoch_micros,
@@ -15,6 +16,7 @@ from tidemark.functions.exprs import (
 )
 
 __all__ = [
+    "clean_name",
     "decimal_text",
     "elapsed_whole",
     "epoch_micros",

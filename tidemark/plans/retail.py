@@ -81,6 +81,21 @@ def highly_rated_items(reviews: DataFrame, items: DataFrame, min_score: int = 4)
                                        "brand_id", "category_id")
 
 
+def refresh_highly_rated(current: DataFrame, reviews: DataFrame, items: DataFrame,
+                         changed_items: DataFrame, min_score: int = 4) -> DataFrame:
+    """Keep :func:`highly_rated_items` correct after item or review changes.
+
+    Rows of every changed item (``changed_items`` has ``item_id``) are recomputed from the
+    current reviews and items and replace the old ones, so a review whose item left stock
+    or whose score dropped disappears. Other rows are kept as they are.
+    """
+    changed = changed_items.select("item_id").distinct()
+    kept = current.join(changed, "item_id", "left_anti")
+    fresh = highly_rated_items(reviews.join(changed, "item_id", "left_semi"),
+                               items.join(changed, "item_id", "left_semi"), min_score)
+    return kept.select(*fresh.columns).unionByName(fresh)
+
+
 def repeat_purchases(interactions: DataFrame, window: str = "30 minutes", min_count: int = 2) -> DataFrame:
     """Users who bought one item ``min_count`` or more times within one tumbling window."""
     p = _purchases(interactions).where(F.col("event_time_ltz").isNotNull())

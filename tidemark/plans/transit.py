@@ -15,7 +15,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tidemark.functions import haversine_km, lerp, seconds_between
+from tidemark.functions import clean_name, haversine_km, lerp, seconds_between
 from tidemark.operators.inference import TEMPLATE_MODEL, Model, predict
 from tidemark.operators.relational import latest_by, rollup_windows, tumble
 from tidemark.operators.series import detect_anomalies, surges
@@ -197,6 +197,61 @@ def route_timetable(stops: DataFrame) -> DataFrame:
                        F.col("travel_seconds").cast("int"), offset.alias("start_offset"))
 
 
+def station_name_check(stops: DataFrame, aliases: DataFrame | None = None) -> DataFrame:
+    """Stops whose scraped name, once cleaned and aliased, is not the canonical station name.
+
+    ``aliases`` maps cleaned names to canonical ones (``name, canonical``); it is small and
+    fixed, so it is broadcast. Rows are an audit of the scraped list, not errors in the data.
+    """
+    s = _stops(stops).withColumn("cleaned_name", clean_name("raw_name"))
+    if aliases is not None:
+        a = F.broadcast(aliases.select(F.col("name").alias("cleaned_name"), F.col("canonical").alias("_alias")))
+        s = s.join(a, "cleaned_name", "left").withColumn("cleaned_name", F.coalesce("_alias", "cleaned_name"))
+    return (s.where(~F.col("cleaned_name").eqNullSafe(F.col("station")))
+             .select("line", "seq", "raw_name", "cleaned_name", "station"))
+
+
+def resolve_coordinates(names: DataFrame, source: DataFrame, overrides: DataFrame | None = None,
+                        denylist: DataFrame | None = None) -> DataFrame:
+    """Coordinates per station name: an override beats the denylist, which beats the source.
+
+    ``names`` has ``station``; ``source`` and ``overrides`` have ``station, lat, lng``;
+    ``denylist`` has ``station`` (source rows known to be wrong). Unresolved names get NULL.
+    """
+    src = source.select("station", F.col("lat").alias("_src_lat"), F.col("lng").alias("_src_lng"))
+    out = names.select("station").join(src, "station", "left")
+    if denylist is not None:
+        out = out.join(denylist.select("station", F.lit(True).alias("_denied")), "station", "left")
+    else:
+        out = out.withColumn("_denied", F.lit(None).cast("boolean"))
+    if overrides is not None:
+        out = out.join(overrides.select("station", F.col("lat").alias("_o_lat"), F.col("lng").alias("_o_lng")),
+                       "station", "left")
+    else:
+        out = out.withColumn("_o_lat", F.lit(None).cast("double")).withColumn("_o_lng", F.lit(None).cast("double"))
+    has_override = F.col("_o_lat").isNotNull() & F.col("_o_lng").isNotNull()
+    denied = F.coalesce(F.col("_denied"), F.lit(False))
+    lat = F.when(has_override, F.col("_o_lat")).when(denied, F.lit(None)).otherwise(F.col("_src_lat"))
+    lng = F.when(has_override, F.col("_o_lng")).when(denied, F.lit(None)).otherwise(F.col("_src_lng"))
+    return out.select("station", lat.cast("double").alias("lat"), lng.cast("double").alias("lng"))
+
+
+def locate_on_route(offsets: DataFrame, legs: DataFrame) -> DataFrame:
+    """The leg a train is on after running ``offset`` seconds from its route's start.
+
+    ``offsets`` has ``line, direction, offset``; ``legs`` is :func:`route_timetable`'s output.
+    The offset wraps around the route's total time; the leg is the one with
+    ``start_offset <= offset mod total < start_offset + travel_seconds``.
+    """
+    totals = legs.groupBy("line", "direction").agg(F.sum("travel_seconds").alias("_total"))
+    o = offsets.join(F.broadcast(totals), ["line", "direction"]) \
+               .withColumn("_pos", F.pmod(F.col("offset"), F.col("_total")))
+    j = o.join(F.broadcast(legs), ["line", "direction"])
+    hit = (F.col("start_offset") <= F.col("_pos")) & (F.col("_pos") < F.col("start_offset") + F.col("travel_seconds"))
+    return j.where(hit).select("line", "direction", "offset", "leg_no", "station", "next_station",
+                               (F.col("_pos") - F.col("start_offset")).alias("seconds_into_leg"))
+
+
 def interchange_stations(stops: DataFrame) -> DataFrame:
     """Stations served by two or more lines."""
     g = stops.groupBy("station").agg(F.countDistinct("line").alias("line_count"),
@@ -312,6 +367,10 @@ def route_timetable_job(spark: SparkSession, base: str) -> DataFrame:
     return route_timetable(read_table(spark, base, "metro_stops"))
 
 
+def station_name_check_job(spark: SparkSession, base: str) -> DataFrame:
+    return station_name_check(read_table(spark, base, "metro_stops"))
+
+
 def interchange_stations_job(spark: SparkSession, base: str) -> DataFrame:
     return interchange_stations(read_table(spark, base, "metro_stops"))
 

@@ -53,6 +53,29 @@ def register_table(spark: SparkSession, name: str, path: str, fmt: str = "parque
         spark.catalog.recoverPartitions(name)
 
 
+def describe_table(spark: SparkSession, name: str) -> DataFrame:
+    """The catalog's description of a registered table (columns, location, properties)."""
+    return spark.sql(f"DESCRIBE TABLE EXTENDED {name}")
+
+
+def drop_table(spark: SparkSession, name: str) -> None:
+    """Remove a table from the catalog; the files of an external table stay."""
+    spark.sql(f"DROP TABLE IF EXISTS {name}")
+
+
+def tag_table(spark: SparkSession, name: str, tags: Sequence[str]) -> None:
+    """Label a registered table (for example OLTP, OLAP, PII) through a table property."""
+    spark.sql(f"ALTER TABLE {name} SET TBLPROPERTIES ('tags' = '{','.join(sorted(tags))}')")
+
+
+def write_append(df: DataFrame, path: str, fmt: str = "parquet", partition_by: Sequence[str] = ()) -> None:
+    """Append rows to a table folder (``INSERT INTO ... SELECT``)."""
+    w = df.write.mode("append").format(fmt)
+    if partition_by:
+        w = w.partitionBy(*partition_by)
+    w.save(path)
+
+
 def compact_table(spark: SparkSession, source: str, target: str, partition_by: Sequence[str],
                   target_file_bytes: int = 128 * 1024 * 1024) -> DataFrame:
     """Rewrite a partitioned Parquet table into about ``bytes / target`` files per partition.
@@ -105,6 +128,26 @@ def distribute(df: DataFrame, buckets: int, keys: Sequence[str]) -> DataFrame:
     return df.repartition(buckets, *[F.col(k) for k in keys])
 
 
+def read_database(spark: SparkSession, url: str, table: str, *, partition_column: str | None = None,
+                  lower: int | None = None, upper: int | None = None, partitions: int = 8,
+                  properties: dict | None = None) -> DataFrame:
+    """Snapshot a database table over JDBC, split into ``partitions`` range reads when a
+    numeric ``partition_column`` and its bounds are given."""
+    props = dict(properties or {})
+    if partition_column is None:
+        return spark.read.jdbc(url, table, properties=props)
+    return spark.read.jdbc(url, table, column=partition_column, lowerBound=lower, upperBound=upper,
+                           numPartitions=partitions, properties=props)
+
+
+def read_dimension(spark: SparkSession, path: str, schema: str, fmt: str = "csv") -> DataFrame:
+    """Load reference data from CSV (with a header row) or JSON with a declared schema."""
+    reader = spark.read.schema(schema)
+    if fmt == "csv":
+        return reader.option("header", "true").csv(path)
+    return reader.json(path)
+
+
 def write_database(df: DataFrame, url: str, table: str, *, mode: str = "append",
                    properties: dict | None = None, batch_size: int = 3000) -> None:
     """Insert rows into a database table over JDBC, creating the table when it is missing.
