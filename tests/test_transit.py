@@ -20,12 +20,15 @@ CASES = [
     ("route_timetable", TR.route_timetable_job, TR.ROUTE_TIMETABLE_SQL),
     ("interchange_stations", TR.interchange_stations_job, TR.INTERCHANGE_STATIONS_SQL),
     ("station_outliers", TR.station_outliers_job, TR.STATION_OUTLIERS_SQL),
+    ("live_trains", TR.live_trains_job, TR.LIVE_TRAINS_SQL),
+    ("segment_loads", TR.segment_loads_job, TR.SEGMENT_LOADS_SQL),
+    ("active_surges", TR.active_surges_job, TR.ACTIVE_SURGES_SQL),
 ]
 
 
 @pytest.mark.parametrize("name,job,sql", CASES, ids=[c[0] for c in CASES])
 def test_matches_reference_sql(spark, sf001, name, job, sql):
-    assert_matches_sql(job(spark, sf001), sf001, sql, nonempty=name != "station_outliers")
+    assert_matches_sql(job(spark, sf001), sf001, sql, nonempty=name not in ("station_outliers", "active_surges"))
 
 
 @pytest.mark.parametrize("name,job,sql", CASES, ids=[c[0] for c in CASES])

@@ -532,3 +532,43 @@ STATION_OUTLIERS_SQL = "WITH d AS (" + STATION_DIMENSION_SQL + "), " + _DEDUP_ST
     AND lat2 IS NOT NULL AND lng2 IS NOT NULL
 )
 SELECT * FROM g WHERE gap_km > greatest(3, 2.5 * track_km)"""
+
+_AS_OF_SQL = "(SELECT max(event_ts) FROM e)"
+
+LIVE_TRAINS_SQL = "WITH e AS (" + DECODED_CAMERA_EVENTS_SQL + "), dim AS (" + STATION_DIMENSION_SQL + \
+    "), legs AS (" + ROUTE_TIMETABLE_SQL + """), hop AS (
+  SELECT line, round_even(avg(travel_seconds), 0) AS hop FROM legs WHERE direction = 'UP' GROUP BY line
+), recent AS (
+  SELECT * FROM e WHERE event_ts <= """ + _AS_OF_SQL + """
+    AND event_ts >= """ + _AS_OF_SQL + """ - INTERVAL 20 MINUTE
+), dep AS (
+  SELECT train_id, event_ts, CAST(sum(headcount) AS BIGINT) AS headcount, count(*) AS coach_count,
+         arg_min(metro_line, log_offset) AS metro_line, arg_min(direction, log_offset) AS direction,
+         arg_min(current_station, log_offset) AS current_station, arg_min(next_station, log_offset) AS next_station
+  FROM recent GROUP BY train_id, event_ts
+), latest AS (
+  SELECT * FROM dep QUALIFY row_number() OVER (PARTITION BY train_id ORDER BY event_ts DESC) = 1
+), j AS (
+  SELECT l.*, least(1.0, greatest(0.0, (epoch_us(""" + _AS_OF_SQL + """) - epoch_us(l.event_ts)) / 1e6 / h.hop)) AS frac,
+         c.lat AS lat1, c.lng AS lng1, n.lat AS lat2, n.lng AS lng2
+  FROM latest l LEFT JOIN hop h ON l.metro_line = h.line
+  LEFT JOIN dim c ON l.current_station = c.station LEFT JOIN dim n ON l.next_station = n.station
+)
+SELECT train_id, metro_line, direction, current_station, next_station, event_ts, headcount, coach_count,
+       lat1 + (lat2 - lat1) * frac AS lat, lng1 + (lng2 - lng1) * frac AS lng
+FROM j"""
+
+SEGMENT_LOADS_SQL = "WITH t AS (" + LIVE_TRAINS_SQL + """)
+SELECT metro_line, direction, current_station, next_station, CAST(sum(headcount) AS BIGINT) AS headcount,
+       count(*) AS trains_counted, count(*) >= 2 AS shared
+FROM t GROUP BY ALL"""
+
+ACTIVE_SURGES_SQL = "WITH e AS (" + DECODED_CAMERA_EVENTS_SQL + "), s AS (" + STATION_SURGES_SQL + \
+    "), dim AS (" + STATION_DIMENSION_SQL + """), recent AS (
+  SELECT * FROM s WHERE agg_window_end <= """ + _AS_OF_SQL + """
+    AND agg_window_end >= """ + _AS_OF_SQL + """ - INTERVAL 6 MINUTE
+  QUALIFY row_number() OVER (PARTITION BY metro_line, direction, current_station ORDER BY agg_window_end DESC) = 1
+)
+SELECT r.metro_line, r.direction, r.current_station, r.agg_window_end, r.total_headcount, r.active_trains,
+       r.baseline_avg, d.lat, d.lng, CASE WHEN r.baseline_avg > 0 THEN r.total_headcount / r.baseline_avg END AS ratio
+FROM recent r JOIN dim d ON r.current_station = d.station WHERE d.lat IS NOT NULL AND d.lng IS NOT NULL"""
