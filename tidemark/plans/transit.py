@@ -387,9 +387,12 @@ def segment_loads_job(spark: SparkSession, base: str, as_of: datetime | None = N
 
 
 def active_surges_job(spark: SparkSession, base: str, as_of: datetime | None = None) -> DataFrame:
-    """Active surges as of ``as_of`` (default: the newest departure in the log)."""
-    as_of = as_of or latest_instant(_good_events(spark, base))
-    return active_surges(_surges(spark, base), read_table(spark, base, "metro_stops"), as_of)
+    """Active surges as of ``as_of`` (default: when the newest surge window closed)."""
+    found = _surges(spark, base)
+    as_of = as_of or latest_instant(found, "agg_window_end")
+    if as_of is None:
+        return active_surges(found, read_table(spark, base, "metro_stops"), datetime(1970, 1, 1))
+    return active_surges(found, read_table(spark, base, "metro_stops"), as_of)
 
 
 # ---- reference SQL (DuckDB) used by the tests -----------------------------------------------
@@ -563,10 +566,10 @@ SELECT metro_line, direction, current_station, next_station, CAST(sum(headcount)
        count(*) AS trains_counted, count(*) >= 2 AS shared
 FROM t GROUP BY ALL"""
 
-ACTIVE_SURGES_SQL = "WITH e AS (" + DECODED_CAMERA_EVENTS_SQL + "), s AS (" + STATION_SURGES_SQL + \
+ACTIVE_SURGES_SQL = "WITH s AS (" + STATION_SURGES_SQL + \
     "), dim AS (" + STATION_DIMENSION_SQL + """), recent AS (
-  SELECT * FROM s WHERE agg_window_end <= """ + _AS_OF_SQL + """
-    AND agg_window_end >= """ + _AS_OF_SQL + """ - INTERVAL 6 MINUTE
+  SELECT * FROM s WHERE agg_window_end <= (SELECT max(agg_window_end) FROM s)
+    AND agg_window_end >= (SELECT max(agg_window_end) FROM s) - INTERVAL 6 MINUTE
   QUALIFY row_number() OVER (PARTITION BY metro_line, direction, current_station ORDER BY agg_window_end DESC) = 1
 )
 SELECT r.metro_line, r.direction, r.current_station, r.agg_window_end, r.total_headcount, r.active_trains,
