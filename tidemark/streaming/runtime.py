@@ -49,9 +49,13 @@ def read_current(spark: SparkSession, path: str, keys: Sequence[str], schema: st
 
 
 def rows_dropped_late(query: StreamingQuery) -> int:
-    """Rows a stateful operator dropped behind the watermark, over the query's recent progress."""
+    """Rows the query's stateful operators dropped behind the watermark, over its recent
+    progress reports (dicts in older PySpark, progress objects in newer)."""
     total = 0
     for p in query.recentProgress:
-        for op in p.get("stateOperators", []) if isinstance(p, dict) else []:
-            total += int(op.get("numRowsDroppedByWatermark", 0))
+        ops = p.get("stateOperators", []) if isinstance(p, dict) else getattr(p, "stateOperators", [])
+        for op in ops or []:
+            n = op.get("numRowsDroppedByWatermark", 0) if isinstance(op, dict) else \
+                getattr(op, "numRowsDroppedByWatermark", 0)
+            total += int(n or 0)
     return total
