@@ -57,3 +57,36 @@ def test_low_stock_never_retracts(spark):
     rows.append((("p", "Mug", 10), None, src, "d", 9, None))
     df = spark.createDataFrame(rows, SCHEMAS["product_changes"])
     assert sorted(r.quantity for r in I.low_stock_alerts(df).collect()) == [10, 49]
+
+
+def test_nested_tag_encrypts_inside_structs(spark, sf0001):
+    from tidemark.operators.governance import decrypt_tagged, encrypt_tagged, tag_nested
+    key = os.urandom(16)
+    raw = read_table(spark, sf0001, "profile_changes")
+    tagged = raw.to(tag_nested(raw.schema, ["before.ssn_or_tax_id", "after.ssn_or_tax_id"], ["PII"]))
+    enc = encrypt_tagged(tagged, "PII", key)
+    plain = {r[0] for r in raw.select("after.ssn_or_tax_id").collect() if r[0]}
+    assert not plain & {r[0] for r in enc.select("after.ssn_or_tax_id").collect() if r[0]}
+    assert enc.where(F.col("after").isNull()).count() == raw.where(F.col("after").isNull()).count()
+    back = decrypt_tagged(enc, "PII", key)
+    assert {r[0] for r in back.select("after.ssn_or_tax_id").collect() if r[0]} == plain
+    assert back.select("after.full_name").exceptAll(raw.select("after.full_name")).count() == 0
+
+
+def test_low_stock_table_and_lake(spark, sf0001, scratch_dir):
+    alerts = I.low_stock_alerts_job(spark, sf0001)
+    I.write_low_stock_alerts(alerts, f"{scratch_dir}/alerts", f"{scratch_dir}/lake", lake_table=None)
+    assert spark.read.parquet(f"{scratch_dir}/alerts").count() == alerts.count()
+    assert spark.read.parquet(f"{scratch_dir}/lake").drop("alert_date").exceptAll(alerts).count() == 0
+
+
+def test_current_products_to_lake(spark, sf0001, scratch_dir):
+    back = I.current_products_to_lake_job(spark, sf0001, f"{scratch_dir}/cp")
+    assert back.exceptAll(I.current_products_job(spark, sf0001)).count() == 0
+    assert back.count() == I.current_products_job(spark, sf0001).count()
+
+
+def test_checkpoint_folder_under_shared_root(spark):
+    from tidemark.session import checkpoint_root
+    from tidemark.streaming.runtime import checkpoint_for
+    assert checkpoint_for(spark, "ledger").startswith(checkpoint_root(spark))

@@ -102,7 +102,8 @@ def encrypt_tagged(df: DataFrame, tag_name: str, key: bytes) -> DataFrame:
     out = df
     for path in tagged_paths(df.schema, tag_name):
         out = _apply_at(out, path, lambda c: _encrypt(c, k))
-    return out
+    # Rebuilding a struct drops its fields' metadata; restore the tags from the input.
+    return out.to(df.schema)
 
 
 def decrypt_tagged(df: DataFrame, tag_name: str, key: bytes, paths: Sequence[str] | None = None) -> DataFrame:
@@ -111,7 +112,7 @@ def decrypt_tagged(df: DataFrame, tag_name: str, key: bytes, paths: Sequence[str
     out = df
     for path in (paths if paths is not None else tagged_paths(df.schema, tag_name)):
         out = _apply_at(out, path, lambda c: _decrypt(c, k))
-    return out
+    return out.to(df.schema)
 
 
 def route_dead_letters(df: DataFrame, error: Column, drop_on_error: Sequence[str] = (),

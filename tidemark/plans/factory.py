@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidemark.operators.governance import validate
-from tidemark.operators.relational import facet_filter, most_recent, position_in, rates
+from tidemark.operators.relational import facet_filter, most_recent, position_in, rates, sorted_distinct
 from tidemark.operators.running import prefix_aggregate
 from tidemark.sources import read_table
 
@@ -30,13 +30,6 @@ PRESSURE_MAX = 160.0
 
 GROUP_KEYS = ["workorder_id", "product_category", "line_number", "routing_stage", "batch_number"]
 
-HISTORY_COLUMNS = [
-    "event_id", "workorder_id", "product_category", "line_number", "routing_stage",
-    "yield_percent", "defect_rate", "ok_count", "defect_count", "total_count",
-    "temperature", "pressure", "defect_reason", "item_id", "event_ts",
-]
-
-
 def _categories(work_orders: DataFrame) -> DataFrame:
     # work_orders holds one row per order and does not grow with the event volume.
     return F.broadcast(work_orders.select("workorder_id", "product_category"))
@@ -112,10 +105,9 @@ def shopfloor_kpis(window: DataFrame) -> DataFrame:
 
 def shopfloor_facets(window: DataFrame) -> DataFrame:
     """The values a user can filter by among the dashboard rows, each sorted."""
-    return window.agg(
-        F.array_sort(F.collect_set("line_number")).alias("lines"),
-        F.array_sort(F.collect_set("routing_stage")).alias("stages"),
-        F.array_sort(F.collect_set("workorder_id")).alias("work_orders"))
+    return window.agg(sorted_distinct("line_number").alias("lines"),
+                      sorted_distinct("routing_stage").alias("stages"),
+                      sorted_distinct("workorder_id").alias("work_orders"))
 
 
 def line_temperatures(window: DataFrame) -> DataFrame:

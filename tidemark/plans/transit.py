@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from tidemark.functions import clean_name, haversine_km, lerp, seconds_between
 from tidemark.operators.inference import TEMPLATE_MODEL, Model, predict
-from tidemark.operators.relational import latest_by, rollup_windows, tumble
+from tidemark.operators.relational import latest_by, rollup_windows, sorted_distinct, tumble
 from tidemark.operators.series import detect_anomalies, surges
 from tidemark.sources import read_table
 from tidemark.sources.logs import Field, decode_json_log, encode_json_log
@@ -149,7 +149,7 @@ def station_dimension(stops: DataFrame) -> DataFrame:
     filled = s.select("line", "station", lat.alias("lat"), lng.alias("lng"))
     pick = F.min(F.when(F.col("lat").isNotNull() & F.col("lng").isNotNull(),
                         F.struct("line", "lat", "lng")))
-    g = filled.groupBy("station").agg(pick.alias("_p"), F.array_sort(F.collect_set("line")).alias("lines"))
+    g = filled.groupBy("station").agg(pick.alias("_p"), sorted_distinct("line").alias("lines"))
     return g.select("station", F.bround("_p.lat", 6).alias("lat"), F.bround("_p.lng", 6).alias("lng"), "lines")
 
 
@@ -254,8 +254,7 @@ def locate_on_route(offsets: DataFrame, legs: DataFrame) -> DataFrame:
 
 def interchange_stations(stops: DataFrame) -> DataFrame:
     """Stations served by two or more lines."""
-    g = stops.groupBy("station").agg(F.countDistinct("line").alias("line_count"),
-                                     F.array_sort(F.collect_set("line")).alias("lines"))
+    g = stops.groupBy("station").agg(F.countDistinct("line").alias("line_count"), sorted_distinct("line").alias("lines"))
     return g.where(F.col("line_count") >= 2)
 
 
