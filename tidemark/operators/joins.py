@@ -99,9 +99,10 @@ def cooccurrence(df: DataFrame, group: str, item: str, out_a: str, out_b: str,
     """
     n = (df.where(F.col(group).isNotNull() & F.col(item).isNotNull())
            .groupBy(group, item).agg(F.count(F.lit(1)).alias("_n")))
-    sizes = n.groupBy(group).agg(F.count(F.lit(1)).alias("_d"))
-    sized = (n.join(sizes, group)
-              .withColumn("_slices", F.ceil(F.col("_d") / F.lit(items_per_slice)).cast("int")))
+    # Distinct members per group: a window over the counted rows (one per member), which
+    # keeps the (group) partitioning for the slice join instead of joining a size table.
+    d = F.count(F.lit(1)).over(Window.partitionBy(group))
+    sized = n.withColumn("_slices", F.ceil(d / F.lit(items_per_slice)).cast("int"))
     left = sized.select(F.col(group).alias("_g"), F.col(item).alias("_a"), F.col("_n").alias("_na"),
                         F.pmod(F.xxhash64(item), F.col("_slices")).cast("int").alias("_s"))
     right = sized.select(F.col(group).alias("_g"), F.col(item).alias("_b"), F.col("_n").alias("_nb"),

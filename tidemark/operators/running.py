@@ -24,15 +24,6 @@ from tidemark.functions import time_bucket
 _AGG = {"sum": F.sum, "max": F.max, "min": F.min}
 
 
-def null_safe_on(left: DataFrame, right: DataFrame, pairs: Sequence[tuple[str, str]]) -> Column:
-    """Join condition that treats NULL keys as equal (NULL is a group value)."""
-    cond = None
-    for lc, rc in pairs:
-        c = left[lc].eqNullSafe(right[rc])
-        cond = c if cond is None else cond & c
-    return cond
-
-
 def prefix_aggregate(df: DataFrame, keys: Sequence[str], order: Sequence[str],
                      measures: dict[str, tuple[str, Column]], *, frame: str = "rows_before",
                      bucket_seconds: int = 60) -> DataFrame:
@@ -48,23 +39,24 @@ def prefix_aggregate(df: DataFrame, keys: Sequence[str], order: Sequence[str],
     keys = list(keys)
     ts = order[0]
     names = list(measures)
+    # One struct key: never NULL itself, and struct equality treats NULL fields as equal,
+    # so NULL stays a group value while the join and the window hash the same columns and
+    # the rows are shuffled once.
+    group = ["_gk"] if keys else []
     x = df.withColumn("_bkt", time_bucket(ts, bucket_seconds))
+    if keys:
+        x = x.withColumn("_gk", F.struct(*[F.col(k) for k in keys]))
     for n in names:
         x = x.withColumn(f"_v_{n}", measures[n][1])
 
-    totals = x.groupBy(*keys, "_bkt").agg(
+    totals = x.groupBy(*group, "_bkt").agg(
         *[_AGG[measures[n][0]](f"_v_{n}").alias(f"_t_{n}") for n in names])
-    before = Window.partitionBy(*keys).orderBy("_bkt").rowsBetween(Window.unboundedPreceding, -1)
+    before = Window.partitionBy(*group).orderBy("_bkt").rowsBetween(Window.unboundedPreceding, -1)
     prefix = totals.select(
-        *[F.col(k).alias(f"_pk_{i}") for i, k in enumerate(keys)],
-        F.col("_bkt").alias("_pb"),
-        *[_AGG[measures[n][0]](f"_t_{n}").over(before).alias(f"_p_{n}") for n in names])
-
-    cond = null_safe_on(x, prefix, [(k, f"_pk_{i}") for i, k in enumerate(keys)])
-    cond = x["_bkt"].eqNullSafe(prefix["_pb"]) if cond is None else cond & x["_bkt"].eqNullSafe(prefix["_pb"])
-    joined = x.join(prefix, cond, "left")
+        *group, "_bkt", *[_AGG[measures[n][0]](f"_t_{n}").over(before).alias(f"_p_{n}") for n in names])
+    joined = x.join(prefix, [*group, "_bkt"], "left")
 
-    inner = Window.partitionBy(*keys, "_bkt")
+    inner = Window.partitionBy(*group, "_bkt")
     if frame == "rows_before":
         inner = inner.orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
     elif frame == "range_through":
@@ -83,8 +75,7 @@ def prefix_aggregate(df: DataFrame, keys: Sequence[str], order: Sequence[str],
         else:
             val = F.least(F.col(f"_p_{n}"), within)
         out = out.withColumn(n, val)
-    drop = ["_bkt", "_pb"] + [f"_pk_{i}" for i in range(len(keys))]
-    drop += [f"_v_{n}" for n in names] + [f"_p_{n}" for n in names]
+    drop = ["_bkt", *group] + [f"_v_{n}" for n in names] + [f"_p_{n}" for n in names]
     return out.drop(*drop)
 
 
