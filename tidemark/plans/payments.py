@@ -8,6 +8,8 @@ All windows use the log time ``event_time``.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -198,15 +200,16 @@ def revenue_per_minute_job(spark: SparkSession, base: str) -> DataFrame:
 
 
 def ledger_to_lake_job(spark: SparkSession, base: str, target: str | None = None) -> DataFrame:
-    """Write the ledger lake table (under the shared folder by default) and read it back."""
-    target = target or f"{checkpoint_root(spark)}/lake/ledger"
+    """Write the ledger lake table (by default a new folder under the shared folder) and
+    read it back."""
+    target = target or f"{checkpoint_root(spark)}/lake/ledger-{uuid.uuid4().hex[:12]}"
     return ledger_to_lake(account_ledger(read_table(spark, base, "payments")), target)
 
 
 def compact_ledger_lake_job(spark: SparkSession, base: str, target: str | None = None,
                             target_file_bytes: int = 128 * 1024 * 1024) -> DataFrame:
     """Write the ledger lake table, compact it into a new folder and read the result back."""
-    root = target or f"{checkpoint_root(spark)}/lake"
+    root = target or f"{checkpoint_root(spark)}/lake/compaction-{uuid.uuid4().hex[:12]}"
     source = f"{root}/ledger_small_files"
     rows = ledger_lake_rows(account_ledger(read_table(spark, base, "payments")))
     materialize_lake(rows, source, ["window_date"], max_records_per_file=1000)

@@ -7,23 +7,30 @@ batch wrote before instead of adding copies. Folders are always given by the cal
 from __future__ import annotations
 
 import math
+import time
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tidemark.operators.relational import latest_by
 
 
-def write_documents(spark: SparkSession, docs: DataFrame, path: str, id_col: str = "_id") -> DataFrame:
-    """Export rows as JSON documents keyed by ``id_col`` and return the store read back.
+def write_documents(spark: SparkSession, docs: DataFrame, path: str, id_col: str = "_id",
+                    export_id: int | None = None) -> DataFrame:
+    """Export rows as JSON documents keyed by ``id_col`` and return the store's view.
 
-    Documents with the same id collapse to one, and the folder is replaced as a whole, so
-    any number of replays leaves exactly one document per id.
+    Each export appends its documents as one batch (``_export=<id>``, increasing with
+    time); the store's view is the newest document per id. Replaying an export therefore
+    replaces documents by id instead of adding copies, and nothing is deleted.
     """
-    docs = docs.dropDuplicates([id_col])
-    docs.write.mode("overwrite").json(path)
-    return spark.read.schema(docs.schema).json(path)
+    export_id = export_id if export_id is not None else time.time_ns()
+    (docs.dropDuplicates([id_col]).withColumn("_export", F.lit(export_id).cast("bigint"))
+         .write.mode("append").partitionBy("_export").json(path))
+    schema = T.StructType(docs.schema.fields + [T.StructField("_export", T.LongType())])
+    stored = spark.read.schema(schema).json(path)
+    return latest_by(stored, [id_col], ["_export"]).drop("_export").select(*docs.columns)
 
 
 def materialize_lake(df: DataFrame, path: str, partition_by: Sequence[str], *,
@@ -80,10 +87,10 @@ def compact_table(spark: SparkSession, source: str, target: str, partition_by: S
                   target_file_bytes: int = 128 * 1024 * 1024) -> DataFrame:
     """Rewrite a partitioned Parquet table into about ``bytes / target`` files per partition.
 
-    The compacted copy is written to ``target`` (a new folder) and only then read, so
-    readers of ``source`` never see a half-written table; switch readers by registering
-    ``target``. File counts per partition come from the partition sizes on storage,
-    listed by Spark's file index, not by reading rows on the driver.
+    The compacted copy is written to ``target``, which must not exist yet, and only then
+    read, so readers of ``source`` never see a half-written table; switch readers by
+    registering ``target``. File counts per partition come from the partition sizes on
+    storage, listed by Spark's file index, not by reading rows on the driver.
     """
     src = spark.read.parquet(source)
     sizes = _partition_bytes(spark, source, partition_by)
@@ -96,7 +103,7 @@ def compact_table(spark: SparkSession, source: str, target: str, partition_by: S
     salted = src.withColumn("_salt", F.pmod(F.xxhash64(*src.columns), cap))
     (salted.repartition(n * max(1, len(files)), *[F.col(c) for c in partition_by], F.col("_salt"))
            .drop("_salt")
-           .write.mode("overwrite").partitionBy(*partition_by).parquet(target))
+           .write.mode("errorifexists").partitionBy(*partition_by).parquet(target))
     return spark.read.parquet(target)
 
 
