@@ -100,3 +100,13 @@ def test_read_dimension_csv(spark, scratch_dir):
         f.write("Station Name,Latitude,Longitude\nRibel,18.5,73.8\nOlfazu,,\n")
     df = read_dimension(spark, path, "`Station Name` string, Latitude double, Longitude double")
     assert [tuple(r) for r in df.collect()] == [("Ribel", 18.5, 73.8), ("Olfazu", None, None)]
+
+
+def test_lake_rewrite_keeps_other_partitions(spark, scratch_dir):
+    from tidemark.sources.sinks import materialize_lake
+    path = f"{scratch_dir}/lake"
+    first = spark.createDataFrame([(1, "d1"), (2, "d2")], "v int, day string")
+    materialize_lake(first, path, ["day"])
+    materialize_lake(spark.createDataFrame([(3, "d2")], "v int, day string"), path, ["day"])
+    got = sorted((r.v, r.day) for r in spark.read.parquet(path).collect())
+    assert got == [(1, "d1"), (3, "d2")]

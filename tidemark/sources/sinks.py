@@ -44,8 +44,7 @@ def materialize_lake(df: DataFrame, path: str, partition_by: Sequence[str], *,
     :func:`compact_table` merges small files later. New columns may be added later.
     """
     spark = df.sparkSession
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    (df.write.mode(mode).partitionBy(*partition_by)
+    (df.write.mode(mode).partitionBy(*partition_by).option("partitionOverwriteMode", "dynamic")
        .option("maxRecordsPerFile", max_records_per_file).parquet(path))
     if table:
         register_table(spark, table, path, partitioned=bool(partition_by))

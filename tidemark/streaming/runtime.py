@@ -27,10 +27,9 @@ def batch_writer(path: str, partition_extra: Sequence[str] = ()):
     partition only, so the output never holds a batch twice.
     """
     def write(df: DataFrame, batch_id: int) -> None:
-        spark = df.sparkSession
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
         (df.withColumn(BATCH_COL, F.lit(batch_id).cast("bigint"))
-           .write.mode("overwrite").partitionBy(BATCH_COL, *partition_extra).parquet(path))
+           .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+           .partitionBy(BATCH_COL, *partition_extra).parquet(path))
     return write
 
 
