@@ -41,19 +41,37 @@ def start_account_ledger(payments_stream: DataFrame, out: str, checkpoint: str,
     return _file_sink(ledger, out, checkpoint, "append", trigger)
 
 
-def start_fraud_alerts(payments_stream: DataFrame, out: str, checkpoint: str,
+def start_fraud_alerts(payments_stream: DataFrame, history_out: str, latest_out: str, checkpoint: str,
                        delay: str = "0 seconds", trigger=None) -> StreamingQuery:
-    """The three fraud rules with per-user state; alerts are appended to ``out``.
+    """The three fraud rules with per-user state.
 
-    The latest alert per user is the keyed view :func:`tidemark.plans.payments.current_alert_by_user`
-    over the alert history.
+    Each micro-batch appends its alerts to the history log and upserts each user's latest
+    alert into the keyed log under ``latest_out`` (read with
+    :func:`tidemark.streaming.runtime.read_current` on ``user_id``). Replayed batches
+    overwrite their own partitions, so no alert is lost or repeated.
     """
     rows = (payments_stream.withWatermark("event_time", delay)
             .select("user_id", "transaction_id", F.col("address.country").alias("country"),
                     "device_id", "amount", "event_time"))
     alerts = rows.groupBy("user_id").applyInPandasWithState(
         S.fraud_rules(two_sided_z(0.95)), S.ALERT_SCHEMA, S.FRAUD_STATE, "append", "NoTimeout")
-    return _file_sink(alerts, out, checkpoint, "append", trigger)
+
+    def write(df: DataFrame, batch_id: int) -> None:
+        df.persist()
+        batch_writer(history_out)(df, batch_id)
+        batch_writer(latest_out)(payments.current_alert_by_user(df), batch_id)
+        df.unpersist()
+
+    w = alerts.writeStream.outputMode("append").option("checkpointLocation", checkpoint).foreachBatch(write)
+    if trigger:
+        w = w.trigger(**trigger)
+    return w.start()
+
+
+def start_upsell_leads(ledger_stream: DataFrame, out: str, checkpoint: str, trigger=None) -> StreamingQuery:
+    """Leads from each ledger window as the ledger stream appends it; upserted by
+    (account_no, window_end) in a keyed log (later windows are separate keys)."""
+    return _batch_sink(payments.upsell_leads(ledger_stream), out, checkpoint, "append", trigger)
 
 
 def start_camera_headcounts(camera_stream: DataFrame, departures_out: str, headcounts_out: str,
