@@ -14,7 +14,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tidemark.operators.series import two_sided_z
-from tidemark.plans import brokerage, factory, inventory, payments, retail, transit
+from tidemark.plans import brokerage, factory, inventory, payments, profiles, retail, transit
+from tidemark.operators.relational import latest_by
+from tidemark.sources.cdc import apply_changes, change_key
 from tidemark.sources.sinks import materialize_lake
 from tidemark.streaming import state as S
 from tidemark.streaming.runtime import batch_writer
@@ -212,3 +214,46 @@ def start_trade_volume(valid_stream: DataFrame, out: str, checkpoint: str, trigg
     """Append closed 10-minute broker volume windows."""
     vol = brokerage.broker_volume(brokerage.valid_trades(valid_stream.withWatermark("event_time", "0 seconds")))
     return _file_sink(vol, out, checkpoint, "append", trigger)
+
+
+def start_protected_profiles(changes_stream: DataFrame, out: str, dead_out: str, checkpoint: str,
+                             key: bytes, trigger=None) -> StreamingQuery:
+    """Encrypt the PII-tagged fields of every change as it arrives.
+
+    Good rows and dead letters are two filters over one persisted micro-batch; dead letters
+    never carry the sensitive fields.
+    """
+    def write(df: DataFrame, batch_id: int) -> None:
+        df.persist()
+        good, bad = profiles.protected_profiles(df, key)
+        batch_writer(out)(good, batch_id)
+        batch_writer(dead_out)(bad, batch_id)
+        df.unpersist()
+
+    w = changes_stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(write)
+    if trigger:
+        w = w.trigger(**trigger)
+    return w.start()
+
+
+def start_current_profiles(changes_stream: DataFrame, out: str, checkpoint: str, trigger=None) -> StreamingQuery:
+    """Keep the winning change per user of every micro-batch, deletes included as markers.
+
+    The current table (:func:`current_profiles_table`) applies those winners in log order,
+    so a late, older change can neither override a newer one nor revive a deleted key.
+    """
+    def write(df: DataFrame, batch_id: int) -> None:
+        keyed = df.withColumn("_key", change_key("user_id")).where(F.col("_key").isNotNull())
+        winners = latest_by(keyed, ["_key"], profiles.PROFILE_ORDER).drop("_key")
+        batch_writer(out)(winners, batch_id)
+
+    w = changes_stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(write)
+    if trigger:
+        w = w.trigger(**trigger)
+    return w.start()
+
+
+def current_profiles_table(winners: DataFrame) -> DataFrame:
+    """The current profiles from the winners log of :func:`start_current_profiles`."""
+    last = apply_changes(winners.drop("_batch"), "user_id", profiles.PROFILE_ORDER)
+    return profiles.current_profiles(last)
