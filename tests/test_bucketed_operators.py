@@ -100,3 +100,49 @@ def test_band_join_equals_plain_join(spark, bucket):
            (right.vt <= facts.ts + F.expr("INTERVAL 6 HOURS"))
     want = facts.join(right, cond).select("id", "seq")
     assert _bag(got, ["id", "seq"]) == _bag(want, ["id", "seq"])
+
+
+def _ar1_flags(values, min_training, z):
+    """Brute force: refit on every prefix of one series."""
+    import numpy as np
+    out = []
+    for t, y in enumerate(values):
+        hist = values[:t]
+        if len(hist) < min_training:
+            out.append(None)
+            continue
+        m = float(np.mean(hist))
+        sd = float(np.std(hist, ddof=1)) if len(hist) > 1 else float("nan")
+        f = m
+        if len(hist) >= 2:
+            x, yy = np.array(hist[:-1]), np.array(hist[1:])
+            den = len(x) * (x * x).sum() - x.sum() ** 2
+            if len(x) > 2 and den > 1e-9 * len(x) * (x * x).sum():
+                b = (len(x) * (x * yy).sum() - x.sum() * yy.sum()) / den
+                a = (yy.sum() - b * x.sum()) / len(x)
+                sse = ((yy - a - b * x) ** 2).sum()
+                f, sd = a + b * hist[-1], (max(sse, 0.0) / (len(x) - 2)) ** 0.5
+        out.append(bool(y < f - z * sd or y > f + z * sd))
+    return out
+
+
+@pytest.mark.parametrize("bucket", [5, 3600])
+def test_ar1_anomalies_equal_brute_force(spark, bucket):
+    from tidemark.operators.series import detect_anomalies, two_sided_z
+    rng = random.Random(21)
+    rows, series = [], {}
+    for key in ["hot", "a", "b"]:
+        level = 50.0
+        for i in range(60 if key == "hot" else 25):
+            level = 0.7 * level + 15 + rng.gauss(0, 3) + (40 if rng.random() < 0.08 else 0)
+            rows.append((key, T0 + timedelta(seconds=17 * i), round(level, 3)))
+            series.setdefault(key, []).append(round(level, 3))
+    df = spark.createDataFrame(rows, "k string, ts timestamp, v double")
+    got = detect_anomalies(df, ["k"], ["ts"], "v", min_training=5, confidence=0.9, model="ar1",
+                           bucket_seconds=bucket)
+    flags = {}
+    for r in got.orderBy("k", "ts").collect():
+        flags.setdefault(r.k, []).append(r.is_anomaly)
+    z = two_sided_z(0.9)
+    assert flags == {k: _ar1_flags(v, 5, z) for k, v in series.items()}
+    assert any(f for fs in flags.values() for f in fs if f)
