@@ -19,6 +19,7 @@ from tidemark.functions import clean_name, haversine_km, lerp, seconds_between
 from tidemark.operators.inference import TEMPLATE_MODEL, Model, predict
 from tidemark.operators.relational import latest_by, rollup_windows, sorted_distinct, tumble
 from tidemark.operators.series import detect_anomalies, surges
+from tidemark.session import checkpoint_root
 from tidemark.sources import read_table
 from tidemark.sources.logs import Field, decode_json_log, encode_json_log
 
@@ -386,8 +387,15 @@ def segment_loads_job(spark: SparkSession, base: str, as_of: datetime | None = N
 
 
 def active_surges_job(spark: SparkSession, base: str, as_of: datetime | None = None) -> DataFrame:
-    """Active surges as of ``as_of`` (default: when the newest surge window closed)."""
+    """Active surges as of ``as_of`` (default: when the newest surge window closed).
+
+    Without ``as_of`` the surges are needed twice (for the instant and the answer); they are
+    few, so they are checkpointed to the shared folder once instead of recomputed.
+    """
     found = _surges(spark, base)
+    if as_of is None:
+        checkpoint_root(spark)
+        found = found.checkpoint()
     as_of = as_of or latest_instant(found, "agg_window_end")
     if as_of is None:
         return active_surges(found, read_table(spark, base, "metro_stops"), datetime(1970, 1, 1))
