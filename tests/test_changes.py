@@ -90,3 +90,12 @@ def test_checkpoint_folder_under_shared_root(spark):
     from tidemark.session import checkpoint_root
     from tidemark.streaming.runtime import checkpoint_for
     assert checkpoint_for(spark, "ledger").startswith(checkpoint_root(spark))
+
+
+def test_after_images_and_append_facts(spark, sf0001):
+    from tidemark.sources.cdc import cdc_after_images, cdc_as_append
+    changes = read_table(spark, sf0001, "product_changes")
+    after = cdc_after_images(changes)
+    assert after.columns == ["product_id", "product_name", "quantity"]
+    assert after.count() == changes.where(F.col("after").isNotNull()).count()
+    assert cdc_as_append(changes).count() == changes.count()

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from tidemark.functions import clean_name, haversine_km, lerp, seconds_between
 from tidemark.operators.inference import TEMPLATE_MODEL, Model, predict
 from tidemark.operators.relational import latest_by, rollup_windows, sorted_distinct, tumble
-from tidemark.operators.series import detect_anomalies, surges
+from tidemark.operators.series import detect_anomalies, interpolate_gaps, surges
 from tidemark.session import checkpoint_root
 from tidemark.sources import read_table
 from tidemark.sources.logs import Field, decode_json_log, encode_json_log
@@ -136,18 +136,7 @@ def station_dimension(stops: DataFrame) -> DataFrame:
     a line's first or after its last known stop stay NULL. A station shared by lines
     takes the coordinates of the first line by name that has them.
     """
-    s = _stops(stops)
-    known = F.col("lat").isNotNull() & F.col("lng").isNotNull()
-    pt = F.when(known, F.struct(F.col("seq").alias("s"), F.col("lat").alias("la"), F.col("lng").alias("ln")))
-    w = Window.partitionBy("line").orderBy("seq")
-    prev = F.last(pt, ignorenulls=True).over(w.rowsBetween(Window.unboundedPreceding, 0))
-    nxt = F.first(pt, ignorenulls=True).over(w.rowsBetween(0, Window.unboundedFollowing))
-    s = s.withColumn("_a", prev).withColumn("_b", nxt)
-    span = (F.col("_b.s") - F.col("_a.s")).cast("double")
-    frac = F.when(span > 0, (F.col("seq") - F.col("_a.s")) / span).otherwise(F.lit(0.0))
-    lat = F.when(known, F.col("lat")).otherwise(lerp(F.col("_a.la"), F.col("_b.la"), frac))
-    lng = F.when(known, F.col("lng")).otherwise(lerp(F.col("_a.ln"), F.col("_b.ln"), frac))
-    filled = s.select("line", "station", lat.alias("lat"), lng.alias("lng"))
+    filled = interpolate_gaps(_stops(stops), ["line"], "seq", ["lat", "lng"]).select("line", "station", "lat", "lng")
     pick = F.min(F.when(F.col("lat").isNotNull() & F.col("lng").isNotNull(),
                         F.struct("line", "lat", "lng")))
     g = filled.groupBy("station").agg(pick.alias("_p"), sorted_distinct("line").alias("lines"))
