@@ -11,10 +11,16 @@ Each function is vectorized over the key's rows in pandas.
 from __future__ import annotations
 
 import json
+import sys
 from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+from pyspark import cloudpickle
+
+# Functions of this module run in Python workers; ship them with the task so workers need
+# not have the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 ALERT_SCHEMA = ("user_id string, transaction_id string, alert_type string, reason string, "
                 "alert_timestamp timestamp")
