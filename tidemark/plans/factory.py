@@ -148,13 +148,14 @@ def line_trends(window: DataFrame, min_count: int = 50) -> DataFrame:
 
 
 def late_sensor_readings(readings: DataFrame, delay_seconds: float = 5.0, *,
-                         bucket_seconds: int = 60) -> DataFrame:
+                         bucket_seconds: int = 10) -> DataFrame:
     """Readings behind the event-time watermark at their arrival.
 
     The watermark at a reading is the greatest sensor time among readings that arrived
     strictly before it (arrival order: capture time, then event id) minus ``delay``. The
     running max is global, so it goes through time buckets instead of one unpartitioned
-    window.
+    window; with no key, every reading of an interval shares its bucket, hence the short
+    default bucket (the bucket table has one row per 10 seconds of the log).
     """
     run = prefix_aggregate(readings, [], ["event_time", "event_id"],
                            {"_seen": ("max", F.col("sensor_timestamp"))},
