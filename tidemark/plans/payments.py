@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.functions import decimal_text, elapsed_whole, utc_date
-from tidemark.operators.pairs import changed_within
+from tidemark.operators.pairs import consecutive_pairs
 from tidemark.operators.relational import classify, double_entry, latest_by, tumble, union_all
 from tidemark.operators.series import detect_anomalies
 from tidemark.session import checkpoint_root
@@ -64,27 +64,44 @@ def account_ledger(payments: DataFrame, window: str = "5 minutes") -> DataFrame:
     return out.select(*LEDGER_COLUMNS)
 
 
-def impossible_travel(payments: DataFrame, within_minutes: int = 10) -> DataFrame:
-    """A payment from another country than the user's previous one, at most N minutes later."""
-    m = changed_within(_flat(payments), ["user_id"], PAYMENT_ORDER, "country",
-                       within_minutes * 60, cols=["transaction_id"])
+def _payment_pairs(payments: DataFrame, within_seconds: int) -> DataFrame:
+    """Each payment with its user's previous payment (``prev``), bucketed at ``within``."""
+    return consecutive_pairs(_flat(payments), ["user_id"], PAYMENT_ORDER,
+                             ["event_time", "transaction_id", "country", "device_id"], within_seconds)
+
+
+def _gap_at_most(seconds: int):
+    gap = F.unix_micros("event_time") - F.unix_micros(F.col("prev.event_time"))
+    return F.col("prev").isNotNull() & (gap <= seconds * 1_000_000)
+
+
+def _travel_alerts(pairs: DataFrame, within_minutes: int) -> DataFrame:
+    hit = pairs.where(_gap_at_most(within_minutes * 60) & (F.col("country") != F.col("prev.country")))
     minutes = elapsed_whole(F.col("prev.event_time"), F.col("event_time"), 60)
     reason = F.concat(F.lit("User traveled from "), F.col("prev.country"), F.lit(" to "),
                       F.col("country"), F.lit(" in "), minutes.cast("string"), F.lit(" minutes."))
-    return m.select("user_id", "transaction_id", F.lit("IMPOSSIBLE_TRAVEL").alias("alert_type"),
-                    reason.alias("reason"), F.col("event_time").alias("alert_timestamp"))
+    return hit.select("user_id", "transaction_id", F.lit("IMPOSSIBLE_TRAVEL").alias("alert_type"),
+                      reason.alias("reason"), F.col("event_time").alias("alert_timestamp"))
 
 
-def device_switch(payments: DataFrame, within_seconds: int = 60) -> DataFrame:
-    """A payment from another device than the user's previous one, at most N seconds later."""
-    m = changed_within(_flat(payments), ["user_id"], PAYMENT_ORDER, "device_id",
-                       within_seconds, cols=["transaction_id"])
+def _switch_alerts(pairs: DataFrame, within_seconds: int) -> DataFrame:
+    hit = pairs.where(_gap_at_most(within_seconds) & (F.col("device_id") != F.col("prev.device_id")))
     secs = elapsed_whole(F.col("prev.event_time"), F.col("event_time"), 1)
     reason = F.concat(F.lit("Payment initiated from device_id "), F.col("prev.device_id"),
                       F.lit(" and device_id "), F.col("device_id"), F.lit(" in "),
                       secs.cast("string"), F.lit(" seconds interval."))
-    return m.select("user_id", "transaction_id", F.lit("FREQUENT_DEVICE_SWITCH").alias("alert_type"),
-                    reason.alias("reason"), F.col("event_time").alias("alert_timestamp"))
+    return hit.select("user_id", "transaction_id", F.lit("FREQUENT_DEVICE_SWITCH").alias("alert_type"),
+                      reason.alias("reason"), F.col("event_time").alias("alert_timestamp"))
+
+
+def impossible_travel(payments: DataFrame, within_minutes: int = 10) -> DataFrame:
+    """A payment from another country than the user's previous one, at most N minutes later."""
+    return _travel_alerts(_payment_pairs(payments, within_minutes * 60), within_minutes)
+
+
+def device_switch(payments: DataFrame, within_seconds: int = 60) -> DataFrame:
+    """A payment from another device than the user's previous one, at most N seconds later."""
+    return _switch_alerts(_payment_pairs(payments, within_seconds), within_seconds)
 
 
 def amount_anomaly(payments: DataFrame, min_training: int = 10, confidence: float = 0.95,
@@ -103,9 +120,15 @@ def amount_anomaly(payments: DataFrame, min_training: int = 10, confidence: floa
                        reason.alias("reason"), F.col("event_time").alias("alert_timestamp"))
 
 
-def fraud_alerts(payments: DataFrame) -> DataFrame:
-    """The alert stream: the three rules' alerts, duplicates kept."""
-    return union_all(impossible_travel(payments), device_switch(payments), amount_anomaly(payments))
+def fraud_alerts(payments: DataFrame, travel_minutes: int = 10, switch_seconds: int = 60) -> DataFrame:
+    """The alert stream: the three rules' alerts, duplicates kept.
+
+    Both adjacent-payment rules read one pairing of each payment with its predecessor,
+    bucketed at the wider bound, so the payments are shuffled once for the pairs.
+    """
+    pairs = _payment_pairs(payments, max(travel_minutes * 60, switch_seconds))
+    return union_all(_travel_alerts(pairs, travel_minutes), _switch_alerts(pairs, switch_seconds),
+                     amount_anomaly(payments))
 
 
 def current_alert_by_user(alerts: DataFrame) -> DataFrame:
