@@ -110,3 +110,13 @@ def test_lake_rewrite_keeps_other_partitions(spark, scratch_dir):
     materialize_lake(spark.createDataFrame([(3, "d2")], "v int, day string"), path, ["day"])
     got = sorted((r.v, r.day) for r in spark.read.parquet(path).collect())
     assert got == [(1, "d1"), (3, "d2")]
+
+
+def test_changed_within_bound_is_inclusive(spark):
+    from tidemark.operators.pairs import changed_within
+    t0 = datetime(2026, 3, 2, tzinfo=timezone.utc)
+    from datetime import timedelta
+    rows = [("u", t0, "US"), ("u", t0 + timedelta(minutes=10), "FR"), ("u", t0 + timedelta(minutes=20, seconds=1), "JP")]
+    df = spark.createDataFrame(rows, "k string, ts timestamp, c string")
+    got = [(r.prev.c, r.c) for r in changed_within(df, ["k"], ["ts"], "c", 600).collect()]
+    assert got == [("US", "FR")]
