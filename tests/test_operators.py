@@ -120,3 +120,15 @@ def test_changed_within_bound_is_inclusive(spark):
     df = spark.createDataFrame(rows, "k string, ts timestamp, c string")
     got = [(r.prev.c, r.c) for r in changed_within(df, ["k"], ["ts"], "c", 600).collect()]
     assert got == [("US", "FR")]
+
+
+def test_lake_table_shows_added_columns(spark, scratch_dir):
+    from tidemark.sources.sinks import materialize_lake
+    path = f"{scratch_dir}/evolving"
+    materialize_lake(spark.createDataFrame([(1, "d1")], "v int, day string"), path, ["day"], table="tidemark_evolving")
+    materialize_lake(spark.createDataFrame([(2, "x", "d2")], "v int, note string, day string"), path, ["day"],
+                     table="tidemark_evolving")
+    t = spark.table("tidemark_evolving")
+    assert "note" in t.columns
+    assert sorted((r.v, r.note) for r in t.collect()) == [(1, None), (2, "x")]
+    spark.sql("DROP TABLE IF EXISTS tidemark_evolving")

@@ -52,9 +52,13 @@ def materialize_lake(df: DataFrame, path: str, partition_by: Sequence[str], *,
 
 def register_table(spark: SparkSession, name: str, path: str, fmt: str = "parquet",
                    partitioned: bool = False) -> None:
-    """Expose a folder as a catalog table for ad hoc SQL (re-registering refreshes it)."""
+    """Expose a folder as a catalog table for ad hoc SQL (re-registering refreshes it).
+
+    Parquet tables merge the schemas of their files, so columns added by later writes show.
+    """
     spark.sql(f"DROP TABLE IF EXISTS {name}")
-    spark.catalog.createTable(name, path=path, source=fmt)
+    options = {"mergeSchema": "true"} if fmt == "parquet" else {}
+    spark.catalog.createTable(name, path=path, source=fmt, **options)
     if partitioned:
         spark.catalog.recoverPartitions(name)
 
