@@ -132,3 +132,17 @@ def test_lake_table_shows_added_columns(spark, scratch_dir):
     assert "note" in t.columns
     assert sorted((r.v, r.note) for r in t.collect()) == [(1, None), (2, "x")]
     spark.sql("DROP TABLE IF EXISTS tidemark_evolving")
+
+
+def test_predict_reports_failures_per_row(spark):
+    from tidemark.operators.inference import Model, predict
+
+    def broken(prompts):
+        raise TimeoutError("model host unreachable")  # a made-up failure for the test
+
+    df = spark.createDataFrame([("a",), ("b",)], "prompt string")
+    rows = predict(df, Model("broken", broken), "prompt", retries=2, backoff_seconds=0.0).collect()
+    assert [r.response for r in rows] == [None, None]
+    assert all("model host unreachable" in r.error for r in rows)
+    ok = predict(df, Model("upper", lambda ps: [p.upper() for p in ps]), "prompt").collect()
+    assert sorted(r.response for r in ok) == ["A", "B"] and all(r.error is None for r in ok)
