@@ -83,24 +83,26 @@ def shopfloor_window(history: DataFrame, n: int | None = 5000, lines: Sequence[s
 def shopfloor_kpis(window: DataFrame) -> DataFrame:
     """Headline numbers over the dashboard rows; no row when there are none."""
     last = F.max_by(F.struct("yield_percent", "defect_rate"), F.struct("event_ts", "event_id"))
+    metrics = ["_rows", "current_yield", "current_defect_rate", "total_items", "avg_temperature", "warning_items"]
     main = window.agg(
         F.count(F.lit(1)).alias("_rows"),
         F.coalesce(last.getField("yield_percent"), F.lit(0.0)).alias("current_yield"),
         F.coalesce(last.getField("defect_rate"), F.lit(0.0)).alias("current_defect_rate"),
         F.countDistinct("item_id").alias("total_items"),
         F.avg("temperature").alias("avg_temperature"),
-        F.countDistinct(F.when(F.col("temperature") > TEMP_WARNING, F.col("item_id"))).alias("warning_items"),
-    ).withColumn("_k", F.lit(1))
+        F.countDistinct(F.when(F.col("temperature") > TEMP_WARNING, F.col("item_id"))).alias("warning_items"))
     # Critical lines in order of their first appearance: one row per line, then one list.
     firsts = (window.where((F.col("temperature") > TEMP_CRITICAL) & F.col("line_number").isNotNull())
                     .groupBy("line_number").agg(F.min(F.struct("event_ts", "event_id")).alias("_first")))
-    listed = firsts.agg(F.array_sort(F.collect_list(F.struct("_first", "line_number"))).alias("_l")) \
-                   .withColumn("_k", F.lit(1))
+    listed = firsts.agg(F.array_sort(F.collect_list(F.struct("_first", "line_number"))).alias("_l"))
+    # Both sides are single rows; a union and one more aggregate combine them without a join.
+    both = main.unionByName(listed, allowMissingColumns=True).agg(
+        *[F.first(c, ignorenulls=True).alias(c) for c in metrics + ["_l"]])
     names = F.transform(F.col("_l"), lambda s: s.getField("line_number"))
     crit = F.when(F.size(F.coalesce(names, F.array())) > 0, F.array_join(names, ", ")).otherwise(F.lit("None"))
-    return (main.join(listed, "_k", "left").where(F.col("_rows") > 0)
-                .select("current_yield", "current_defect_rate", "total_items", "avg_temperature",
-                        "warning_items", crit.alias("critical_lines")))
+    return both.where(F.col("_rows") > 0).select(
+        "current_yield", "current_defect_rate", "total_items", "avg_temperature", "warning_items",
+        crit.alias("critical_lines"))
 
 
 def shopfloor_facets(window: DataFrame) -> DataFrame:
