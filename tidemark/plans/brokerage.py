@@ -3,6 +3,8 @@ lookup, two trade patterns, the current user table and the volume document expor
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -127,11 +129,12 @@ def current_trade_users_job(spark: SparkSession, base: str) -> DataFrame:
 
 
 def trade_volume_documents_job(spark: SparkSession, base: str, target: str | None = None) -> DataFrame:
-    """Export the volume documents to a JSON folder and read the store back.
+    """Export the volume documents to a JSON document store and read the store back.
 
-    Re-running replaces the store's content, so it always holds one document per row.
+    Exporting again into the same ``target`` replaces documents by id, so the store holds
+    one document per row; without a target each run gets a new store folder.
     """
-    target = target or f"{checkpoint_root(spark)}/stores/trade_volume_documents"
+    target = target or f"{checkpoint_root(spark)}/stores/trade_volume_documents-{uuid.uuid4().hex[:12]}"
     docs = trade_volume_documents(broker_volume(valid_trades(read_table(spark, base, "trades"))))
     return write_documents(spark, docs, target, "_id")
 
