@@ -123,3 +123,9 @@ def test_compaction_keeps_rows_and_bounds_files(spark, sf001, scratch_dir):
         size = sum(os.path.getsize(os.path.join(src, f)) for f in os.listdir(src) if f.endswith(".parquet"))
         files = [f for f in os.listdir(f"{scratch_dir}/ledger_compacted/{part}") if f.endswith(".parquet")]
         assert len(files) <= -(-size // (64 * 1024)) + 1
+
+
+def test_amount_anomaly_ar1_runs_on_tables(spark, sf001):
+    from tidemark.sources import read_table
+    got = P.amount_anomaly(read_table(spark, sf001, "payments"), model="ar1")
+    assert got.columns == P.ALERT_COLUMNS and got.count() >= 0

@@ -105,13 +105,14 @@ def device_switch(payments: DataFrame, within_seconds: int = 60) -> DataFrame:
 
 
 def amount_anomaly(payments: DataFrame, min_training: int = 10, confidence: float = 0.95,
-                   min_amount: float = 1000.0) -> DataFrame:
+                   min_amount: float = 1000.0, model: str = "mean") -> DataFrame:
     """Payments above ``min_amount`` outside the band forecast from the user's earlier payments.
 
-    Every payment trains the model; the amount filter applies after scoring.
+    Every payment trains the model (``"mean"`` or ``"ar1"``); the amount filter applies
+    after scoring.
     """
     scored = detect_anomalies(_flat(payments), ["user_id"], PAYMENT_ORDER, "amount",
-                              min_training=min_training, confidence=confidence)
+                              min_training=min_training, confidence=confidence, model=model)
     hits = scored.where(F.col("is_anomaly") & (F.col("amount") > min_amount))
     pct = f"{round(confidence * 100):d}%"
     reason = F.concat(F.lit("Transaction amount of "), decimal_text("amount"),

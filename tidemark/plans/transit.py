@@ -85,12 +85,15 @@ def tumble_headcounts(events: DataFrame) -> DataFrame:
         start="agg_window_start", end="agg_window_end")
 
 
-def station_anomalies(headcounts: DataFrame, min_training: int = 5, confidence: float = 0.90) -> DataFrame:
-    """Every station window flagged against a band forecast from its own earlier windows."""
+def station_anomalies(headcounts: DataFrame, min_training: int = 5, confidence: float = 0.90,
+                      model: str = "mean") -> DataFrame:
+    """Every station window flagged against a band forecast from its own earlier windows
+    (``model`` ``"mean"`` or ``"ar1"``, see :func:`tidemark.operators.series.detect_anomalies`)."""
     # One row per station and 5 minutes: at most 288 rows per key and day, so day buckets
     # keep every window partition small and the bucket table short.
     scored = detect_anomalies(headcounts, STATION_KEY, ["agg_window_end"], "total_headcount",
-                              min_training=min_training, confidence=confidence, bucket_seconds=86400)
+                              min_training=min_training, confidence=confidence, model=model,
+                              bucket_seconds=86400)
     return scored.select(*STATION_KEY, "agg_window_end", "total_headcount", "active_trains", "is_anomaly")
 
 
