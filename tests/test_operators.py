@@ -146,3 +146,15 @@ def test_predict_reports_failures_per_row(spark):
     assert all("model host unreachable" in r.error for r in rows)
     ok = predict(df, Model("upper", lambda ps: [p.upper() for p in ps]), "prompt").collect()
     assert sorted(r.response for r in ok) == ["A", "B"] and all(r.error is None for r in ok)
+
+
+def test_station_dimension_with_overrides_and_denylist(spark):
+    rows = [("L", 1, "a", 0.0, 60, "a", 0.0, 0.0), ("L", 2, "b", 1.0, 60, "b", 5.0, 5.0),
+            ("L", 3, "c", 2.0, 60, "c", 99.0, 99.0), ("L", 4, "d", 3.0, 60, "d", 3.0, 3.0)]
+    stops = spark.createDataFrame(rows, SCHEMAS["metro_stops"])
+    over = spark.createDataFrame([("b", 1.0, 1.0)], "station string, lat double, lng double")
+    deny = spark.createDataFrame([("c",)], "station string")
+    got = {r.station: r.lat for r in TR.station_dimension(stops, over, deny).collect()}
+    assert got == {"a": 0.0, "b": 1.0, "c": 2.0, "d": 3.0}
+    plain = {r.station: r.lat for r in TR.station_dimension(stops).collect()}
+    assert plain == {"a": 0.0, "b": 5.0, "c": 99.0, "d": 3.0}

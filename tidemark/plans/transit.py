@@ -134,20 +134,45 @@ def _stops(stops: DataFrame) -> DataFrame:
     return stops.dropDuplicates(["line", "seq"])
 
 
-def station_dimension(stops: DataFrame) -> DataFrame:
+def station_dimension(stops: DataFrame, overrides: DataFrame | None = None,
+                      denylist: DataFrame | None = None) -> DataFrame:
     """Stations with coordinates (gaps filled along each line by position) and their lines.
 
     A stop between known stops A and B gets A + (B - A) * (s - a) / (b - a); stops before
     a line's first or after its last known stop stay NULL. A station shared by lines
-    takes the coordinates of the first line by name that has them.
+    takes the coordinates of the first line by name that has them. Optional ``overrides``
+    (``station, lat, lng``) and ``denylist`` (``station``) correct the listed coordinates
+    before gaps are filled: an override beats the denylist, which beats the list.
     """
-    filled = interpolate_gaps(_stops(stops), ["line"], "seq", ["lat", "lng"]).select("line", "station", "lat", "lng")
+    s = _stops(stops)
+    if overrides is not None or denylist is not None:
+        s = _corrected_coordinates(s, overrides, denylist)
+    filled = interpolate_gaps(s, ["line"], "seq", ["lat", "lng"]).select("line", "station", "lat", "lng")
     pick = F.min(F.when(F.col("lat").isNotNull() & F.col("lng").isNotNull(),
                         F.struct("line", "lat", "lng")))
     g = filled.groupBy("station").agg(pick.alias("_p"), sorted_distinct("line").alias("lines"))
     return g.select("station", F.bround("_p.lat", 6).alias("lat"), F.bround("_p.lng", 6).alias("lng"), "lines")
 
 
+def _corrected_coordinates(stops: DataFrame, overrides: DataFrame | None, denylist: DataFrame | None) -> DataFrame:
+    """Each stop's listed coordinates with overrides applied and denied stations blanked."""
+    out = stops
+    if overrides is not None:
+        o = overrides.select("station", F.col("lat").alias("_olat"), F.col("lng").alias("_olng"))
+        out = out.join(o, "station", "left")
+    else:
+        out = out.withColumn("_olat", F.lit(None).cast("double")).withColumn("_olng", F.lit(None).cast("double"))
+    if denylist is not None:
+        out = out.join(denylist.select("station", F.lit(True).alias("_denied")).distinct(), "station", "left")
+    else:
+        out = out.withColumn("_denied", F.lit(None).cast("boolean"))
+    has_override = F.col("_olat").isNotNull() & F.col("_olng").isNotNull()
+    denied = F.coalesce(F.col("_denied"), F.lit(False))
+    for c, o in (("lat", "_olat"), ("lng", "_olng")):
+        out = out.withColumn(c, F.when(has_override, F.col(o)).when(denied, F.lit(None)).otherwise(F.col(c)))
+    return out.drop("_olat", "_olng", "_denied")
+
+
 def station_outliers(stops: DataFrame, min_km: float = 3.0, factor: float = 2.5) -> DataFrame:
     """Consecutive stops whose great-circle gap exceeds ``max(min_km, factor * track km)``."""
     dim = F.broadcast(station_dimension(stops).select("station", "lat", "lng"))
