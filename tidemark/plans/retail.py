@@ -8,6 +8,7 @@ string literal. It is parsed once with a declared schema.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -15,7 +16,7 @@ from pyspark.sql import types as T
 from tidemark.functions import typed_attribute, unquote_json
 from tidemark.operators.joins import cooccurrence
 from tidemark.operators.relational import tumble, update_from
-from tidemark.sources import read_table
+from tidemark.sources import read_table, table_path
 
 INTERACTION_FIELDS = ["current_page_url", "action_type", "item_id", "user_id", "browser_type",
                       "session_id", "device_type", "referrer_url"]
@@ -138,7 +139,12 @@ def shared_item_pairs_job(spark: SparkSession, base: str) -> DataFrame:
 
 
 def user_purchase_totals_job(spark: SparkSession, base: str) -> DataFrame:
-    return user_purchase_totals(_interactions(spark, base))
+    """Purchase totals; user attributes come from ``shop_users`` when the folder holds it."""
+    try:
+        users = spark.read.parquet(table_path(base, "shop_users"))
+    except AnalysisException:
+        users = None
+    return user_purchase_totals(_interactions(spark, base), users)
 
 
 def highly_rated_items_job(spark: SparkSession, base: str) -> DataFrame:
