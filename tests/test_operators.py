@@ -158,3 +158,29 @@ def test_station_dimension_with_overrides_and_denylist(spark):
     assert got == {"a": 0.0, "b": 1.0, "c": 2.0, "d": 3.0}
     plain = {r.station: r.lat for r in TR.station_dimension(stops).collect()}
     assert plain == {"a": 0.0, "b": 5.0, "c": 99.0, "d": 3.0}
+
+
+def test_rollup_keeps_boundary_windows_in_the_earlier_window(spark):
+    from datetime import timedelta
+    from tidemark.operators.relational import rollup_windows
+    t0 = datetime(2026, 3, 2, tzinfo=timezone.utc)
+    rows = [(t0 + timedelta(minutes=4), t0 + timedelta(minutes=5), 3), (t0 + timedelta(minutes=5), t0 + timedelta(minutes=6), 4)]
+    df = spark.createDataFrame(rows, "s timestamp, e timestamp, n int")
+    got = sorted((r.window_start.minute, r.total) for r in
+                 rollup_windows(df, "s", "e", "5 minutes", [], [F.sum("n").alias("total")]).collect())
+    assert got == [(0, 3), (5, 4)]
+
+
+def test_dashboard_limit_applies_before_facets(spark):
+    from tidemark.plans import factory as M
+    t0 = datetime(2026, 3, 2, tzinfo=timezone.utc)
+    from datetime import timedelta
+    rows = [(i, "WO", "G", "L1" if i < 3 else "L2", "Assembly", 0.0, 0.0, 0, 0, 1, 100.0 + i, 100.0, None, f"it{i}",
+             t0 + timedelta(seconds=i)) for i in range(5)]
+    schema = ("event_id long, workorder_id string, product_category string, line_number string, routing_stage string, "
+              "yield_percent double, defect_rate double, ok_count long, defect_count long, total_count long, "
+              "temperature double, pressure double, defect_reason string, item_id string, event_ts timestamp")
+    history = spark.createDataFrame(rows, schema)
+    window = M.shopfloor_window(history, n=3, lines=["L1"])
+    assert [r.event_id for r in window.collect()] == [2]
+    assert M.shopfloor_window(history, n=None, lines=["L1"]).count() == 3
