@@ -117,17 +117,22 @@ def start_station_surges(headcounts_stream: DataFrame, out: str, records_out: st
 def start_production_metrics(readings_stream: DataFrame, work_orders: DataFrame, metrics_out: str,
                              history_out: str, checkpoint: str, delay: str = "5 seconds",
                              trigger=None) -> list[StreamingQuery]:
-    """Upsert changed metric groups each micro-batch and append readings to the history log.
+    """Upsert changed metric groups each micro-batch and append counted history rows.
 
-    The history's running counts need every earlier reading of a (work order, line), so the
-    streaming history holds the raw readings; :func:`tidemark.plans.factory.production_history`
-    over that log gives the counted rows.
+    History rows carry running counts per (work order, line), kept as state; a reading is
+    released once the watermark passes its capture time, so readings of one instant share
+    their counts as in :func:`tidemark.plans.factory.production_history`.
     """
     wm = readings_stream.withWatermark("event_time", delay)
     metrics = factory.production_metrics(wm, work_orders)
+    categories = F.broadcast(work_orders.select("workorder_id", "product_category"))
+    history = (wm.join(categories, "workorder_id")
+                 .groupBy("workorder_id", "line_number")
+                 .applyInPandasWithState(S.history_counts(), S.HISTORY_SCHEMA, S.HISTORY_STATE,
+                                         "append", "EventTimeTimeout"))
     return [
         _batch_sink(metrics, metrics_out, f"{checkpoint}/metrics", "update", trigger),
-        _file_sink(wm, history_out, f"{checkpoint}/history", "append", trigger),
+        _file_sink(history, history_out, f"{checkpoint}/history", "append", trigger),
     ]
 
 

@@ -237,3 +237,70 @@ def asof_lookup():
              "gender"]]
 
     return fn
+
+
+HISTORY_SCHEMA = ("event_id bigint, workorder_id string, product_category string, line_number string, "
+                  "routing_stage string, yield_percent double, defect_rate double, ok_count bigint, "
+                  "defect_count bigint, total_count bigint, temperature double, pressure double, "
+                  "defect_reason string, item_id string, event_ts timestamp")
+HISTORY_STATE = "ok long, bad long, total long, pending string"
+_HISTORY_COLS = ["event_id", "product_category", "routing_stage", "temperature", "pressure", "defect_reason",
+                 "item_id", "is_defective"]
+
+
+def history_counts():
+    """State function per (work order, line): running ok/defect/total counts.
+
+    Readings wait until the watermark passes their capture time, so every reading of one
+    instant is present and peers share their counts, as in the batch history. A reading
+    without a capture time is released at once with zero counts.
+    """
+
+    def fn(key, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
+        if state.exists:
+            ok, bad, total, pending = state.get
+            pending = json.loads(pending)
+        else:
+            ok, bad, total, pending = 0, 0, 0, []
+        out = []
+        if not state.hasTimedOut:
+            pdf = pd.concat(list(batches), ignore_index=True)
+            times = pd.to_datetime(pdf["event_time"], utc=True)
+            for i in range(len(pdf)):
+                rec = [None if pd.isna(pdf[c].iloc[i]) else pdf[c].iloc[i] for c in _HISTORY_COLS]
+                rec = [v.item() if hasattr(v, "item") else v for v in rec]
+                if pd.isna(times.iloc[i]):
+                    out.append((rec, None, 0, 0, 0))
+                else:
+                    pending.append([int(times.iloc[i].value // 1000)] + rec)
+        wm_us = state.getCurrentWatermarkMs() * 1000
+        ready = sorted((r for r in pending if r[0] <= wm_us), key=lambda r: r[0])
+        pending = [r for r in pending if r[0] > wm_us]
+        i = 0
+        while i < len(ready):
+            j = i
+            while j < len(ready) and ready[j][0] == ready[i][0]:
+                j += 1
+            for r in ready[i:j]:
+                flag = r[-1]
+                ok += 1 if flag is False else 0
+                bad += 1 if flag is True else 0
+                total += 1
+            for r in ready[i:j]:
+                out.append((r[1:], r[0], ok, bad, total))
+            i = j
+        state.update((ok, bad, total, json.dumps(pending, default=str)))
+        if pending:
+            state.setTimeoutTimestamp(max(min(r[0] for r in pending) // 1000, state.getCurrentWatermarkMs() + 1))
+        rows = []
+        for rec, us, o, b, t in out:
+            event_id, category, stage, temp, pres, reason, item, _ = rec
+            rows.append((event_id, key[0], category, key[1], stage,
+                         o * 100.0 / t if t else None, b * 100.0 / t if t else None, o, b, t, temp, pres, reason,
+                         item, None if us is None else pd.Timestamp(us, unit="us", tz="UTC")))
+        yield pd.DataFrame(rows, columns=["event_id", "workorder_id", "product_category", "line_number",
+                                          "routing_stage", "yield_percent", "defect_rate", "ok_count",
+                                          "defect_count", "total_count", "temperature", "pressure",
+                                          "defect_reason", "item_id", "event_ts"])
+
+    return fn
