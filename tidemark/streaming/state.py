@@ -255,52 +255,53 @@ def history_counts():
     instant is present and peers share their counts, as in the batch history. A reading
     without a capture time is released at once with zero counts.
     """
+    out_cols = ["event_id", "workorder_id", "product_category", "line_number", "routing_stage",
+                "yield_percent", "defect_rate", "ok_count", "defect_count", "total_count", "temperature",
+                "pressure", "defect_reason", "item_id", "event_ts"]
 
     def fn(key, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
         if state.exists:
-            ok, bad, total, pending = state.get
-            pending = json.loads(pending)
+            ok0, bad0, total0, pending = state.get
+            waiting = pd.DataFrame(json.loads(pending), columns=["us"] + _HISTORY_COLS)
         else:
-            ok, bad, total, pending = 0, 0, 0, []
-        out = []
+            ok0, bad0, total0 = 0, 0, 0
+            waiting = pd.DataFrame(columns=["us"] + _HISTORY_COLS)
+        untimed = pd.DataFrame(columns=["us"] + _HISTORY_COLS)
         if not state.hasTimedOut:
             pdf = pd.concat(list(batches), ignore_index=True)
             times = pd.to_datetime(pdf["event_time"], utc=True)
-            for i in range(len(pdf)):
-                rec = [None if pd.isna(pdf[c].iloc[i]) else pdf[c].iloc[i] for c in _HISTORY_COLS]
-                rec = [v.item() if hasattr(v, "item") else v for v in rec]
-                if pd.isna(times.iloc[i]):
-                    out.append((rec, None, 0, 0, 0))
-                else:
-                    pending.append([int(times.iloc[i].value // 1000)] + rec)
+            rows = pdf[_HISTORY_COLS].astype(object).where(pdf[_HISTORY_COLS].notna(), None)
+            rows.insert(0, "us", times.astype("datetime64[us, UTC]").astype("int64").where(times.notna(), None))
+            untimed = rows[times.isna().to_numpy()]
+            waiting = pd.concat([waiting, rows[times.notna().to_numpy()]], ignore_index=True)
         wm_us = state.getCurrentWatermarkMs() * 1000
-        ready = sorted((r for r in pending if r[0] <= wm_us), key=lambda r: r[0])
-        pending = [r for r in pending if r[0] > wm_us]
-        i = 0
-        while i < len(ready):
-            j = i
-            while j < len(ready) and ready[j][0] == ready[i][0]:
-                j += 1
-            for r in ready[i:j]:
-                flag = r[-1]
-                ok += 1 if flag is False else 0
-                bad += 1 if flag is True else 0
-                total += 1
-            for r in ready[i:j]:
-                out.append((r[1:], r[0], ok, bad, total))
-            i = j
-        state.update((ok, bad, total, json.dumps(pending, default=str)))
-        if pending:
-            state.setTimeoutTimestamp(max(min(r[0] for r in pending) // 1000, state.getCurrentWatermarkMs() + 1))
-        rows = []
-        for rec, us, o, b, t in out:
-            event_id, category, stage, temp, pres, reason, item, _ = rec
-            rows.append((event_id, key[0], category, key[1], stage,
-                         o * 100.0 / t if t else None, b * 100.0 / t if t else None, o, b, t, temp, pres, reason,
-                         item, None if us is None else pd.Timestamp(us, unit="us", tz="UTC")))
-        yield pd.DataFrame(rows, columns=["event_id", "workorder_id", "product_category", "line_number",
-                                          "routing_stage", "yield_percent", "defect_rate", "ok_count",
-                                          "defect_count", "total_count", "temperature", "pressure",
-                                          "defect_reason", "item_id", "event_ts"])
+        us = pd.to_numeric(waiting["us"])
+        ready = waiting[(us <= wm_us).to_numpy()].assign(us=us[us <= wm_us]).sort_values("us", kind="mergesort")
+        waiting = waiting[(us > wm_us).to_numpy()]
+        flag = ready["is_defective"]
+        ok = ok0 + flag.eq(False).astype("int64").cumsum()
+        bad = bad0 + flag.eq(True).astype("int64").cumsum()
+        total = total0 + pd.Series(1, index=ready.index, dtype="int64").cumsum()
+        # Peers (one instant) share the counts reached after the last of them.
+        ok = ok.groupby(ready["us"]).transform("max")
+        bad = bad.groupby(ready["us"]).transform("max")
+        total = total.groupby(ready["us"]).transform("max")
+        released = ready.assign(ok_count=ok, defect_count=bad, total_count=total,
+                                event_ts=pd.to_datetime(ready["us"], unit="us", utc=True))
+        none = untimed.assign(ok_count=0, defect_count=0, total_count=0, event_ts=pd.NaT)
+        both = pd.concat([released, none], ignore_index=True)
+        t = both["total_count"].astype("float64")
+        both = both.assign(
+            workorder_id=key[0], line_number=key[1],
+            yield_percent=(both["ok_count"] * 100.0 / t).where(t > 0),
+            defect_rate=(both["defect_count"] * 100.0 / t).where(t > 0))
+        if len(released):
+            ok0, bad0, total0 = int(ok.iloc[-1]), int(bad.iloc[-1]), int(total.iloc[-1])
+        plain = [[v.item() if hasattr(v, "item") else v for v in row] for row in waiting.values.tolist()]
+        state.update((ok0, bad0, total0, json.dumps(plain)))
+        if len(waiting):
+            state.setTimeoutTimestamp(max(int(pd.to_numeric(waiting["us"]).min()) // 1000,
+                                          state.getCurrentWatermarkMs() + 1))
+        yield both[out_cols]
 
     return fn
