@@ -199,42 +199,42 @@ def asof_lookup():
     A trade is released once the watermark passes its time, with the newest version at
     or before it (greater seq first on ties); trades with no such version are dropped.
     """
+    vcols = ["us", "seq", "regionid", "gender"]
+    tcols = ["us"] + _TRADE_COLS
+    out_cols = ["trade_id", "userid", "symbol", "side", "quantity", "price", "event_time", "user_seq",
+                "regionid", "gender"]
+
+    def plain(df: pd.DataFrame) -> list:
+        return [[v.item() if hasattr(v, "item") else v for v in row]
+                for row in df.astype(object).where(df.notna(), None).values.tolist()]
 
     def fn(key, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
         if state.exists:
-            versions, pending = (json.loads(x) for x in state.get)
+            vers_json, pend_json = state.get
+            versions = pd.DataFrame(json.loads(vers_json), columns=vcols)
+            pending = pd.DataFrame(json.loads(pend_json), columns=tcols)
         else:
-            versions, pending = [], []
+            versions, pending = pd.DataFrame(columns=vcols), pd.DataFrame(columns=tcols)
         if not state.hasTimedOut:
             pdf = pd.concat(list(batches), ignore_index=True)
-            pdf["ts_us"] = _micros(pdf["event_time"])
-            vers = pdf[pdf["kind"] == "version"]
-            for us, seq, region, gender in zip(vers["ts_us"], vers["seq"], vers["regionid"], vers["gender"]):
-                versions.append([int(us), int(seq), None if pd.isna(region) else region,
-                                 None if pd.isna(gender) else gender])
-            trades = pdf[pdf["kind"] == "trade"]
-            for rec in zip(trades["ts_us"], *[trades[c] for c in _TRADE_COLS]):
-                pending.append([int(rec[0])] + [None if pd.isna(v) else (int(v) if isinstance(v, (np.integer,)) else v)
-                                                for v in rec[1:]])
-        versions.sort(key=lambda x: (x[0], x[1]))
+            pdf["us"] = _micros(pdf["event_time"])
+            versions = pd.concat([versions, pdf.loc[pdf["kind"] == "version", vcols]], ignore_index=True)
+            pending = pd.concat([pending, pdf.loc[pdf["kind"] == "trade", tcols]], ignore_index=True)
+        versions = versions.astype({"us": "int64", "seq": "int64"}).sort_values(["us", "seq"], kind="mergesort")
+        pending = pending.astype({"us": "int64"})
         wm_us = state.getCurrentWatermarkMs() * 1000
-        ready = [t for t in pending if t[0] <= wm_us]
-        pending = [t for t in pending if t[0] > wm_us]
-        out = []
-        if ready and versions:
-            times = np.array([v[0] for v in versions])
-            for t in ready:
-                i = int(np.searchsorted(times, t[0], side="right")) - 1
-                if i >= 0:
-                    v = versions[i]
-                    out.append(t[1:] + [pd.Timestamp(t[0], unit="us", tz="UTC"), v[1], v[2], v[3]])
-        state.update((json.dumps(versions), json.dumps(pending, default=int)))
-        if pending:
-            state.setTimeoutTimestamp(max(min(t[0] for t in pending) // 1000, state.getCurrentWatermarkMs() + 1))
-        cols = _TRADE_COLS + ["event_time", "user_seq", "regionid", "gender"]
-        yield pd.DataFrame(out, columns=cols)[
-            ["trade_id", "userid", "symbol", "side", "quantity", "price", "event_time", "user_seq", "regionid",
-             "gender"]]
+        ready = pending[pending["us"] <= wm_us]
+        pending = pending[pending["us"] > wm_us]
+        idx = np.searchsorted(versions["us"].to_numpy(), ready["us"].to_numpy(), side="right") - 1
+        found = idx >= 0
+        hits = ready[found].reset_index(drop=True)
+        chosen = versions.iloc[idx[found]].reset_index(drop=True)
+        out = hits.assign(event_time=pd.to_datetime(hits["us"], unit="us", utc=True),
+                          user_seq=chosen["seq"], regionid=chosen["regionid"], gender=chosen["gender"])
+        state.update((json.dumps(plain(versions)), json.dumps(plain(pending))))
+        if len(pending):
+            state.setTimeoutTimestamp(max(int(pending["us"].min()) // 1000, state.getCurrentWatermarkMs() + 1))
+        yield out[out_cols]
 
     return fn
 
