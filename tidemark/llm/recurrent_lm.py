@@ -211,18 +211,23 @@ class Model:
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             (vocabulary, network), hasher = shared.value, Hasher(SPACES)
             for batch in batches:
-                parts = list(doc_tokens(batch.column(1), hasher))
-                if not parts:
+                classes, sizes, base, known, rare, fewer = [], [], [], [], [], []
+                for _, words, endings, bounds in doc_tokens(batch.column(1), hasher):
+                    counts = vocabulary.counts(words)
+                    found = counts > 0
+                    classes.append(vocabulary.classes(words, endings).astype(np.uint8))
+                    sizes.append(np.diff(bounds))
+                    base.append(np.add.reduceat(np.where(found, vocabulary.log10(counts), 0), bounds[:-1]))
+                    known.append(np.add.reduceat(found.astype(np.int64), bounds[:-1]))
+                    rare.append(words[~found])
+                    fewer.append(sizes[-1] - known[-1])
+                if not sizes:
                     continue
-                words, endings = (np.concatenate([p[i] for p in parts]) for i in (1, 2))
-                bounds = np.concatenate([[0], np.cumsum(np.concatenate([np.diff(p[3]) for p in parts]))])
-                counts = vocabulary.counts(words)
-                known, rare = counts > 0, np.flatnonzero(counts == 0)
-                sums = lambda x: np.add.reduceat(x, bounds[:-1])
-                base = sums(np.where(known, vocabulary.log10(counts), 0))
-                gain = network.gains(vocabulary.classes(words, endings), bounds, vocabulary.share)
-                lists = pa.ListArray.from_arrays(pa.array(np.searchsorted(rare, bounds).astype(np.int32)), pa.array(words[rare]))
-                yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(np.diff(bounds)), pa.array(sums(known.astype(np.int64))), pa.array(base), pa.array(gain), lists], ["key", "n_tokens", "n_known", "base", "gain", "rare"])
+                sizes, classes = np.concatenate(sizes), np.concatenate(classes)
+                gain = network.gains(classes, np.concatenate([[0], np.cumsum(sizes)]), vocabulary.share)
+                ends = np.concatenate([[0], np.cumsum(np.concatenate(fewer))]).astype(np.int32)
+                lists = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(rare)))
+                yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(sizes), pa.array(np.concatenate(known)), pa.array(np.concatenate(base)), pa.array(gain), lists], ["key", "n_tokens", "n_known", "base", "gain", "rare"])
 
         kind = docs.schema[key].dataType.simpleString()
         found = docs.select(key, text).mapInArrow(run, f"key {kind}, n_tokens long, n_known long, base double, gain double, rare array<long>")
