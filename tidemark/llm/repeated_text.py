@@ -159,20 +159,25 @@ def cut_out(texts: DataFrame) -> DataFrame:
 
 def repeated_spans(docs: DataFrame) -> DataFrame:
     """``digest, spans`` for the texts of ``docs`` (digest, text) with repeats: an array of (start, end) bytes."""
-    found = cut_lineage(text_stretches(docs))
-    rows = found.select("digest", F.explode("stretches").alias("s")).select("digest", "s.*")
-    contents = rows.groupBy("anchor", "content").agg(F.count("*").alias("copies"), F.min(F.struct("digest", "start", "count")).alias("at"))
-    anchors = contents.groupBy("anchor").agg(F.sum("copies").alias("rows"), F.count("*").alias("kinds")).where("rows > 1")
-    repeated = cut_lineage(contents.join(anchors, "anchor"))
-    single = repeated.where("kinds > 1").select("anchor", "content", "at.*")
+    found = cut_lineage(text_stretches(docs).withColumn("row", F.monotonically_increasing_id()))
+    digests = found.select("row", "digest")
+    rows = found.select("row", F.explode("stretches").alias("s")).select("row", "s.*")
+    anchors = rows.groupBy("anchor").agg(F.count("*").alias("rows")).where("rows > 1").select("anchor")
+    rows = cut_lineage(rows.join(anchors, "anchor", "left_semi"))
+    contents = rows.groupBy("anchor", "content").agg(F.count("*").alias("copies"), F.min(F.struct("row", "start", "count")).alias("at"))
+    kinds = contents.groupBy("anchor").agg(F.count("*").alias("kinds")).where("kinds > 1").select("anchor")
+    single = contents.join(kinds, "anchor", "left_semi").select("anchor", "content", "at.*")
     size = single.agg(F.sum(F.col("count") + LENGTH)).first()[0] or 0
-    wanted = single.groupBy("digest").agg(F.collect_list(F.struct("anchor", "content", "start", "count")).alias("wanted"))
+    wanted = single.join(digests, "row").groupBy("digest").agg(F.collect_list(F.struct("anchor", "content", "start", "count")).alias("wanted"))
     texts = cut_out(docs.join(wanted, "digest")).dropDuplicates(["anchor", "content"])
     indexed = texts.groupBy(F.pmod(F.xxhash64("anchor"), F.lit(1 + size // INDEX_BYTES)).alias("index")).applyInPandas(_index, "anchor long, content long, low int, high int")
-    whole = repeated.where("copies > 1").select("anchor", "content", F.lit(0).alias("low"), F.col("at.count").alias("high"))
+    whole = contents.where("copies > 1").select("anchor", "content", F.lit(0).alias("low"), F.col("at.count").alias("high"))
     hits = indexed.unionByName(whole).groupBy("anchor", "content").agg(F.collect_list(F.struct("low", "high")).alias("hits"))
-    spans = rows.join(hits, ["anchor", "content"]).select("digest", "start", F.explode("hits").alias("hit"))
-    return spans.groupBy("digest").agg(F.collect_set(F.struct((F.col("start") + F.col("hit.low")).alias("start"), (F.col("start") + F.col("hit.high") + LENGTH - 1).alias("end"))).alias("spans"))
+    spans = rows.join(hits, ["anchor", "content"]).select("row", "start", F.explode("hits").alias("hit"))
+    spans = spans.select("row", F.struct((F.col("start") + F.col("hit.low")).alias("start"), (F.col("start") + F.col("hit.high") + LENGTH - 1).alias("end")).alias("span"))
+    # Equal texts have equal spans, so one row of each is enough.
+    first = digests.groupBy("digest").agg(F.min("row").alias("row"))
+    return spans.join(first, "row").groupBy("digest").agg(F.collect_set("span").alias("spans"))
 
 
 def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
