@@ -69,7 +69,10 @@ class Vocabulary:
     def __init__(self, counts: DataFrame):
         totals = counts.agg(F.sum("n").alias("n"), F.count("*").alias("v")).first()
         self.tokens, self.size = int(totals["n"] or 0), int(totals["v"])
-        head = counts.orderBy(F.desc("n"), "word").limit(HEAD).toPandas()
+        # The lowest count that at most HEAD words reach, from the number of words with each count.
+        ranks = counts.groupBy("n").count().toPandas().sort_values("n", ascending=False)
+        enough = ranks.loc[ranks["count"].cumsum() <= HEAD, "n"]
+        head = counts.where(F.col("n") >= int(enough.min() if len(enough) else ranks["n"].max() + 1 if len(ranks) else 1)).toPandas().sort_values(["n", "word"], ascending=[False, True])
         single = np.array([END, *head.loc[head["word"] != END, "word"][: SINGLE - 1]])
         head = head.sort_values("word")
         self.words, self.n = head["word"].to_numpy(np.int64), head["n"].to_numpy(np.int64)
