@@ -20,7 +20,7 @@ from tidemark.sources.tables import read_table
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that are likelier clean than toxic."""
-    return scored_documents(spark, docs, sf_dir).where("toxicity < 0.5").drop("toxicity")
+    return scored_documents(spark, docs, sf_dir).where("_toxicity < 0.5").drop("_toxicity")
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

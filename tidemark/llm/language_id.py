@@ -119,7 +119,7 @@ class Model:
 
 
 def identify(docs: DataFrame, model: Model, text: str = "text") -> DataFrame:
-    """Add ``lang_pred`` and ``score`` to ``docs``, from the text alone."""
+    """Add ``lang_pred`` and ``score`` to ``docs`` (or replace them), from the text alone."""
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     @F.pandas_udf("lang_pred string, score double")
@@ -127,7 +127,7 @@ def identify(docs: DataFrame, model: Model, text: str = "text") -> DataFrame:
         languages, scores = shared.value.score(list(texts))
         return pd.DataFrame({"lang_pred": languages, "score": scores})
 
-    return docs.withColumn("_language", predict(text)).select(*docs.columns, "_language.lang_pred", "_language.score")
+    return docs.withColumn("_language", predict(text)).select(*(c for c in docs.columns if c not in ("lang_pred", "score")), "_language.lang_pred", "_language.score")
 
 
 def identify_job(spark: SparkSession, folder: str) -> DataFrame:

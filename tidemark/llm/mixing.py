@@ -71,10 +71,6 @@ def _block(key: str, seed: int, blocks) -> F.Column:
     return F.pmod(F.xxhash64(F.lit(seed), F.col(key)), blocks)
 
 
-def measured(docs: DataFrame, key: str) -> DataFrame:
-    return docs.withColumn("_size", F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long"))
-
-
 def _fill_rest(rows: pd.DataFrame) -> pd.DataFrame:
     """Pick documents of one source's last block, in random order, each that still fits what is left of the quota."""
     rows = rows.sort_values(["draw", "id"], kind="stable")
@@ -95,7 +91,7 @@ class Mix:
 
     def __init__(self, docs: DataFrame, weights: Callable[[list], dict] = cycled_weights, share: float = 1.5, key: str = "doc_id", source: str = "source", seed: int = 17):
         self.spark, self.key, self.source, self.seed = docs.sparkSession, key, source, seed
-        sizes = cut_lineage(measured(docs, key).select(F.col(key).alias("id"), F.col(source).alias("source"), F.col("_size").alias("words")))
+        sizes = cut_lineage(docs.select(F.col(key).alias("id"), F.col(source).alias("source"), F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long").alias("words")))
         by_source = {r["source"]: int(r["words"]) for r in sizes.groupBy("source").agg(F.sum("words").alias("words")).collect()}
         self.sizes = by_source
         self.targets = share_targets(by_source, weights(list(by_source)), share * sum(by_source.values()))
@@ -161,12 +157,16 @@ class Mix:
         return found.select(F.col("id").alias("doc_id"), F.col("words").alias("size"), "source_size", "target", (F.col("words") * F.size("shards")).alias("taken"), "shards")
 
     def rows(self, docs: DataFrame) -> DataFrame:
-        """The mix itself: ``docs`` as often as they are taken, with ``shard``, in random order inside each shard."""
-        dealt = self.assign(self._dealt(docs, self.source, self.key), self.source, self.key)
-        copies = dealt.select(*docs.columns, F.posexplode("shards").alias("copy", "shard"))
-        draw = F.xxhash64(F.lit(self.seed + 2), F.col(self.key), "copy")
+        """The mix itself: ``docs`` as often as they are taken, in random order inside each shard.
+
+        The columns ``copy`` and ``shard`` are added, or replaced if ``docs`` has them.
+        """
+        packed = docs.select(F.col(self.key).alias("_key"), F.col(self.source).alias("_from"), F.struct(*(c for c in docs.columns if c not in ("copy", "shard"))).alias("_doc"))
+        dealt = self.assign(self._dealt(packed, "_from", "_key"), "_from", "_key")
+        copies = dealt.select("_key", "_doc", F.posexplode("shards").alias("copy", "shard")).select("_key", "_doc.*", "copy", "shard")
+        draw = F.xxhash64(F.lit(self.seed + 2), F.col("_key"), "copy")
         # Besides the shard, a slice of its random order spreads a large shard over several tasks.
-        return copies.withColumn("draw", draw).repartitionByRange("shard", "draw").sortWithinPartitions("shard", "draw").drop("draw")
+        return copies.withColumn("_draw", draw).repartitionByRange("shard", "_draw").sortWithinPartitions("shard", "_draw").drop("_draw", "_key")
 
 
 def mixed_sources(docs: DataFrame) -> DataFrame:

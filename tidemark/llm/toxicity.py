@@ -244,12 +244,12 @@ class Model:
 
 
 def scored_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """``docs`` with ``toxicity``, learned from the labels under ``folder`` outside the held-out fold."""
+    """``docs`` with ``_toxicity``, learned from the labels under ``folder`` outside the held-out fold."""
     labels = read_table(spark, folder, "labels").where(fold(F.col("doc_id"), 5) != 0)
-    return docs.withColumn("toxicity", Model.fit(documents(spark, folder), labels).score(F.col("text")))
+    return docs.withColumn("_toxicity", Model.fit(documents(spark, folder), labels).score(F.col("text")))
 
 
 def toxicity_job(spark: SparkSession, folder: str) -> DataFrame:
     """The toxicity of every document: ``doc_id, held_out, score, predicted``."""
     found = scored_documents(spark, documents(spark, folder), folder)
-    return found.select("doc_id", (fold(F.col("doc_id"), 5) == 0).alias("held_out"), F.col("toxicity").alias("score")).withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
+    return found.select("doc_id", (fold(F.col("doc_id"), 5) == 0).alias("held_out"), F.col("_toxicity").alias("score")).withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
