@@ -184,3 +184,40 @@ def test_dashboard_limit_applies_before_facets(spark):
     window = M.shopfloor_window(history, n=3, lines=["L1"])
     assert [r.event_id for r in window.collect()] == [2]
     assert M.shopfloor_window(history, n=None, lines=["L1"]).count() == 3
+
+
+def test_constant_amounts_are_no_anomaly(spark):
+    # Made-up payments: the same amount every minute, whose running sums round.
+    from tidemark.operators.series import detect_anomalies
+    rows = [(u, i * 60, 1000.10 + u / 100) for u in range(20) for i in range(60)] + [(0, 9999, 1000.11)]
+    df = spark.createDataFrame(rows, "u int, s long, x double").select("u", F.timestamp_seconds("s").alias("event_time"), "s", "x")
+    found = detect_anomalies(df, ["u"], ["event_time", "s"], "x", min_training=10, confidence=0.95)
+    assert [r.s for r in found.where("is_anomaly").collect()] == [9999]
+
+
+def test_one_bad_prompt_fails_alone(spark):
+    from tidemark.operators.inference import Model, predict
+
+    def answer(prompts):
+        if "bad" in prompts:
+            raise ValueError("refused")
+        return ["two\nlines " + "word " * 400 for _ in prompts]
+
+    df = spark.createDataFrame([("a",), ("bad",), ("b",)], "p string").coalesce(1)
+    got = {r.p: r for r in predict(df, Model("m", answer), "p", retries=1, backoff_seconds=0).collect()}
+    assert got["bad"].error == "ValueError: refused" and got["bad"].response is None
+    assert got["a"].error is None and got["a"].response == "two\nlines " + "word " * 400
+
+
+def test_text_after_a_json_value_is_malformed(spark):
+    from tidemark.plans.retail import decoded_interactions
+    from tidemark.sources.logs import whole_json
+    df = spark.createDataFrame([('{"a":1}',), ('{"a":1} xyz',), ('{"a":1},{"b":2}',), ("",)], "t string")
+    assert [r[0] for r in df.select(F.to_json(whole_json(F.col("t")))).collect()] == ['{"a":1}', None, None, None]
+    docs = spark.createDataFrame([('{"timestamp":{"S":"1700000000000000"}}',), ('{"user_id":{"S":"7"}} xyz',)], "document string")
+    assert [(r.user_id, r.event_time_ltz) for r in decoded_interactions(docs).collect()] == [(None, None)] * 2
+
+
+def test_insert_missing_adds_a_repeated_key_once(spark):
+    df = spark.createDataFrame([(1, "a"), (1, "b")], "k int, v string")
+    assert insert_missing(df.limit(0), df, ["k"]).count() == 1

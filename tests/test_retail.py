@@ -51,13 +51,12 @@ def test_purchase_totals_keep_browsers(spark):
 
 
 def test_purchase_totals_use_a_user_directory(spark, sf0001, scratch_dir):
-    import shutil
     base = f"{scratch_dir}/tables"
-    shutil.copytree(sf0001, base)
+    spark.read.parquet(f"{sf0001}/interaction_docs.parquet").write.parquet(f"{base}/interaction_docs.parquet")
+    assert R.user_purchase_totals_job(spark, base).where(F.col("username") != "unknown").count() == 0
     users = R.decoded_interactions_job(spark, sf0001).select("user_id").distinct().withColumn(
         "username", F.concat(F.lit("name-"), "user_id")).withColumn("location", F.lit("Pune")).withColumn(
         "gender", F.lit("F"))  # a made-up user directory for the test
     users.write.parquet(f"{base}/shop_users.parquet")
     got = R.user_purchase_totals_job(spark, base)
     assert got.where(F.col("username") == "unknown").count() == 0
-    assert R.user_purchase_totals_job(spark, sf0001).where(F.col("username") != "unknown").count() == 0

@@ -12,7 +12,7 @@ from __future__ import annotations
 import sys
 import time
 from collections.abc import Callable, Iterator
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
 import pandas as pd
 from pyspark import cloudpickle
@@ -30,8 +30,6 @@ class Model:
 
     name: str
     fn: Callable[[list[str]], list[str]]
-    max_output_tokens: int = 300
-    params: dict = field(default_factory=dict)
 
 
 def predict(df: DataFrame, model: Model, prompt_col: str, output_col: str = "response",
@@ -39,25 +37,25 @@ def predict(df: DataFrame, model: Model, prompt_col: str, output_col: str = "res
     """Append the model's answer to every row (one call per batch of rows)."""
     schema = T.StructType(list(df.schema.fields) + [
         T.StructField(output_col, T.StringType()), T.StructField(error_col, T.StringType())])
-    max_words = model.max_output_tokens
+
+    def ask(prompts: list[str]) -> list[tuple[str | None, str | None]]:
+        """(answer, error) of each prompt. A batch that keeps failing is halved, so one bad prompt fails alone."""
+        error = None
+        for attempt in range(retries if prompts else 0):
+            try:
+                return [(str(answer), None) for answer in model.fn(prompts)]
+            except Exception as exc:  # the model host failed
+                error = f"{type(exc).__name__}: {exc}"
+                time.sleep(backoff_seconds * (2 ** attempt))
+        half = len(prompts) // 2
+        return ask(prompts[:half]) + ask(prompts[half:]) if half else [(None, error)] * len(prompts)
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for pdf in batches:
             prompts = pdf[prompt_col].astype(object).where(pdf[prompt_col].notna(), "").tolist()
-            answers, error = None, None
-            for attempt in range(retries):
-                try:
-                    answers = model.fn(prompts)
-                    break
-                except Exception as exc:  # the model host failed; retry, then report per row
-                    error = f"{type(exc).__name__}: {exc}"
-                    time.sleep(backoff_seconds * (2 ** attempt))
-            if answers is None:
-                pdf[output_col] = None
-                pdf[error_col] = error
-            else:
-                pdf[output_col] = [" ".join(str(a).split()[:max_words]) for a in answers]
-                pdf[error_col] = None
+            answers = ask(prompts)
+            pdf[output_col] = [a for a, _ in answers]
+            pdf[error_col] = [e for _, e in answers]
             yield pdf
 
     return df.mapInPandas(run, schema)

@@ -21,17 +21,23 @@ from tidemark.sources import read_table, table_path
 INTERACTION_FIELDS = ["current_page_url", "action_type", "item_id", "user_id", "browser_type",
                       "session_id", "device_type", "referrer_url"]
 
+#: Epoch seconds of the years 1 to 9999; other times are NULL.
+TIMESTAMP_SECONDS = (-62_135_596_800, 253_402_300_799)
+
 _S = T.StructType([T.StructField("S", T.StringType())])
 DOCUMENT_SCHEMA = T.StructType([T.StructField(f, _S) for f in INTERACTION_FIELDS + ["timestamp"]])
 
 
 def decoded_interactions(docs: DataFrame) -> DataFrame:
     """Typed interaction rows; an undecodable document still gives a row of NULLs."""
-    parsed = F.from_json(unquote_json("document"), DOCUMENT_SCHEMA)
+    # A parser stops after the first value; in brackets, text behind it makes the document invalid.
+    listed = F.from_json(F.concat(F.lit("["), unquote_json("document"), F.lit("]")), T.ArrayType(DOCUMENT_SCHEMA))
+    parsed = F.when(F.size(listed) == 1, F.get(listed, F.lit(0)))
     # Parsed inside a generator so filters of later steps are not pushed below the parse
     # and do not repeat it once per referenced attribute.
     d = docs.select(F.inline(F.array(F.struct(parsed.alias("_d")))))
     seconds = F.col("_d.timestamp.S").try_cast("bigint")
+    seconds = F.when(seconds.between(*TIMESTAMP_SECONDS), seconds)
     return d.select(*[typed_attribute(F.col("_d"), f).alias(f) for f in INTERACTION_FIELDS],
                     F.timestamp_seconds(seconds).alias("event_time_ltz"))
 

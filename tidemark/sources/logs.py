@@ -63,6 +63,12 @@ def _extract(v: Column, f: Field) -> Column:
     return F.try_variant_get(v, f.path, "double")
 
 
+def whole_json(text: Column) -> Column:
+    """The JSON value that ``text`` is, or NULL. Parsers stop after a value; in brackets, text behind it is an error."""
+    listed = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
+    return F.when(F.try_variant_get(listed, "$[1]", "variant").isNull(), F.try_variant_get(listed, "$[0]", "variant"))
+
+
 def decode_json_log(log: DataFrame, fields: Sequence[Field], keep: Sequence[str],
                     value_col: str = "value", framed: bool = True,
                     reason_col: str = "reason") -> tuple[DataFrame, DataFrame]:
@@ -76,13 +82,13 @@ def decode_json_log(log: DataFrame, fields: Sequence[Field], keep: Sequence[str]
     if framed:
         header_ok = (F.octet_length(value) > FRAME_HEADER_BYTES) & \
                     (F.substring(value, 1, 1) == F.lit(bytearray(b"\x00")))
-        text = F.substring(value, FRAME_HEADER_BYTES + 1, 1 << 30).cast("string")
+        text = F.substring(value, F.lit(FRAME_HEADER_BYTES + 1), F.octet_length(value)).cast("string")
     else:
         header_ok = F.lit(True)
         text = value.cast("string")
     # The parse sits in a generator: Catalyst cannot push the good/bad filters below it,
     # so the JSON is parsed once per row instead of once per branch of the reason CASE.
-    parsed = F.inline(F.array(F.struct(text.alias("_text"), F.try_parse_json(text).alias("_v"))))
+    parsed = F.inline(F.array(F.struct(text.alias("_text"), whole_json(text).alias("_v"))))
     x = log.select("*", parsed)
     v = F.col("_v")
 

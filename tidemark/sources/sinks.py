@@ -128,8 +128,8 @@ def upsert(current: DataFrame | None, changes: DataFrame, keys: Sequence[str],
 
 
 def insert_missing(target: DataFrame, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """``INSERT ... ON CONFLICT DO NOTHING``: add only rows whose key is not there yet."""
-    fresh = rows.join(target.select(*keys), list(keys), "left_anti")
+    """``INSERT ... ON CONFLICT DO NOTHING``: add only rows whose key is not there yet, one for each key."""
+    fresh = rows.dropDuplicates(list(keys)).join(target.select(*keys), list(keys), "left_anti")
     return target.unionByName(fresh)
 
 

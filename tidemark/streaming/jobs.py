@@ -22,6 +22,12 @@ from tidemark.streaming import state as S
 from tidemark.streaming.runtime import batch_writer
 
 
+
+def within(delay: str) -> str:
+    """A watermark delay that keeps rows exactly ``delay`` behind: Spark drops rows equal to the watermark."""
+    return f"{delay} 1 millisecond"
+
+
 def _file_sink(df: DataFrame, path: str, checkpoint: str, mode: str = "append", trigger=None) -> StreamingQuery:
     w = df.writeStream.format("parquet").outputMode(mode).option("checkpointLocation", checkpoint)
     if trigger:
@@ -123,7 +129,7 @@ def start_production_metrics(readings_stream: DataFrame, work_orders: DataFrame,
     released once the watermark passes its capture time, so readings of one instant share
     their counts as in :func:`tidemark.plans.factory.production_history`.
     """
-    wm = readings_stream.withWatermark("event_time", delay)
+    wm = readings_stream.withWatermark("event_time", within(delay))
     metrics = factory.production_metrics(wm, work_orders)
     categories = F.broadcast(work_orders.select("workorder_id", "product_category"))
     history = (wm.join(categories, "workorder_id")
@@ -162,9 +168,9 @@ def start_enriched_trades(trades_stream: DataFrame, users_stream: DataFrame, out
     A trade waits 6 hours for user versions and a version 2 hours for trades, which is the
     band ``version time in [trade time - 2 h, trade time + 6 h]``.
     """
-    t = trades_stream.withWatermark("event_time", "0 seconds").select(
+    t = trades_stream.withWatermark("event_time", within("0 seconds")).select(
         "trade_id", "side", "quantity", "symbol", "price", "account", "userid", "event_time")
-    u = users_stream.withWatermark("event_time", "0 seconds").select(
+    u = users_stream.withWatermark("event_time", within("0 seconds")).select(
         F.col("userid").alias("_uid"), F.col("event_time").alias("_v_time"), F.col("seq").alias("user_seq"),
         "registertime", "regionid", "gender")
     cond = ((t["userid"] == u["_uid"]) &
@@ -189,7 +195,7 @@ def start_trades_as_of(trades_stream: DataFrame, users_stream: DataFrame, out: s
                             F.lit(None).cast("bigint").alias("trade_id"), F.lit(None).cast("string").alias("symbol"),
                             F.lit(None).cast("string").alias("side"), F.lit(None).cast("int").alias("quantity"),
                             F.lit(None).cast("int").alias("price"), "seq", "regionid", "gender")
-    both = t.unionByName(u).where(F.col("userid").isNotNull()).withWatermark("event_time", "0 seconds")
+    both = t.unionByName(u).where(F.col("userid").isNotNull()).withWatermark("event_time", within("0 seconds"))
     matched = both.groupBy("userid").applyInPandasWithState(
         S.asof_lookup(), S.ASOF_SCHEMA, S.ASOF_STATE, "append", "EventTimeTimeout")
     return [

@@ -25,7 +25,7 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 ALERT_SCHEMA = ("user_id string, transaction_id string, alert_type string, reason string, "
                 "alert_timestamp timestamp")
 FRAUD_STATE = ("last_us long, last_tid string, last_country string, last_device string, "
-               "n long, s1 double, s2 double")
+               "n long, s1 double, s2 double, lo double, hi double")
 
 
 def _micros(ts: pd.Series) -> np.ndarray:
@@ -43,9 +43,10 @@ def fraud_rules(z: float, travel_us: int = 600_000_000, switch_us: int = 60_000_
     def fn(key, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
         pdf = pd.concat(list(batches), ignore_index=True)
         if state.exists:
-            last_us, last_tid, last_country, last_device, n0, s10, s20 = state.get
+            last_us, last_tid, last_country, last_device, n0, s10, s20, lo0, hi0 = state.get
         else:
             last_us, last_tid, last_country, last_device, n0, s10, s20 = None, None, None, None, 0, 0.0, 0.0
+            lo0, hi0 = np.inf, -np.inf
         pdf["_us"] = _micros(pdf["event_time"])
         pdf = pdf.sort_values(["_us", "transaction_id", "country", "device_id"], kind="mergesort",
                               na_position="first")
@@ -86,16 +87,20 @@ def fraud_rules(z: float, travel_us: int = 600_000_000, switch_us: int = 60_000_
         n = n0 + np.concatenate([[0], np.cumsum(known)[:-1]])
         s1 = s10 + np.concatenate([[0.0], np.cumsum(a0)[:-1]])
         s2 = s20 + np.concatenate([[0.0], np.cumsum(a0 * a0)[:-1]])
+        lo = np.minimum.accumulate(np.concatenate([[lo0], np.where(known, amt, np.inf)]))
+        hi = np.maximum.accumulate(np.concatenate([[hi0], np.where(known, amt, -np.inf)]))
+        constant = lo[:-1] == hi[:-1]  # sums round; a constant history is its own mean, without spread
         with np.errstate(divide="ignore", invalid="ignore"):
-            m = s1 / n
-            sd = np.sqrt(np.maximum((s2 - s1 * s1 / n) / (n - 1), 0.0))
+            m = np.where(constant, lo[:-1], s1 / n)
+            sd = np.where(constant, 0.0, np.sqrt(np.maximum((s2 - s1 * s1 / n) / (n - 1), 0.0)))
             flagged = (n >= min_training) & known & ((amt < m - z * sd) | (amt > m + z * sd))
         for i in np.nonzero(flagged & (amt > min_amount))[0]:
             out.append((pdf["user_id"].iloc[i], pdf["transaction_id"].iloc[i], "AMOUNT_ANOMALY",
                         f"Transaction amount of {_amount_text(amt[i])} flagged as an anomaly with {pct} confidence.",
                         pdf["event_time"].iloc[i]))
         state.update((int(us[-1]), pdf["transaction_id"].iloc[-1], country[-1], device[-1],
-                      int(n0 + known.sum()), float(s10 + a0.sum()), float(s20 + (a0 * a0).sum())))
+                      int(n0 + known.sum()), float(s10 + a0.sum()), float(s20 + (a0 * a0).sum()),
+                      float(lo[-1]), float(hi[-1])))
         yield pd.DataFrame(out, columns=["user_id", "transaction_id", "alert_type", "reason", "alert_timestamp"])
 
     return fn
