@@ -4,14 +4,16 @@ Documents and n-grams form a sparse incidence matrix; the product of the matrix
 transpose counts the n-grams that two documents share. Only part of it is needed:
 
 * Equal sets are one row.
-* Two linked sets share at least LEAST of their first n-grams, in hash order, if each takes its
-  first ``missing + LEAST`` ones, where ``missing`` is how many a linked set may lack. So the columns
-  are cut to these prefixes, and a set with fewer prefix n-grams that other sets have drops out.
-* What is left is multiplied in blocks of columns. Two first passes multiply every column with one
-  row only, its leader, and join what is linked; copies of one text thus need no product of all
+* The n-grams have one order, the rarest first, by a table of counts of fixed size. Two linked sets
+  share at least ``least_shared`` of their first n-grams, if each takes ``missing`` more than that,
+  where ``missing`` is how many a linked set may lack. So the columns are cut to these prefixes, and
+  a set with fewer prefix n-grams that other sets have drops out.
+* What is left is multiplied in blocks of columns. A first pass multiplies every column with one
+  row only, its leader, and joins what is linked; copies of one text thus need no product of all
   pairs. Then pairs that are still in different groups are multiplied in full.
 
-Overlap counts below the bound that the two sizes give are dropped; full sets decide the rest.
+Overlap counts below the bound that the two sizes give are dropped. So are pairs whose sketches
+differ in more bits than the n-grams in which two linked sets may differ. Full sets decide the rest.
 """
 
 from __future__ import annotations
@@ -26,8 +28,11 @@ from pyspark.sql import functions as F
 from tidemark.llm.text import cut_lineage, documents
 from tidemark.llm.tokens import SPACES, Hasher, mix, shingles, text_blocks
 
-#: Bits of the filter that keeps most sets without a partner from being sent a second time.
+#: Bits of the filters that keep most n-grams and sets without a partner from being sent.
 FILTER_BITS = 1 << 24
+#: Counters of the table that orders n-grams by frequency, and how many of them are added up at a time.
+COUNTERS, COUNTER_BLOCK = 1 << 20, 1 << 12
+SKETCH_BITS = 512
 
 
 def missing(size, percent: int):
@@ -45,58 +50,129 @@ def fewest_shared(size: Column) -> Column:
     return 1 + F.floor(size / 20)
 
 
-def _sets(column: pa.Array, hasher: Hasher, words: int) -> Iterator[tuple[int, list[np.ndarray]]]:
-    """(first row, sorted n-gram sets) for blocks of texts."""
+def _sets(column: pa.Array, hasher: Hasher, words: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """(first row, n-grams, offsets) for blocks of texts; the n-grams of each text are sorted and distinct."""
     for row, data, offsets in text_blocks(column):
         hashed, first = shingles(*hasher.words(data, offsets), words)
         hashed = hashed.view(np.int64)
-        order = np.lexsort((hashed, np.repeat(np.arange(len(first) - 1), np.diff(first))))
-        hashed = hashed[order]
+        hashed = hashed[np.lexsort((hashed, _owners(first)))]
         new = np.ones(len(hashed), bool)
         new[1:] = hashed[1:] != hashed[:-1]
         new[first[:-1][np.diff(first) > 0]] = True
-        kept, ends = hashed[new], np.concatenate(([0], np.cumsum(new)))[first]
-        yield row, [kept[a:b] for a, b in zip(ends, ends[1:])]
+        yield row, hashed[new], np.concatenate(([0], np.cumsum(new)))[first]
 
 
-def _set_id(own: np.ndarray) -> int:
-    return int(mix(own.view(np.uint64) + np.uint64(0x632BE59BD9B4E019)).sum(dtype=np.uint64).view(np.int64)) if len(own) else 0
+def _owners(offsets: np.ndarray) -> np.ndarray:
+    """The text of each n-gram."""
+    return np.repeat(np.arange(len(offsets) - 1), np.diff(offsets))
 
 
-def _lists(parts: list[np.ndarray]) -> pa.Array:
-    ends = np.cumsum([0, *map(len, parts)]).astype(np.int32)
-    return pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate([np.zeros(0, np.int64), *parts])))
+def _set_ids(grams: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """One number for each set, equal for equal sets."""
+    sums = np.concatenate((np.zeros(1, np.uint64), np.cumsum(mix(grams.view(np.uint64) + np.uint64(0x632BE59BD9B4E019)), dtype=np.uint64)))
+    return (sums[offsets[1:]] - sums[offsets[:-1]]).view(np.int64)
+
+
+def _sketches(grams: np.ndarray, offsets: np.ndarray) -> pa.Array:
+    """For each set, whether an odd number of its n-grams falls on each of SKETCH_BITS places."""
+    places = _owners(offsets) * SKETCH_BITS + (grams.view(np.uint64) >> np.uint64(40)).astype(np.int64) % SKETCH_BITS
+    odd = np.bincount(places, minlength=(len(offsets) - 1) * SKETCH_BITS) & 1
+    return pa.FixedSizeListArray.from_arrays(pa.array(np.packbits(odd.astype(np.uint8)).view(np.int64)), SKETCH_BITS // 64).cast(pa.list_(pa.int64()))
+
+
+def _lists(values: np.ndarray, sizes: np.ndarray) -> pa.Array:
+    return pa.ListArray.from_arrays(pa.array(np.concatenate(([0], np.cumsum(sizes))).astype(np.int32)), pa.array(values))
+
+
+def gram_counts(docs: DataFrame, text: str, words: int) -> np.ndarray:
+    """How many documents hold an n-gram, or another one on the same of the COUNTERS places."""
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        hasher, seen = Hasher(SPACES), np.zeros(COUNTERS, np.int64)
+        for batch in batches:
+            for _, grams, _ in _sets(batch.column(0), hasher, words):
+                np.add.at(seen, grams % COUNTERS, 1)
+        blocks = seen.reshape(-1, COUNTER_BLOCK)
+        used = np.flatnonzero(blocks.any(axis=1))
+        yield pa.RecordBatch.from_arrays([pa.array(used, pa.int64()), pa.array([blocks[i].tobytes() for i in used], pa.binary())], ["block", "counts"])
+
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total: dict[int, np.ndarray] = {}
+        for batch in batches:
+            for block, counts in zip(batch.column(0).to_pylist(), batch.column(1)):
+                total[block] = total.get(block, 0) + np.frombuffer(counts.as_buffer(), np.int64)
+        yield pa.RecordBatch.from_arrays([pa.array(list(total), pa.int64()), pa.array([t.tobytes() for t in total.values()], pa.binary())], ["block", "counts"])
+
+    kind, out = "block long, counts binary", np.zeros(COUNTERS, np.int64)
+    for row in docs.select(F.col(text).alias("text")).mapInArrow(count, kind).repartition("block").mapInArrow(add, kind).collect():
+        out[row["block"] * COUNTER_BLOCK: (row["block"] + 1) * COUNTER_BLOCK] = np.frombuffer(row["counts"], np.int64)
+    return out
 
 
 def ngram_prefixes(docs: DataFrame, key: str, text: str, words: int, percent: int) -> DataFrame:
-    """One row per document: ``key, n`` (set size), ``set_id`` (equal for equal sets) and ``prefix``."""
+    """One row per document: ``key, n`` (set size), ``set_id`` (equal for equal sets), ``centre``, ``sketch`` and ``prefix``.
+
+    ``centre`` is high for texts that others are copies of, as they have the n-grams that most copies have.
+    """
+    shared = docs.sparkSession.sparkContext.broadcast(gram_counts(docs, text, words))
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hasher = Hasher(SPACES)
+        hasher, counts = Hasher(SPACES), shared.value
         for batch in batches:
-            for row, sets in _sets(batch.column(1), hasher, words):
-                prefixes = [s[: missing(len(s), percent) + least_shared(len(s))] for s in sets]
-                yield pa.RecordBatch.from_arrays([batch.column(0).slice(row, len(sets)), pa.array([len(s) for s in sets], pa.int64()), pa.array([_set_id(s) for s in sets], pa.int64()), _lists(prefixes)], ["key", "n", "set_id", "prefix"])
+            for row, grams, offsets in _sets(batch.column(1), hasher, words):
+                n, owner, often = np.diff(offsets), _owners(offsets), counts[grams % COUNTERS]
+                length = np.minimum(missing(n, percent) + least_shared(n), n)
+                first = np.arange(len(grams)) - offsets[:-1][owner] < length[owner]
+                centre = np.bincount(owner, often, minlength=len(n)) / np.maximum(n, 1)
+                yield pa.RecordBatch.from_arrays(
+                    [batch.column(0).slice(row, len(n)), pa.array(n, pa.int64()), pa.array(_set_ids(grams, offsets)), pa.array(centre, pa.float64()),
+                     _sketches(grams, offsets), _lists(grams[np.lexsort((grams, often, owner))][first], length)],
+                    ["key", "n", "set_id", "centre", "sketch", "prefix"])
+
+    kind = f"key {docs.schema[key].dataType.simpleString()}, n long, set_id long, centre double, sketch array<long>, prefix array<long>"
+    return docs.select(F.col(key).alias("key"), F.col(text).alias("text")).mapInArrow(run, kind)
+
+
+def bit_filter(values: DataFrame) -> np.ndarray:
+    """A filter of fixed size that all values of the one column of ``values`` pass, and few others."""
+    value, bits = F.col(values.columns[0]), np.zeros(FILTER_BITS // 64, np.int64)
+    place = F.pmod(value, F.lit(FILTER_BITS))
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), (place % 64).cast("int"))
+    found = values.groupBy((place / 64).cast("int").alias("at")).agg(F.bit_or(bit).alias("bits")).toPandas()
+    bits[found["at"]] = found["bits"]
+    return bits
+
 
-    return docs.select(F.col(key).alias("key"), F.col(text).alias("text")).mapInArrow(run, f"key {docs.schema[key].dataType.simpleString()}, n long, set_id long, prefix array<long>")
+def passes(bits: np.ndarray, values: np.ndarray) -> np.ndarray:
+    """Which values pass a ``bit_filter``."""
+    at = values % FILTER_BITS
+    return (bits[at // 64] >> (at % 64)) & 1 == 1
+
+
+def shared_prefixes(rows: DataFrame) -> DataFrame:
+    """``rows`` without most of the prefix n-grams that only one document has."""
+    often = rows.select(F.explode("prefix").alias("gram")).groupBy("gram").agg(F.count("*").alias("rows")).where("rows > 1")
+    shared = rows.sparkSession.sparkContext.broadcast(bit_filter(often.select("gram")))
+
+    @F.arrow_udf("array<long>")
+    def keep(prefixes: pa.Array) -> pa.Array:
+        grams, sizes = prefixes.flatten().to_numpy(), prefixes.value_lengths().to_numpy()
+        found = passes(shared.value, grams)
+        return _lists(grams[found], np.bincount(np.repeat(np.arange(len(sizes)), sizes)[found], minlength=len(sizes)))
+
+    return rows.withColumn("prefix", keep("prefix"))
 
 
 def full_sets(docs: DataFrame, text: str, words: int, wanted: DataFrame) -> DataFrame:
-    """``set_id, grams`` for the wanted sets, one row each. A bit filter of fixed size leaves out most others early."""
-    place = F.pmod("set_id", F.lit(FILTER_BITS))
-    bits = np.zeros(FILTER_BITS // 64, np.int64)
-    bit = F.call_function("shiftleft", F.lit(1).cast("long"), (place % 64).cast("int"))
-    found = wanted.groupBy((place / 64).cast("int").alias("at")).agg(F.bit_or(bit).alias("bits")).toPandas()
-    bits[found["at"]] = found["bits"]
-    shared = docs.sparkSession.sparkContext.broadcast(bits)
+    """``set_id, grams`` for the wanted sets, one row each. A bit filter leaves out most others early."""
+    shared = docs.sparkSession.sparkContext.broadcast(bit_filter(wanted.select("set_id")))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hasher, bits = Hasher(SPACES), shared.value
         for batch in batches:
-            for _, sets in _sets(batch.column(0), hasher, words):
-                ids = np.array([_set_id(s) for s in sets], np.int64)
-                at = ids % FILTER_BITS
-                found = np.flatnonzero((bits[at // 64] >> (at % 64)) & 1)
-                yield pa.RecordBatch.from_arrays([pa.array(ids[found]), _lists([sets[i] for i in found])], ["set_id", "grams"])
+            for _, grams, offsets in _sets(batch.column(0), hasher, words):
+                ids = _set_ids(grams, offsets)
+                found = passes(bits, ids)
+                yield pa.RecordBatch.from_arrays([pa.array(ids[found]), _lists(grams[found[_owners(offsets)]], np.diff(offsets)[found])], ["set_id", "grams"])
 
     return docs.select(F.col(text).alias("text")).mapInArrow(run, "set_id long, grams array<long>").join(wanted.select("set_id"), "set_id", "left_semi").dropDuplicates(["set_id"])
 
@@ -127,8 +203,18 @@ def size_bound(a: Column, b: Column, percent: int) -> Column:
     return 100 * F.least(a, b) >= percent * F.greatest(a, b)
 
 
+def may_differ(a: Column, b: Column, percent: int) -> Column:
+    """In how many n-grams two linked sets of these sizes may differ, at most."""
+    return a + b - 2 * F.ceil((a + b) * percent / (100 + percent) - 1e-6)
+
+
+def differing_bits(a: str, b: str) -> Column:
+    """In how many bits two sketches differ: never more than the n-grams in which their sets do."""
+    return sum((F.bit_count(F.col(a)[i].bitwiseXOR(F.col(b)[i])) for i in range(SKETCH_BITS // 64)), F.lit(0))
+
+
 def pruned(columns: DataFrame, percent: int) -> DataFrame:
-    """Drop the columns (set_id, n, gram) that one set only has, and then sets with too few left to be linked."""
+    """Drop the columns (set_id, n, centre, gram) that one set only has, and then sets with too few left to be linked."""
     shared = columns.groupBy("gram").agg(F.count("*").alias("rows")).where("rows > 1").select("gram")
     columns = columns.join(shared, "gram")
     enough = columns.groupBy("set_id", "n").agg(F.count("*").alias("shared"))
@@ -136,42 +222,28 @@ def pruned(columns: DataFrame, percent: int) -> DataFrame:
     return columns.join(enough.where(F.col("shared") >= fewest_shared(F.ceil(F.col("n") * percent / 100))).select("set_id"), "set_id", "left_semi")
 
 
-def rarest_columns(sets: DataFrame, percent: int) -> DataFrame:
-    """The rarest n-grams of each full set (set_id, grams) that can be linked: ``set_id, n, centre, gram``.
-
-    A linked set lacks at most ``missing`` n-grams of its partner, so one more than that is enough
-    to meet it, and passages that many unrelated texts quote are not needed. ``centre`` is high for
-    texts that others are copies of, as they have the n-grams that most copies have.
-    """
-    entries = sets.select("set_id", F.explode("grams").alias("gram"))
-    rows = entries.groupBy("gram").agg(F.count("*").alias("rows")).where("rows > 1")
-    found = entries.join(rows, "gram").groupBy("set_id").agg(F.sort_array(F.collect_list(F.struct("rows", "gram"))).alias("shared"), F.avg("rows").alias("centre"))
-    own = found.join(sets.select("set_id", F.size("grams").alias("n")), "set_id")
-    lack = F.col("n") - F.ceil(F.col("n") * percent / 100)
-    # The n-grams that no other set has are among those that it lacks.
-    return own.where(F.size("shared") >= F.col("n") - lack).select("set_id", "n", "centre", F.explode(F.slice("shared", F.lit(1), (lack - F.col("n") + F.size("shared") + 1).cast("int"))).alias("column")).select("set_id", "n", "centre", "column.gram")
-
-
 def group_sets(rows: DataFrame, docs: DataFrame, text: str, words: int, percent: int) -> DataFrame:
     """``set_id, group`` for the sets that may have a partner."""
-    distinct = rows.where("n > 0").select("set_id", "n", "prefix").dropDuplicates(["set_id"])
-    columns = pruned(distinct.select("set_id", "n", F.explode("prefix").alias("gram")), percent)
-    sets = cut_lineage(full_sets(docs, text, words, cut_lineage(columns.select("set_id").distinct())))
-    columns = cut_lineage(rarest_columns(sets, percent))
+    able = shared_prefixes(rows.where("n > 0").select("set_id", "n", "centre", "prefix"))
+    distinct = able.where(F.size("prefix") >= fewest_shared(F.ceil(F.col("n") * percent / 100))).dropDuplicates(["set_id"])
+    columns = cut_lineage(pruned(distinct.select("set_id", "n", "centre", F.explode("prefix").alias("gram")), percent))
     wanted = cut_lineage(columns.select("set_id").distinct())
-    sets = sets.join(wanted, "set_id", "left_semi")
+    sketches = cut_lineage(rows.select("set_id", "sketch").join(wanted, "set_id", "left_semi").dropDuplicates(["set_id"]))
     # Products with one row only: in each column, the most central one.
     leaders = columns.groupBy("gram").agg(F.max_by("set_id", F.struct("centre", "set_id")).alias("a"))
     met = columns.join(leaders, "gram").where("set_id != a").groupBy("a", F.col("set_id").alias("b")).agg(F.count("*").alias("overlap"))
-    best = met.groupBy("b").agg(F.max_by("a", F.struct("overlap", "a")).alias("a"))
-    edges = cut_lineage(linked(best.select("a", "b"), sets, percent))
+    best = cut_lineage(met.groupBy("b").agg(F.max_by("a", F.struct("overlap", "a")).alias("a")).select("a", "b"))
+    sets = cut_lineage(full_sets(docs, text, words, wanted))
+    edges = cut_lineage(linked(best, sets, percent))
     # Full products, of columns with rows in several groups, and of pairs in different groups.
-    placed = columns.join(components(wanted, edges), "set_id")
+    placed = columns.drop("centre").join(components(wanted, edges), "set_id")
     mixed = placed.groupBy("gram").agg(F.min("group").alias("low"), F.max("group").alias("high")).where("low != high").select("gram")
-    left = placed.join(mixed, "gram")
-    other = left.select("gram", F.col("set_id").alias("b"), F.col("n").alias("m"), F.col("group").alias("other"))
-    met = left.withColumnRenamed("set_id", "a").join(other, "gram").where((F.col("a") < F.col("b")) & (F.col("group") != F.col("other")) & size_bound(F.col("n"), F.col("m"), percent))
-    return components(wanted, edges.union(linked(met.select("a", "b").distinct(), sets, percent)))
+    left = placed.join(mixed, "gram").join(sketches, "set_id")
+    other = left.select("gram", F.col("set_id").alias("b"), F.col("n").alias("m"), F.col("group").alias("other"), F.col("sketch").alias("sketched"))
+    near = size_bound(F.col("n"), F.col("m"), percent) & (differing_bits("sketch", "sketched") <= may_differ(F.col("n"), F.col("m"), percent))
+    met = left.withColumnRenamed("set_id", "a").join(other, "gram").where((F.col("a") < F.col("b")) & (F.col("group") != F.col("other")) & near)
+    overlaps = met.groupBy("a", "b").agg(F.count("*").alias("overlap"), F.min(F.least("n", "m")).alias("least"))
+    return components(wanted, edges.union(linked(overlaps.where(F.col("overlap") >= fewest_shared(F.col("least"))).select("a", "b"), sets, percent)))
 
 
 def near_groups(docs: DataFrame, key: str = "doc_id", text: str = "text", words: int = 5, percent: int = 80) -> DataFrame:
