@@ -133,9 +133,12 @@ def ngram_prefixes(docs: DataFrame, key: str, text: str, words: int, percent: in
 
 
 def bit_filter(values: DataFrame) -> np.ndarray:
-    """A filter of fixed size that all values of the one column of ``values`` pass, and few others."""
+    """A filter of fixed size that all values of the one column of ``values`` pass, and few others.
+
+    It goes by the upper bits of a value, as the order by frequency favours some of the lower ones.
+    """
     value, bits = F.col(values.columns[0]), np.zeros(FILTER_BITS // 64, np.int64)
-    place = F.pmod(value, F.lit(FILTER_BITS))
+    place = F.pmod(F.shiftright(value, 32), F.lit(FILTER_BITS))
     bit = F.call_function("shiftleft", F.lit(1).cast("long"), (place % 64).cast("int"))
     found = values.groupBy((place / 64).cast("int").alias("at")).agg(F.bit_or(bit).alias("bits")).toPandas()
     bits[found["at"]] = found["bits"]
@@ -144,7 +147,7 @@ def bit_filter(values: DataFrame) -> np.ndarray:
 
 def passes(bits: np.ndarray, values: np.ndarray) -> np.ndarray:
     """Which values pass a ``bit_filter``."""
-    at = values % FILTER_BITS
+    at = (values >> 32) % FILTER_BITS
     return (bits[at // 64] >> (at % 64)) & 1 == 1
 
 
