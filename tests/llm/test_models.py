@@ -1,10 +1,12 @@
 """Language, toxicity and recurrent models, page text, chat examples and mixing."""
 
 import math
+import random
 import re
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from tidemark.llm import chat_format, html_text, language_id, mixing, recurrent_lm, toxicity
 from tidemark.llm.text import documents
@@ -54,6 +56,17 @@ def test_base_scores(docs, rows, nothing):
     assert recurrent_lm.Model(nothing).score(docs).count() == len(rows)
 
 
+def test_network_learns_from_every_document(spark):
+    # Made-up texts. Only those last in the order of hashed ids have a fixed order of words.
+    words = ["one", "two", "six", "ten"]
+    rng = random.Random(3)
+    ids = [r[0] for r in spark.range(6_000).orderBy(F.xxhash64("id"), "id").collect()]
+    texts = [(i, " ".join(rng.choices(words, k=40) if at < 2_000 else words * 10)) for at, i in enumerate(ids)]
+    docs = spark.createDataFrame(texts, "doc_id long, text string").repartition(4)
+    found = recurrent_lm.Model(docs).score(spark.createDataFrame([(0, " ".join(words * 10))], "doc_id long, text string")).first()
+    assert found.score > found.base_score + 0.3 * found.n_tokens
+
+
 def test_main_text():
     page = """<html><head><title>T</title><script>var a="<p>no</p>";</script></head><body><nav><a href=x>menu one two</a></nav>
       <div class="cookie notice">accept all of this</div><article><h1>Title &amp;amp; more</h1><p>First <b>bold</b>

@@ -6,9 +6,10 @@ recurrent network predicts the class; within a class, words keep the shares that
 the corpus. So a document's score is its unigram score plus, for each token, the log ratio of the
 predicted probability of its class to the class's share of the corpus.
 
-Word counts come from all training documents. The network is trained by truncated
-backpropagation on at most SAMPLE of them, chosen by a hash of their id. Scoring starts each
-document afresh and carries the state across windows to its end.
+Word counts and network come from all training documents. In each of EPOCHS rounds, every
+partition trains the shared network by truncated backpropagation on its own documents, and the
+results are averaged by their number of tokens. Scoring starts each document afresh and carries
+the state across windows to its end.
 
 Tokens are the words of the text, with A to Z lower-cased, and one end. A NULL text has only the end.
 """
@@ -16,6 +17,7 @@ Tokens are the words of the text, with A to Z lower-cased, and one end. A NULL t
 from __future__ import annotations
 
 from collections.abc import Iterator
+from copy import deepcopy
 
 import numpy as np
 import pyarrow as pa
@@ -30,8 +32,11 @@ SINGLE, ENDINGS = 64, 64
 CLASSES = SINGLE + ENDINGS
 #: Words whose counts go to every task; those of all others are joined.
 HEAD = 1 << 18
-SAMPLE = 2_000
 HIDDEN, WINDOW, STREAMS, EPOCHS, RATE = 32, 32, 64, 2, 0.01
+#: Tokens that a partition lays out in parallel streams at a time.
+PIECE = 1 << 18
+#: Tasks that add up what the partitions learned.
+MERGERS = 16
 #: Documents that are scored side by side.
 GROUP = 512
 SMOOTHING = 0.1
@@ -107,10 +112,23 @@ def _sigmoid(x: np.ndarray) -> np.ndarray:
 class Network:
     """Gated recurrent network over classes: update gate z, reset gate r and candidate c."""
 
-    def __init__(self, seed: int = 7):
+    def __init__(self, share: np.ndarray, seed: int = 7):
         rng = np.random.default_rng(seed)
         draw = lambda *shape: (rng.standard_normal(shape) / np.sqrt(shape[0])).astype(np.float32)
-        self.p = {"enter": draw(CLASSES, 3 * HIDDEN), "gates": draw(HIDDEN, 2 * HIDDEN), "turn": draw(HIDDEN, HIDDEN), "out": draw(HIDDEN, CLASSES), "bias": np.zeros(CLASSES, np.float32)}
+        self.p = {"enter": draw(CLASSES, 3 * HIDDEN), "gates": draw(HIDDEN, 2 * HIDDEN), "turn": draw(HIDDEN, HIDDEN), "out": 0.1 * draw(HIDDEN, CLASSES), "bias": (share * np.log(10)).astype(np.float32)}
+        self.m, self.v = ({k: np.zeros_like(x) for k, x in self.p.items()} for _ in range(2))
+        self.t = 0.0
+
+    def values(self) -> np.ndarray:
+        """All that training changes, as one vector."""
+        return np.concatenate([[self.t], *(x.ravel() for own in (self.p, self.m, self.v) for x in own.values())])
+
+    def set_values(self, values: np.ndarray) -> None:
+        self.t, at = float(values[0]), 1
+        for own in (self.p, self.m, self.v):
+            for k, x in own.items():
+                own[k] = values[at: at + x.size].reshape(x.shape).astype(np.float32)
+                at += x.size
 
     def step(self, state: np.ndarray, seen: np.ndarray) -> tuple[np.ndarray, tuple]:
         enter = self.p["enter"][seen]
@@ -136,41 +154,41 @@ class Network:
         error = np.exp(self.log_softmax(flat))
         error[np.arange(len(flat)), wanted.ravel()] -= 1
         error /= len(flat)
-        g = {k: np.zeros_like(v) for k, v in self.p.items()}
-        g["out"], g["bias"] = flat.T @ error, error.sum(axis=0)
         above = (error @ self.p["out"].T).reshape(len(seen), -1, HIDDEN)
-        back = np.zeros_like(state)
-        for (before, now, z, r, c), own in zip(reversed(kept), above[::-1]):
+        back, changes = np.zeros_like(state), np.empty((*seen.shape, 3 * HIDDEN), np.float32)
+        for (before, now, z, r, c), own, change in zip(reversed(kept), above[::-1], changes[::-1]):
             back = back + own
             dc = back * z * (1 - c * c)
             turned = dc @ self.p["turn"].T
-            dgates = np.concatenate([back * (c - before) * z * (1 - z), turned * before * r * (1 - r)], axis=1)
-            g["turn"] += (r * before).T @ dc
-            g["gates"] += before.T @ dgates
-            np.add.at(g["enter"], now, np.concatenate([dgates, dc], axis=1))
-            back = np.where((now == 0)[:, None], 0, back * (1 - z) + turned * r + dgates @ self.p["gates"].T)
-        return g, state
-
-    def train(self, texts: list[np.ndarray], share: np.ndarray) -> None:
-        """Fit on the classes of whole texts, laid end to end in STREAMS parallel streams (Adam)."""
-        self.p["bias"] = (share * np.log(10)).astype(np.float32)
-        self.p["out"] *= 0.1
-        joined = np.concatenate([np.zeros(1, np.int64), *texts])
-        steps = (len(joined) - 1) // STREAMS
-        m, v = ({k: np.zeros_like(x) for k, x in self.p.items()} for _ in range(2))
-        t = 0
-        for _ in range(EPOCHS if steps else 0):
-            lanes = np.arange(STREAMS) * steps
-            state = np.zeros((STREAMS, HIDDEN), np.float32)
-            for at in range(0, steps, WINDOW):
-                rows = np.arange(at, min(at + WINDOW, steps))[:, None] + lanes
-                g, state = self.gradients(state, joined[rows], joined[rows + 1])
-                t += 1
-                for k, own in g.items():
-                    own = np.clip(own, -0.1, 0.1)
-                    m[k] += 0.1 * (own - m[k])
-                    v[k] += 0.01 * (own * own - v[k])
-                    self.p[k] -= RATE / (1 + t / 300) * (m[k] / (1 - 0.9**t)) / (np.sqrt(v[k] / (1 - 0.99**t)) + 1e-6)
+            change[:, :HIDDEN] = back * (c - before) * z * (1 - z)
+            change[:, HIDDEN: 2 * HIDDEN] = turned * before * r * (1 - r)
+            change[:, 2 * HIDDEN:] = dc
+            back = (back * (1 - z) + turned * r + change[:, : 2 * HIDDEN] @ self.p["gates"].T) * (now != 0)[:, None]
+        changes = changes.reshape(-1, 3 * HIDDEN)
+        before, r = (np.concatenate([step[i] for step in kept]) for i in (0, 3))
+        entered = np.zeros((len(flat), CLASSES), np.float32)
+        entered[np.arange(len(flat)), seen.ravel()] = 1
+        return {"enter": entered.T @ changes, "gates": before.T @ changes[:, : 2 * HIDDEN], "turn": (r * before).T @ changes[:, 2 * HIDDEN:], "out": flat.T @ error, "bias": error.sum(axis=0)}, state
+
+    def learn(self, classes: np.ndarray) -> None:
+        """One pass over the classes of whole texts, laid end to end in up to STREAMS parallel streams (Adam).
+
+        Streams are equally long and may overlap by a few tokens, so that none is left out.
+        """
+        joined, n = np.concatenate([np.zeros(1, np.uint8), classes]), len(classes)
+        streams = min(STREAMS, -(-n // WINDOW))
+        steps = -(-n // streams)
+        lanes = np.linspace(0, n - steps, streams).astype(np.int64)
+        state = np.zeros((streams, HIDDEN), np.float32)
+        for at in range(0, steps, WINDOW):
+            rows = np.arange(at, min(at + WINDOW, steps))[:, None] + lanes
+            g, state = self.gradients(state, joined[rows], joined[rows + 1])
+            self.t += 1
+            for k, own in g.items():
+                own = np.clip(own, -0.1, 0.1)
+                self.m[k] += 0.1 * (own - self.m[k])
+                self.v[k] += 0.01 * (own * own - self.v[k])
+                self.p[k] -= np.float32(RATE / (1 + self.t / 300)) * (self.m[k] / np.float32(1 - 0.9**self.t)) / (np.sqrt(self.v[k] / np.float32(1 - 0.99**self.t)) + np.float32(1e-6))
 
     def gains(self, classes: np.ndarray, bounds: np.ndarray, share: np.ndarray) -> np.ndarray:
         """For each document, the sum of log10(P(class | history) / share of the class)."""
@@ -195,17 +213,57 @@ class Network:
         return out
 
 
+def _add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    n, total = 0, 0.0
+    for batch in batches:
+        for size, values in zip(batch.column(0).to_pylist(), batch.column(1)):
+            n, total = n + size, total + np.frombuffer(values.as_buffer(), np.float64)
+    if n:
+        yield pa.RecordBatch.from_arrays([pa.array([n]), pa.array([total.tobytes()], pa.binary())], ["n", "total"])
+
+
+def train(docs: DataFrame, vocabulary: Vocabulary, text: str = "text") -> Network:
+    """A network that has learned from every document of ``docs``."""
+    context, network = docs.sparkSession.sparkContext, Network(vocabulary.share)
+    words = context.broadcast(vocabulary)
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        hasher = Hasher(SPACES)
+        for batch in batches:
+            for _, own, endings, _ in doc_tokens(batch.column(0), hasher):
+                yield pa.RecordBatch.from_arrays([pa.array([words.value.classes(own, endings).astype(np.uint8).tobytes()], pa.binary())], ["classes"])
+
+    classes = cut_lineage(docs.select(text).mapInArrow(read, "classes binary"))
+    for _ in range(EPOCHS):
+        shared = context.broadcast(network)
+
+        def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            own, n, waiting, size = deepcopy(shared.value), 0, [], 0
+            for batch in batches:
+                for block in batch.column(0):
+                    waiting.append(np.frombuffer(block.as_buffer(), np.uint8))
+                    size += len(waiting[-1])
+                    if size >= PIECE:
+                        own.learn(np.concatenate(waiting))
+                        n, waiting, size = n + size, [], 0
+            if size:
+                own.learn(np.concatenate(waiting))
+            if n + size:
+                yield pa.RecordBatch.from_arrays([pa.array([n + size]), pa.array([((n + size) * own.values()).tobytes()], pa.binary())], ["n", "total"])
+
+        sums = classes.mapInArrow(fit, "n long, total binary").repartition(MERGERS).mapInArrow(_add_up, "n long, total binary").collect()
+        if sums:
+            network.set_values(sum(np.frombuffer(r["total"], np.float64) for r in sums) / sum(r["n"] for r in sums))
+    return network
+
+
 class Model:
     """Word counts and a trained network."""
 
-    def __init__(self, docs: DataFrame, key: str = "doc_id", text: str = "text"):
+    def __init__(self, docs: DataFrame, text: str = "text"):
         self.counts = cut_lineage(count_words(docs, text))
-        self.vocabulary, self.network = Vocabulary(self.counts), Network()
-        hasher, texts = Hasher(SPACES), []
-        for r in docs.select(key, text).orderBy(F.xxhash64(F.col(key)), key).limit(SAMPLE).select(text).toLocalIterator():
-            for _, words, endings, _ in doc_tokens(pa.array([r[0]], pa.string()), hasher):
-                texts.append(self.vocabulary.classes(words, endings))
-        self.network.train(texts, self.vocabulary.share)
+        self.vocabulary = Vocabulary(self.counts)
+        self.network = train(docs, self.vocabulary, text)
 
     def score(self, docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
         """``<key>, n_tokens, n_known, train_tokens, base_score, score`` (log10 probabilities) of every document."""
