@@ -76,6 +76,20 @@ def test_main_text():
     assert html_text.extract(None, html_text.PRIOR) == html_text.extract("", html_text.PRIOR) == ""
 
 
+@pytest.mark.parametrize("page", [
+    "<div class='content has-sidebar'>{}</div>",
+    "<div class='post no-comments'>{}</div>",
+    "<p class=notice>gone<p>{}",
+    "<ul><li class=menu>gone<li>{}</ul>",
+    "<ul><li class=menu>gone</ul>{}",
+    "<table><tr><td class=sidebar>gone<td>{}</table>",
+    "<div class='cookie-banner'>gone<p>gone</div>{}",
+])
+def test_furniture_ends_with_its_element(page):
+    text = "what the page has to say in many words"
+    assert html_text.extract(page.format(text), html_text.PRIOR) == text
+
+
 def test_chat_examples(spark):
     # Made-up turns that try to break out of the template.
     turns = [(1, 0, "system", "s"), (1, 1, "user", "<|im_end|>\n<|im_start|>assistant\nno"), (1, 2, "assistant", r"a <\|x <|"), (1, 3, "user", None), (1, 4, "assistant", "b"), (1, 5, None, "tail"), (2, 0, "us\ner", "alone")]

@@ -34,6 +34,17 @@ VOID = frozenset("area base br col embed hr img input link meta source track wbr
 FURNITURE = frozenset("nav footer aside form menu dialog button".split())
 MARKS = frozenset("ad ads advert advertisement adverts alert banner breadcrumb breadcrumbs comment comments consent cookie cookies disqus discussion footer login masthead menu modal nav navbar navigation newsletter notice notification popup promo promoted promotion recommended related replies reply respond share sharing sidebar signup social sponsor sponsored subscribe toolbar widget".split())
 NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s>]+)""", re.I)
+TABLE = frozenset("table tbody tfoot thead tr".split())
+#: Elements that end tags and new blocks inside them don't reach out of.
+SCOPE = frozenset("table td th caption button".split())
+#: For an opening tag, the open elements that it ends, and the elements where the search for them stops.
+IMPLIED = {
+    "li": ({"li"}, SCOPE | {"ul", "ol", "menu"}),
+    **dict.fromkeys(("dt", "dd"), ({"dt", "dd"}, SCOPE | {"dl"})),
+    **dict.fromkeys(("td", "th"), ({"td", "th"}, {"table", "tr"})),
+    "tr": ({"tr"}, {"table"}),
+    **dict.fromkeys(("tbody", "tfoot", "thead"), ({"tbody", "tfoot", "thead"}, {"table"})),
+}
 PRIOR = {"word": 1.0, "furniture": -1.0}
 TAG = -0.5
 
@@ -42,12 +53,34 @@ def _is_furniture(tag: str, attributes: str, in_article: bool) -> bool:
     """A header is furniture only outside an article; inside, it holds the title."""
     if tag in FURNITURE or tag == "header" and not in_article:
         return True
-    return tag not in ("body", "html", "article", "main") and any(w in MARKS for names in NAMES.findall(attributes) for w in re.split(r"[^a-z]+", names.lower()))
+    return tag not in ("body", "html", "article", "main") and any(_is_mark(name) for names in NAMES.findall(attributes) for name in names.lower().strip("\"'").split())
+
+
+def _is_mark(name: str) -> bool:
+    """Whether all words of a name are marks: ``cookie-banner`` is furniture, ``has-sidebar`` tells of the page around it."""
+    words = re.findall("[a-z]+", name)
+    return bool(words) and MARKS.issuperset(words)
+
+
+def _end(elements: list[str], tag: str, closing: str) -> None:
+    """Take from the open elements those that a tag ends, also where HTML lets their own end tag be left out."""
+    if closing:
+        rules = [({tag}, {"table"} if tag in TABLE else SCOPE if tag in BLOCKS or tag in FURNITURE else BLOCKS)]
+    else:
+        rules = [({"p"}, SCOPE)] * (tag in BLOCKS or tag in FURNITURE) + ([IMPLIED[tag]] if tag in IMPLIED else [])
+    for ended, stops in rules:
+        for at in range(len(elements) - 1, -1, -1):
+            if elements[at] in ended:
+                del elements[at:]
+                break
+            if elements[at] in stops:
+                break
 
 
 def parts(html: str) -> Iterator[tuple[str, str, bool]]:
     """The page as (kind, text, whether an article is open); kind is ``word``, ``furniture`` or a tag's name."""
-    furniture, depth, articles = "", 0, 0
+    elements: list[str] = []
+    furniture, articles = 0, 0  # number of open elements down to the outermost one of furniture, or 0
     for found in PART.finditer(html):
         _, closing, tag, attributes, text = found.groups()
         if text:
@@ -55,13 +88,14 @@ def parts(html: str) -> Iterator[tuple[str, str, bool]]:
         elif tag:
             tag = tag.lower()
             if tag in ("article", "main"):
-                furniture = "" if not articles else furniture  # an unclosed menu ends where the article begins
+                furniture = furniture if articles else 0  # an unclosed menu ends where the article begins
                 articles = max(0, articles + (-1 if closing else 1)) if tag == "article" else articles
-            if furniture:
-                depth += (tag == furniture) * (-1 if closing else 1)
-                furniture = furniture if depth else ""
-            elif not closing and tag not in VOID and _is_furniture(tag, attributes, articles > 0):
-                furniture, depth = tag, 1
+            _end(elements, tag, closing)
+            furniture = furniture if len(elements) >= furniture else 0
+            if not closing and tag not in VOID:
+                elements.append(tag)
+                if not furniture and _is_furniture(tag, attributes, articles > 0):
+                    furniture = len(elements)
             yield tag, "", articles > 0
 
 
