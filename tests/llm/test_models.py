@@ -76,6 +76,13 @@ def test_main_text():
     assert html_text.extract(None, html_text.PRIOR) == html_text.extract("", html_text.PRIOR) == ""
 
 
+@pytest.mark.parametrize("weights", [html_text.PRIOR, {"word": 11.9, "furniture": -13.0, "p": -1.0, "div": -6.0}])
+def test_inserts_in_an_article_cut_nothing_else(weights):
+    insert = "<div class=newsletter><p>get all of our news by mail every day</div>"
+    page = f"<nav>menu</nav><article><h1>Short heading</h1>{insert}<p>{'middle ' * 9}</p>{insert}<p>Last words</p></article><footer>the end</footer>"
+    assert html_text.extract(page, weights).split("\n") == ["Short heading", " ".join(["middle"] * 9), "Last words"]
+
+
 @pytest.mark.parametrize("page", [
     "<div class='content has-sidebar'>{}</div>",
     "<div class='post no-comments'>{}</div>",

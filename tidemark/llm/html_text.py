@@ -1,7 +1,8 @@
 """Main text of web pages as the maximum-scoring run of words and tags.
 
 A page is read as a sequence of words and tags. Words score positive and tags negative; words
-inside menus, footers, adverts and the like score negative too. The weights are log odds learned
+inside menus, footers, adverts and the like score negative too, except inside an open article,
+where such an insert scores nothing. The weights are log odds learned
 from labelled pages: those that mark their own main text with one ``article`` element. One pass
 finds the contiguous run with the highest sum, and what it holds of scripts, menus and other
 page furniture is left out.
@@ -77,34 +78,39 @@ def _end(elements: list[str], tag: str, closing: str) -> None:
                 break
 
 
-def parts(html: str) -> Iterator[tuple[str, str, bool]]:
-    """The page as (kind, text, whether an article is open); kind is ``word``, ``furniture`` or a tag's name."""
+def parts(html: str) -> Iterator[tuple[str, str, bool | None]]:
+    """The page as (kind, text, whether an article is open); kind is ``word``, ``furniture`` or a tag's name.
+
+    For furniture inside an article, the last is None: it tells nothing of where the article ends.
+    """
     elements: list[str] = []
     furniture, articles = 0, 0  # number of open elements down to the outermost one of furniture, or 0
     for found in PART.finditer(html):
         _, closing, tag, attributes, text = found.groups()
         if text:
-            yield "furniture" if furniture else "word", text, articles > 0
+            yield "furniture" if furniture else "word", text, None if furniture and articles else articles > 0
         elif tag:
             tag = tag.lower()
             if tag in ("article", "main"):
                 furniture = furniture if articles else 0  # an unclosed menu ends where the article begins
                 articles = max(0, articles + (-1 if closing else 1)) if tag == "article" else articles
+            before = furniture
             _end(elements, tag, closing)
             furniture = furniture if len(elements) >= furniture else 0
             if not closing and tag not in VOID:
                 elements.append(tag)
                 if not furniture and _is_furniture(tag, attributes, articles > 0):
                     furniture = len(elements)
-            yield tag, "", articles > 0
+            yield tag, "", None if articles and (before or furniture) else articles > 0
 
 
 def extract(html: str | None, weights: dict[str, float]) -> str:
     """Text of the page's best run."""
     found = list(parts(html or ""))
     best, best_run, total, start = 0.0, (0, 0), 0.0, 0
-    for i, (kind, text, _) in enumerate(found):
-        total += weights[kind] * len(text.split()) if text else weights.get(kind, TAG)
+    for i, (kind, text, inside) in enumerate(found):
+        if inside is not None:
+            total += weights[kind] * len(text.split()) if text else weights.get(kind, TAG)
         if total <= 0:
             total, start = 0.0, i + 1
         elif total > best:
@@ -130,9 +136,10 @@ def learn_weights(pages: DataFrame, html: str = "html") -> dict[str, float]:
         for batch in batches:
             for page in batch["html"]:
                 found = list(parts(page or ""))
-                if sum(kind == "article" and inside for kind, _, inside in found) == 1:
+                if sum(kind == "article" and inside is not False for kind, _, inside in found) == 1:
                     for kind, text, inside in found:
-                        seen[kind, inside] += len(text.split()) if text else 1
+                        if inside is not None:
+                            seen[kind, inside] += len(text.split()) if text else 1
         yield pd.DataFrame([(k, i, n) for (k, i), n in seen.items()], columns=["kind", "inside", "n"])
 
     rows = pages.select(F.col(html).alias("html")).mapInPandas(count, "kind string, inside boolean, n long")
