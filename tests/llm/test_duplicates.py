@@ -111,3 +111,14 @@ def test_proximity(spark):
     tests = windows(items, 2)
     assert {r.row for r in proximity_matches(index_runs(texts, local), tests, 0).collect()} == {1, 2}
     assert proximity_matches(index_runs(texts, local), tests, 0).where(F.col("off") != 0).count() == 0
+
+
+def test_proximity_of_altered_copies(spark):
+    import numpy as np
+    item = [f"w{i}" for i in range(13)]
+    copies = [item, item[:6] + ["new"] + item[6:], item[:6] + item[7:], item[:6] + ["new"] + item[7:], item[:1] + ["new"] + item[2:], item[:4] + ["other"] * 9]
+    texts = spark.createDataFrame([(i, i, " ".join(["before", *c, "after"])) for i, c in enumerate(copies)], "row long, key long, text string")
+    items = spark.createDataFrame([(1, " ".join(item))], "item_id long, text string").select("item_id", term_hashes("text").alias("terms"))
+    local = [(13, np.array(r.terms, np.int64).view(np.uint64)) for r in items.collect()]
+    for slop, wanted in ((0, {0}), (1, {0, 1, 2, 3, 4}), (2, {0, 1, 2, 3, 4})):
+        assert {r.row for r in proximity_matches(index_runs(texts, local, slop), windows(items), slop).collect()} == wanted

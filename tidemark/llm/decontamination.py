@@ -48,10 +48,13 @@ def windows(items: DataFrame, size: int = WINDOW) -> DataFrame:
 
 
 class _Runs:
-    """Finds runs of words whose neighbouring pairs all occur in test items with windows of one size."""
+    """Finds runs of words whose neighbouring pairs all occur in test items with windows of one size.
 
-    def __init__(self, items: list[np.ndarray], size: int):
-        self.size, self.by = size, min(size, 2)
+    Each of up to ``slop`` inserted, missing or changed words may break two pairs and cut a word off at an end.
+    """
+
+    def __init__(self, items: list[np.ndarray], size: int, slop: int = 0):
+        self.size, self.slop, self.by = size, slop, 2 if size > 2 * slop + 1 else 1
         words = np.concatenate(items)
         hashed, _ = shingles(words, np.cumsum([0, *map(len, items)]), self.by)
         self.known = np.unique(hashed)
@@ -66,16 +69,16 @@ class _Runs:
         if not len(at):
             return at, at
         doc = np.searchsorted(first, at, side="right")
-        cut = np.flatnonzero((np.diff(at) != 1) | (np.diff(doc) != 0)) + 1
+        cut = np.flatnonzero((np.diff(at) > 2 * self.slop + 1) | (np.diff(doc) != 0)) + 1
         starts, ends = at[np.r_[0, cut]], at[np.r_[cut - 1, len(at) - 1]] + self.by
-        long = ends - starts >= self.size
+        long = ends - starts >= self.size - 2 * self.slop
         return starts[long], ends[long]
 
 
-def index_runs(docs: DataFrame, items: list[tuple[int, np.ndarray]]) -> DataFrame:
+def index_runs(docs: DataFrame, items: list[tuple[int, np.ndarray]], slop: int = 0) -> DataFrame:
     """For each document of ``docs`` (row, key, text): row, key, its number of words, and the runs of terms to index.
 
-    ``items`` are pairs of a window size and an item's terms.
+    ``items`` are pairs of a window size and an item's terms. Proximity search needs an index with its ``slop``.
     """
     by_size: dict[int, list[np.ndarray]] = {}
     for size, terms in items:
@@ -83,7 +86,7 @@ def index_runs(docs: DataFrame, items: list[tuple[int, np.ndarray]]) -> DataFram
     shared = docs.sparkSession.sparkContext.broadcast(by_size)
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hasher, finders = Hasher(NOT_WORD), [_Runs(own, size) for size, own in shared.value.items()]
+        hasher, finders = Hasher(NOT_WORD), [_Runs(own, size, slop) for size, own in shared.value.items()]
         for batch in batches:
             for row, data, offsets in text_blocks(batch.column(2)):
                 words, first = hasher.words(data, offsets)
@@ -92,9 +95,9 @@ def index_runs(docs: DataFrame, items: list[tuple[int, np.ndarray]]) -> DataFram
                     hashed, own = shingles(words, first, finder.by)
                     for start, end in zip(*finder.find(hashed, own)):
                         doc = int(np.searchsorted(own, start, side="right")) - 1
-                        place, length = int(start - own[doc]), int(end - start)
-                        begin = first[doc] + place
-                        runs[doc].append({"size": finder.size, "start": place, "terms": words[begin: begin + length].view(np.int64)})
+                        begin = max(int(first[doc]), int(first[doc] + start - own[doc]) - 2 * slop)
+                        stop = min(int(first[doc + 1]), int(first[doc] + end - own[doc]) + 2 * slop)
+                        runs[doc].append({"size": finder.size, "start": begin - int(first[doc]), "terms": words[begin: stop].view(np.int64)})
                 ids = [batch.column(i).slice(row, len(runs)) for i in (0, 1)]
                 yield pa.RecordBatch.from_arrays([*ids, pa.array(np.diff(first)), pa.array(runs, kind)], ["row", "key", "n_words", "runs"])
 
@@ -108,15 +111,20 @@ def postings(indexed: DataFrame) -> DataFrame:
     return runs.select("row", "run.size", "run.start", F.posexplode("run.terms").alias("at", "term")).select("size", "term", "row", (F.col("start") + F.col("at")).alias("position"))
 
 
-def rarest_terms(tests: DataFrame, index: DataFrame) -> DataFrame:
+def rarest_terms(tests: DataFrame, index: DataFrame, slop: int = 0) -> DataFrame:
     """For each window, its two rarest terms and their places: ``rare`` and ``next`` (equal for windows of one word).
 
-    Windows with a term that the index lacks can't occur and are left out.
+    Windows with more than ``slop`` terms that the index lacks can't occur and are left out. With a
+    ``slop``, there is a row for each pair of the ``slop`` + 2 rarest terms: two of them are always left.
     """
     found = index.groupBy("size", "term").agg(F.count("*").alias("n"))
     tests = tests.withColumn("window", F.monotonically_increasing_id())
     places = tests.select("*", F.posexplode("terms").alias("place", "term")).join(found, ["size", "term"])
     ranked = places.groupBy("window", "item_id", "size", "terms").agg(F.sort_array(F.collect_list(F.struct("n", "place", "term"))).alias("ranked"))
+    if slop:
+        few = F.slice("ranked", 1, slop + 2)
+        pairs = ranked.where(F.size("ranked") >= F.greatest(F.col("size") - slop, F.least(F.col("size"), F.lit(2)))).select("*", F.explode(few).alias("rare")).select("*", F.explode(few).alias("next"))
+        return pairs.where("rare < next OR size = 1").select("item_id", "size", "terms", "rare", "next")
     return ranked.where(F.size("ranked") == F.col("size")).select("item_id", "size", "terms", F.col("ranked")[0].alias("rare"), F.get("ranked", F.least(F.lit(1), F.col("size") - 1)).alias("next"))
 
 
@@ -133,12 +141,12 @@ def phrase_matches(indexed: DataFrame, tests: DataFrame) -> DataFrame:
 
 
 def proximity_matches(indexed: DataFrame, tests: DataFrame, slop: int) -> DataFrame:
-    """Documents where the two rarest terms of a window stand up to ``slop`` words nearer or farther than in the window.
+    """Documents where two of a window's ``slop`` + 2 rarest terms stand up to ``slop`` words nearer or farther than in the window.
 
-    Only tokens that the index holds count: ``row, item_id, start, off``.
+    ``indexed`` must be made with the same ``slop``: ``row, item_id, start, off``.
     """
     index = postings(indexed)
-    first = rarest_terms(tests, index).select("*", F.col("rare.term").alias("term")).join(index, ["size", "term"])
+    first = rarest_terms(tests, index, slop).select("*", F.col("rare.term").alias("term")).join(index, ["size", "term"])
     first = first.select("item_id", "size", "row", (F.col("position") - F.col("rare.place")).alias("start"), F.col("next.term").alias("term"), F.col("next.place").alias("place"))
     near = first.join(index, ["size", "term", "row"]).withColumn("off", F.col("position") - F.col("start") - F.col("place"))
     return near.where(F.abs("off") <= slop).select("row", "item_id", "start", "off").distinct()
