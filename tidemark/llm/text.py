@@ -21,6 +21,11 @@ def fold(key: Column, folds: int) -> Column:
     return F.crc32(F.coalesce(key.cast("string"), F.lit("")).cast("binary")) % folds
 
 
+def identity(*columns: Column | str) -> Column:
+    """128 bits that stand for a row's values. Rows with equal values share them; that two others do is improbable for any number of rows."""
+    return F.struct(F.xxhash64(*columns).alias("a"), F.xxhash64(F.lit("second"), *columns).alias("b"))
+
+
 def cut_lineage(df: DataFrame) -> DataFrame:
     """Write ``df`` to the shared checkpoint folder and go on from there, so no later step repeats its work."""
     checkpoint_root(df.sparkSession)
