@@ -13,7 +13,7 @@ import struct
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 FRAME_HEADER_BYTES = 5
@@ -138,3 +138,11 @@ def read_log(spark: SparkSession, path: str, schema: str, *, stream: bool = Fals
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.load(path)
+
+
+def with_positions(table: DataFrame, name: str = "_position") -> DataFrame:
+    """Number the rows of a table read from Parquet files in their order: by file name, then by place in the file."""
+    rows = table.select("*", F.col("_metadata.file_path").alias("_file"), F.col("_metadata.row_index").alias("_row"))
+    files = rows.select("_file").distinct().withColumn("_number", F.row_number().over(Window.orderBy("_file")) - 1)
+    place = F.shiftleft(F.col("_number").cast("bigint"), 40) + F.col("_row")
+    return rows.join(files, "_file").select(*table.columns, place.alias(name))

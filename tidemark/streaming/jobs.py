@@ -19,10 +19,10 @@ from tidemark.operators.relational import latest_by
 from tidemark.sources.cdc import apply_changes, change_key
 from tidemark.sources.sinks import materialize_lake
 from tidemark.streaming import state as S
+from tidemark.streaming.intake import CLOCK, HELD_STATE, POSITION, in_order
 from tidemark.streaming.runtime import batch_writer
 
 
-
 def within(delay: str) -> str:
     """A watermark delay that keeps rows exactly ``delay`` behind: Spark drops rows equal to the watermark."""
     return f"{delay} 1 millisecond"
@@ -49,20 +49,21 @@ def start_account_ledger(payments_stream: DataFrame, out: str, checkpoint: str,
     return _file_sink(ledger, out, checkpoint, "append", trigger)
 
 
-def start_fraud_alerts(payments_stream: DataFrame, history_out: str, latest_out: str, checkpoint: str,
-                       delay: str = "0 seconds", trigger=None) -> StreamingQuery:
-    """The three fraud rules with per-user state.
+def start_fraud_alerts(accepted: DataFrame, history_out: str, latest_out: str, checkpoint: str,
+                       trigger=None) -> StreamingQuery:
+    """The three fraud rules over an accepted payment log (:func:`tidemark.streaming.intake.read_accepted`).
 
-    Each micro-batch appends its alerts to the history log and upserts each user's latest
+    Each user's payments reach the rules in event-time order, however the log was cut. Each
+    micro-batch appends its alerts to the history log and upserts each user's latest
     alert into the keyed log under ``latest_out`` (read with
     :func:`tidemark.streaming.runtime.read_current` on ``user_id``). Replayed batches
     overwrite their own partitions, so no alert is lost or repeated.
     """
-    rows = (payments_stream.withWatermark("event_time", delay)
+    rows = (accepted.withWatermark(CLOCK, "0 seconds")
             .select("user_id", "transaction_id", F.col("address.country").alias("country"),
-                    "device_id", "amount", "event_time"))
-    alerts = rows.groupBy("user_id").applyInPandasWithState(
-        S.fraud_rules(two_sided_z(0.95)), S.ALERT_SCHEMA, S.FRAUD_STATE, "append", "NoTimeout")
+                    "device_id", "amount", "event_time", POSITION, CLOCK))
+    rule = in_order(S.fraud_rules(two_sided_z(0.95)), "event_time", ["transaction_id", "country", "device_id"])
+    alerts = rows.groupBy("user_id").applyInPandasWithState(rule, S.ALERT_SCHEMA, HELD_STATE, "append", "EventTimeTimeout")
 
     def write(df: DataFrame, batch_id: int) -> None:
         df.persist()
@@ -102,11 +103,12 @@ def start_camera_headcounts(camera_stream: DataFrame, departures_out: str, headc
     ]
 
 
-def start_station_surges(headcounts_stream: DataFrame, out: str, records_out: str, checkpoint: str,
+def start_station_surges(accepted: DataFrame, out: str, records_out: str, checkpoint: str,
                          trigger=None) -> StreamingQuery:
-    """Score each station series as headcount windows arrive; publish surges as framed records."""
-    scored = headcounts_stream.groupBy(*transit.STATION_KEY).applyInPandasWithState(
-        S.surge_scoring(two_sided_z(0.90)), S.SURGE_SCHEMA, S.SURGE_STATE, "append", "NoTimeout")
+    """Score each station series of an accepted headcount log in window order; publish surges as framed records."""
+    rule = in_order(S.surge_scoring(two_sided_z(0.90)), "agg_window_end", [])
+    scored = accepted.withWatermark(CLOCK, "0 seconds").groupBy(*transit.STATION_KEY).applyInPandasWithState(
+        rule, S.SURGE_SCHEMA, HELD_STATE, "append", "EventTimeTimeout")
 
     def write(df: DataFrame, batch_id: int) -> None:
         df.persist()
@@ -195,7 +197,9 @@ def start_trades_as_of(trades_stream: DataFrame, users_stream: DataFrame, out: s
                             F.lit(None).cast("bigint").alias("trade_id"), F.lit(None).cast("string").alias("symbol"),
                             F.lit(None).cast("string").alias("side"), F.lit(None).cast("int").alias("quantity"),
                             F.lit(None).cast("int").alias("price"), "seq", "regionid", "gender")
-    both = t.unionByName(u).where(F.col("userid").isNotNull()).withWatermark("event_time", within("0 seconds"))
+    # Each log has its own watermark; a trade waits for the slower one.
+    t, u = (side.where(F.col("userid").isNotNull()).withWatermark("event_time", within("0 seconds")) for side in (t, u))
+    both = t.unionByName(u)
     matched = both.groupBy("userid").applyInPandasWithState(
         S.asof_lookup(), S.ASOF_SCHEMA, S.ASOF_STATE, "append", "EventTimeTimeout")
     return [

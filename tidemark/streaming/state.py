@@ -24,9 +24,6 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 ALERT_SCHEMA = ("user_id string, transaction_id string, alert_type string, reason string, "
                 "alert_timestamp timestamp")
-FRAUD_STATE = ("last_us long, last_tid string, last_country string, last_device string, "
-               "n long, s1 double, s2 double, lo double, hi double")
-
 
 def _micros(ts: pd.Series) -> np.ndarray:
     return pd.to_datetime(ts, utc=True).astype("datetime64[us, UTC]").astype("int64").to_numpy()
@@ -38,23 +35,15 @@ def _amount_text(x: float) -> str:
 
 def fraud_rules(z: float, travel_us: int = 600_000_000, switch_us: int = 60_000_000,
                 min_training: int = 10, min_amount: float = 1000.0, pct: str = "95%"):
-    """State function for the three payment rules of one user, in payment order."""
+    """The three payment rules of one user, for :func:`tidemark.streaming.intake.in_order`.
 
-    def fn(key, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
-        pdf = pd.concat(list(batches), ignore_index=True)
-        if state.exists:
-            last_us, last_tid, last_country, last_device, n0, s10, s20, lo0, hi0 = state.get
-        else:
-            last_us, last_tid, last_country, last_device, n0, s10, s20 = None, None, None, None, 0, 0.0, 0.0
-            lo0, hi0 = np.inf, -np.inf
+    Carried on: the last payment's time, country and device, and count, sum, sum of squares,
+    least and greatest of all earlier amounts.
+    """
+
+    def rule(pdf: pd.DataFrame, carried: list | None) -> tuple[pd.DataFrame, list]:
+        last_us, last_country, last_device, n0, s10, s20, lo0, hi0 = carried or [None, None, None, 0, 0.0, 0.0, np.inf, -np.inf]
         pdf["_us"] = _micros(pdf["event_time"])
-        pdf = pdf.sort_values(["_us", "transaction_id", "country", "device_id"], kind="mergesort",
-                              na_position="first")
-        if last_us is not None:
-            pdf = pdf[pdf["_us"] >= last_us]
-        if pdf.empty:
-            yield pd.DataFrame(columns=["user_id", "transaction_id", "alert_type", "reason", "alert_timestamp"])
-            return
         us = pdf["_us"].to_numpy()
         prev_us = np.concatenate([[last_us if last_us is not None else np.iinfo(np.int64).min], us[:-1]])
         has_prev = np.ones(len(us), dtype=bool)
@@ -98,37 +87,25 @@ def fraud_rules(z: float, travel_us: int = 600_000_000, switch_us: int = 60_000_
             out.append((pdf["user_id"].iloc[i], pdf["transaction_id"].iloc[i], "AMOUNT_ANOMALY",
                         f"Transaction amount of {_amount_text(amt[i])} flagged as an anomaly with {pct} confidence.",
                         pdf["event_time"].iloc[i]))
-        state.update((int(us[-1]), pdf["transaction_id"].iloc[-1], country[-1], device[-1],
-                      int(n0 + known.sum()), float(s10 + a0.sum()), float(s20 + (a0 * a0).sum()),
-                      float(lo[-1]), float(hi[-1])))
-        yield pd.DataFrame(out, columns=["user_id", "transaction_id", "alert_type", "reason", "alert_timestamp"])
+        carried = [int(us[-1]), country[-1], device[-1], int(n0 + known.sum()), float(s10 + a0.sum()),
+                   float(s20 + (a0 * a0).sum()), float(lo[-1]), float(hi[-1])]
+        return pd.DataFrame(out, columns=["user_id", "transaction_id", "alert_type", "reason", "alert_timestamp"]), carried
 
-    return fn
+    return rule
 
 
 SURGE_SCHEMA = ("metro_line string, direction string, current_station string, agg_window_end timestamp, "
                 "total_headcount bigint, active_trains bigint, baseline_avg double, arima_flagged boolean")
-SURGE_STATE = "last_us long, n long, s1 double, s2 double, recent string"
 
 
 def surge_scoring(z: float, min_training: int = 5, n_baseline: int = 12, ratio: float = 2.0):
-    """State function scoring one station series: anomaly band and surge baseline."""
+    """Anomaly band and surge baseline of one station series, for :func:`tidemark.streaming.intake.in_order`.
 
-    def fn(key, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
-        pdf = pd.concat(list(batches), ignore_index=True)
-        if state.exists:
-            last_us, n0, s10, s20, recent = state.get
-            recent = json.loads(recent)
-        else:
-            last_us, n0, s10, s20, recent = None, 0, 0.0, 0.0, []
-        pdf["_us"] = _micros(pdf["agg_window_end"])
-        pdf = pdf.sort_values("_us", kind="mergesort")
-        if last_us is not None:
-            pdf = pdf[pdf["_us"] > last_us]
-        pdf = pdf.drop_duplicates("_us", keep="last")
-        if pdf.empty:
-            yield pd.DataFrame(columns=SURGE_SCHEMA_COLUMNS)
-            return
+    Carried on: count, sum and sum of squares of all earlier headcounts, and the last ``n_baseline`` of them.
+    """
+
+    def rule(pdf: pd.DataFrame, carried: list | None) -> tuple[pd.DataFrame, list]:
+        n0, s10, s20, recent = carried or [0, 0.0, 0.0, []]
         v = pdf["total_headcount"].astype(float).to_numpy()
         known = ~np.isnan(v)
         v0 = np.where(known, v, 0.0)
@@ -145,11 +122,9 @@ def surge_scoring(z: float, min_training: int = 5, n_baseline: int = 12, ratio:
         keep = ~np.isnan(base) & (v >= ratio * base)
         out = pdf.assign(baseline_avg=base, arima_flagged=flag)[keep]
         tail = (recent + [None if np.isnan(x) else float(x) for x in v])[-n_baseline:]
-        state.update((int(pdf["_us"].iloc[-1]), int(n0 + known.sum()), float(s10 + v0.sum()),
-                      float(s20 + (v0 * v0).sum()), json.dumps(tail)))
-        yield out[SURGE_SCHEMA_COLUMNS]
+        return out[SURGE_SCHEMA_COLUMNS], [int(n0 + known.sum()), float(s10 + v0.sum()), float(s20 + (v0 * v0).sum()), tail]
 
-    return fn
+    return rule
 
 
 SURGE_SCHEMA_COLUMNS = ["metro_line", "direction", "current_station", "agg_window_end", "total_headcount",
