@@ -17,6 +17,7 @@ CASES = [
     ("current_alert_by_user", P.current_alert_by_user_job, P.CURRENT_ALERT_BY_USER_SQL),
     ("upsell_leads", P.upsell_leads_job, P.UPSELL_LEADS_SQL),
     ("current_ledger_by_account", P.current_ledger_by_account_job, P.CURRENT_LEDGER_BY_ACCOUNT_SQL),
+    ("current_lead_by_account", P.current_lead_by_account_job, P.CURRENT_LEAD_BY_ACCOUNT_SQL),
     ("revenue_per_minute", P.revenue_per_minute_job, P.REVENUE_PER_MINUTE_SQL),
 ]
 

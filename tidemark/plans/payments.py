@@ -18,6 +18,7 @@ from tidemark.operators.pairs import consecutive_pairs
 from tidemark.operators.relational import classify, double_entry, latest_by, tumble, union_all
 from tidemark.operators.series import detect_anomalies
 from tidemark.session import checkpoint_root
+from tidemark.sources.keyed import KeyedTable
 from tidemark.sources import read_table
 from tidemark.sources.sinks import compact_table, materialize_lake
 
@@ -159,6 +160,16 @@ def upsell_leads(ledger: DataFrame) -> DataFrame:
                           metric.alias("trigger_metric_value")))
 
 
+def lead_table(spark: SparkSession, path: str) -> KeyedTable:
+    """The sales team's table of each account's latest lead."""
+    return KeyedTable(spark, path, ["account_no"])
+
+
+def keep_latest_leads(leads: DataFrame, path: str, number: int = 0) -> None:
+    """Upsert leads into the lead table. An older lead never replaces a newer one."""
+    lead_table(leads.sparkSession, path).upsert(leads, number, ["window_end"])
+
+
 def current_ledger_by_account(ledger: DataFrame) -> DataFrame:
     """The account-keyed view of the ledger: each account's most recent window."""
     return latest_by(ledger, ["account_no"], [F.col("window_start")]).select(*LEDGER_COLUMNS)
@@ -215,6 +226,13 @@ def upsell_leads_job(spark: SparkSession, base: str) -> DataFrame:
     return upsell_leads(account_ledger(read_table(spark, base, "payments")))
 
 
+def current_lead_by_account_job(spark: SparkSession, base: str, target: str | None = None) -> DataFrame:
+    """Write all leads into the account-keyed table (by default a new one under the shared folder) and read it back."""
+    target = target or f"{checkpoint_root(spark)}/tables/leads-{uuid.uuid4().hex[:12]}"
+    keep_latest_leads(upsell_leads_job(spark, base), target)
+    return lead_table(spark, target).rows()
+
+
 def current_ledger_by_account_job(spark: SparkSession, base: str) -> DataFrame:
     return current_ledger_by_account(account_ledger(read_table(spark, base, "payments")))
 
@@ -355,3 +373,6 @@ SELECT to_timestamp(floor(epoch_us(event_time) / 60000000) * 60) AS window_start
        sum(amount) AS total_revenue, count(*) AS cnt
 FROM payments GROUP BY 1, 2
 """
+
+CURRENT_LEAD_BY_ACCOUNT_SQL = ("WITH leads AS (" + UPSELL_LEADS_SQL + """)
+SELECT * FROM leads QUALIFY row_number() OVER (PARTITION BY account_no ORDER BY window_end DESC) = 1""")

@@ -9,7 +9,7 @@ the batch-partitioned upsert log of :mod:`tidemark.streaming.runtime` (keyed res
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -17,6 +17,7 @@ from tidemark.operators.series import two_sided_z
 from tidemark.plans import brokerage, factory, inventory, payments, profiles, retail, transit
 from tidemark.operators.relational import latest_by
 from tidemark.sources.cdc import apply_changes, change_key
+from tidemark.sources.keyed import KeyedTable
 from tidemark.sources.sinks import materialize_lake
 from tidemark.streaming import state as S
 from tidemark.streaming.intake import CLOCK, HELD_STATE, POSITION, in_order
@@ -77,10 +78,21 @@ def start_fraud_alerts(accepted: DataFrame, history_out: str, latest_out: str, c
     return w.start()
 
 
-def start_upsell_leads(ledger_stream: DataFrame, out: str, checkpoint: str, trigger=None) -> StreamingQuery:
-    """Leads from each ledger window as the ledger stream appends it; upserted by
-    (account_no, window_end) in a keyed log (later windows are separate keys)."""
-    return _batch_sink(payments.upsell_leads(ledger_stream), out, checkpoint, "append", trigger)
+def start_upsell_leads(ledger_stream: DataFrame, out: str, checkpoint: str, latest_out: str | None = None,
+                       trigger=None) -> StreamingQuery:
+    """Append the leads of each ledger window; with ``latest_out``, also keep the account-keyed lead table there
+    (:func:`tidemark.plans.payments.lead_table`)."""
+    def write(df: DataFrame, batch_id: int) -> None:
+        df.persist()
+        batch_writer(out)(df, batch_id)
+        if latest_out:
+            payments.keep_latest_leads(df, latest_out, batch_id)
+        df.unpersist()
+
+    w = payments.upsell_leads(ledger_stream).writeStream.option("checkpointLocation", checkpoint).foreachBatch(write)
+    if trigger:
+        w = w.trigger(**trigger)
+    return w.start()
 
 
 def start_camera_headcounts(camera_stream: DataFrame, departures_out: str, headcounts_out: str,
@@ -163,6 +175,34 @@ def co_purchase_table(deltas: DataFrame) -> DataFrame:
     return g.where(F.col("co_purchase_count") > 0)
 
 
+def start_user_purchase_totals(docs_stream: DataFrame, users: DataFrame, out: str, checkpoint: str,
+                               trigger=None) -> StreamingQuery:
+    """Keep every retail user's purchase total in a table keyed by user (:func:`purchase_totals_table`).
+
+    Each micro-batch is counted by itself; its counts are added to the rows of the users it touches.
+    """
+    def write(df: DataFrame, batch_id: int) -> None:
+        counts = retail.user_purchase_totals(retail.decoded_interactions(df), users)
+        changes = counts.select(F.col("user_id").cast("bigint").alias("user_id"), "username", "location", "gender",
+                                F.col("purchase_count").alias("total_purchases"))
+        purchase_totals_table(df.sparkSession, out).write(changes, batch_id, add_purchases)
+
+    w = docs_stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(write)
+    if trigger:
+        w = w.trigger(**trigger)
+    return w.start()
+
+
+def purchase_totals_table(spark: SparkSession, path: str) -> KeyedTable:
+    return KeyedTable(spark, path, ["user_id"])
+
+
+def add_purchases(both: DataFrame) -> DataFrame:
+    """Sum old and new totals per user; name, location and gender come from the newer row."""
+    person = F.max_by(F.struct("username", "location", "gender"), "_new").alias("person")
+    return both.groupBy("user_id").agg(person, F.sum("total_purchases").alias("total_purchases")).select("user_id", "person.*", "total_purchases")
+
+
 def start_enriched_trades(trades_stream: DataFrame, users_stream: DataFrame, out: str, checkpoint: str,
                           trigger=None) -> StreamingQuery:
     """Stream-stream join; watermarks on both sides bound the join state by event time.
