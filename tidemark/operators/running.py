@@ -26,13 +26,14 @@ _AGG = {"sum": F.sum, "max": F.max, "min": F.min}
 
 def prefix_aggregate(df: DataFrame, keys: Sequence[str], order: Sequence[str],
                      measures: dict[str, tuple[str, Column]], *, frame: str = "rows_before",
-                     bucket_seconds: int = 60) -> DataFrame:
+                     bucket_seconds: int = 60, bucket: Column | None = None) -> DataFrame:
     """Add running aggregates ``measures`` per key along ``order``.
 
     ``measures`` maps an output name to ``(kind, expression)`` with kind ``sum``, ``max`` or
     ``min``. ``frame`` is ``rows_before`` (rows strictly before the current one in
     ``order``) or ``range_through`` (all rows whose ``order[0]`` is at most the current
-    one's, so peers share a value). ``order[0]`` must be a timestamp; it defines buckets.
+    one's, so peers share a value). ``order[0]`` must be a timestamp, which defines the buckets,
+    unless ``bucket`` gives each row's bucket number; it must grow with ``order[0]``.
     Sums over no rows are 0; max/min over no rows are NULL. Small buckets bound the rows
     one window partition sorts; the bucket table has one row per key and bucket.
     """
@@ -43,7 +44,7 @@ def prefix_aggregate(df: DataFrame, keys: Sequence[str], order: Sequence[str],
     # so NULL stays a group value while the join and the window hash the same columns and
     # the rows are shuffled once.
     group = ["_gk"] if keys else []
-    x = df.withColumn("_bkt", time_bucket(ts, bucket_seconds))
+    x = df.withColumn("_bkt", time_bucket(ts, bucket_seconds) if bucket is None else bucket)
     if keys:
         x = x.withColumn("_gk", F.struct(*[F.col(k) for k in keys]))
     for n in names:

@@ -9,8 +9,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.operators.joins import asof_join, band_join
+from tidemark.operators.dips import find_dips
 from tidemark.operators.pairs import repeated_within, rose_within
 from tidemark.operators.relational import latest_by, tumble
+from tidemark.operators.running import prefix_aggregate
 from tidemark.session import checkpoint_root
 from tidemark.sources import read_table
 from tidemark.sources.sinks import write_documents
@@ -80,6 +82,40 @@ def same_side_trades(trades: DataFrame, within_seconds: int = 60) -> DataFrame:
                     F.col("event_time").alias("time2"))
 
 
+def price_dips(trades: DataFrame, slice_seconds: int = 3600) -> DataFrame:
+    """Per symbol, each fall in price with the recovery after it: its start, lowest and end trade. Dips don't overlap."""
+    rows = valid_trades(trades).where(F.col("symbol").isNotNull())
+    return find_dips(rows.select("symbol", "trade_id", "price", F.col("event_time").alias("time")), slice_seconds)
+
+
+def realized_gains(trades: DataFrame) -> DataFrame:
+    """Every sale with the shares it takes from the customer's holding, earliest bought first, and what they earned.
+
+    The holding is the running balance of a user's shares of one symbol, lifted by what was sold
+    without being held. Sold shares leave in the order in which they were bought, so a sale's
+    cost is the price of one range of the bought shares, numbered from the first.
+    """
+    keys, side = ["userid", "symbol"], F.col("side")
+    t = valid_trades(trades).where(F.col("userid").isNotNull() & F.col("symbol").isNotNull())
+    quantity, bought = F.col("quantity").cast("bigint"), F.when(side == "BUY", F.col("quantity").cast("bigint")).otherwise(0)
+    t = prefix_aggregate(t, keys, TRADE_ORDER, {"balance": ("sum", 2 * bought - quantity), "bought": ("sum", bought), "spent": ("sum", bought * F.col("price"))})
+    t = prefix_aggregate(t, keys, TRADE_ORDER, {"short": ("min", F.col("balance") + 2 * bought - quantity)})
+    holding = F.col("balance") - F.least(F.coalesce("short", F.lit(0)), F.lit(0))
+    t = t.withColumn("matched_quantity", F.when(side == "SELL", F.least(quantity, holding)).otherwise(0))
+    t = prefix_aggregate(t, keys, TRADE_ORDER, {"sold": ("sum", F.col("matched_quantity"))})
+
+    lots = t.where(side == "BUY").select(*keys, F.col("bought").alias("share"), F.lit(1).alias("is_lot"), F.struct("bought", "spent", "price").alias("lot"))
+    ends = F.array(F.struct(F.col("sold").alias("share"), F.lit(-1).alias("sign")), F.struct((F.col("sold") + F.col("matched_quantity")).alias("share"), F.lit(1).alias("sign")))
+    sales = t.where("matched_quantity > 0").select(*keys, "trade_id", F.inline(ends)).withColumn("is_lot", F.lit(0))
+    priced = prefix_aggregate(lots.unionByName(sales, allowMissingColumns=True), keys, ["share", "is_lot"], {"last_lot": ("max", F.col("lot"))},
+                              bucket=F.floor(F.col("share") / 100_000))
+    paid = F.col("last_lot.spent") + (F.col("share") - F.col("last_lot.bought")) * F.col("last_lot.price")
+    costs = priced.where("is_lot = 0").groupBy("trade_id").agg(F.sum(F.col("sign") * F.coalesce(paid, F.lit(0))).alias("cost"))
+    sold = t.where(side == "SELL").join(costs, "trade_id", "left").withColumns({
+        "cost": F.coalesce("cost", F.lit(0)), "proceeds": F.col("matched_quantity") * F.col("price")})
+    return sold.select("trade_id", *keys, "event_time", "quantity", "matched_quantity", "cost", "proceeds", (F.col("proceeds") - F.col("cost")).alias("realized_gain"))
+
+
 def current_trade_users(users: DataFrame) -> DataFrame:
     """The latest version of every user: greatest event time, ties to the greater seq."""
     return latest_by(users, ["userid"], [F.col("event_time"), F.col("seq")]).select(
@@ -124,6 +160,14 @@ def same_side_trades_job(spark: SparkSession, base: str) -> DataFrame:
     return same_side_trades(read_table(spark, base, "trades"))
 
 
+def price_dips_job(spark: SparkSession, base: str) -> DataFrame:
+    return price_dips(read_table(spark, base, "trades"))
+
+
+def realized_gains_job(spark: SparkSession, base: str) -> DataFrame:
+    return realized_gains(read_table(spark, base, "trades"))
+
+
 def current_trade_users_job(spark: SparkSession, base: str) -> DataFrame:
     return current_trade_users(read_table(spark, base, "trade_users"))
 
@@ -199,3 +243,21 @@ SELECT userid, registertime, regionid, gender, event_time, seq FROM (
   FROM trade_users
 ) WHERE rn = 1
 """
+
+REALIZED_GAINS_SQL = """
+WITH t AS (
+  SELECT *, CASE side WHEN 'BUY' THEN quantity ELSE -quantity END AS change FROM trades
+  WHERE quantity > 0 AND price > 0 AND side IN ('BUY', 'SELL') AND userid IS NOT NULL AND symbol IS NOT NULL
+), b AS (SELECT *, sum(change) OVER w AS balance FROM t WINDOW w AS (PARTITION BY userid, symbol ORDER BY event_time, trade_id)
+), h AS (SELECT *, balance - least(0, min(balance) OVER w) AS holding FROM b WINDOW w AS (PARTITION BY userid, symbol ORDER BY event_time, trade_id)
+), m AS (SELECT *, CASE side WHEN 'SELL' THEN coalesce(lag(holding) OVER w, 0) - holding ELSE 0 END AS matched FROM h
+  WINDOW w AS (PARTITION BY userid, symbol ORDER BY event_time, trade_id)
+), c AS (SELECT *, sum(matched) OVER w AS sold, sum(CASE side WHEN 'BUY' THEN quantity ELSE 0 END) OVER w AS bought FROM m
+  WINDOW w AS (PARTITION BY userid, symbol ORDER BY event_time, trade_id)
+), p AS (
+  SELECT s.trade_id, sum((least(s.sold, l.bought) - greatest(s.sold - s.matched, l.bought - l.quantity)) * l.price) AS cost
+  FROM c s JOIN c l ON l.side = 'BUY' AND s.userid = l.userid AND s.symbol = l.symbol AND l.bought > s.sold - s.matched AND l.bought - l.quantity < s.sold
+  WHERE s.side = 'SELL' AND s.matched > 0 GROUP BY s.trade_id)
+SELECT c.trade_id, userid, symbol, event_time, quantity, matched::BIGINT AS matched_quantity, coalesce(cost, 0)::BIGINT AS cost,
+  (matched * price)::BIGINT AS proceeds, (matched * price - coalesce(cost, 0))::BIGINT AS realized_gain
+FROM c LEFT JOIN p USING (trade_id) WHERE side = 'SELL'"""
