@@ -14,7 +14,7 @@ import pandas as pd
 
 TABLES = [
     "payments", "profile_changes", "product_changes", "trades", "trade_users",
-    "interaction_docs", "shop_items", "shop_reviews", "sensor_readings", "work_orders",
+    "interaction_docs", "shop_items", "shop_reviews", "shop_users", "sensor_readings", "work_orders",
     "camera_log", "metro_stops",
 ]
 

@@ -212,12 +212,36 @@ def test_one_bad_prompt_fails_alone(spark):
 def test_text_after_a_json_value_is_malformed(spark):
     from tidemark.plans.retail import decoded_interactions
     from tidemark.sources.logs import whole_json
-    df = spark.createDataFrame([('{"a":1}',), ('{"a":1} xyz',), ('{"a":1},{"b":2}',), ("",)], "t string")
-    assert [r[0] for r in df.select(F.to_json(whole_json(F.col("t")))).collect()] == ['{"a":1}', None, None, None]
-    docs = spark.createDataFrame([('{"timestamp":{"S":"1700000000000000"}}',), ('{"user_id":{"S":"7"}} xyz',)], "document string")
-    assert [(r.user_id, r.event_time_ltz) for r in decoded_interactions(docs).collect()] == [(None, None)] * 2
+    after = [' xyz', ',{"b":2}', '] xyz', '}] xyz', ', 1] xyz', ']', ',']  # made-up corruption
+    df = spark.createDataFrame([('{"a":1}',), (' {"a":1} ',), *(('{"a":1}' + end,) for end in after), ("",)], "t string")
+    assert [r[0] for r in df.select(F.to_json(whole_json(F.col("t")))).collect()] == ['{"a":1}'] * 2 + [None] * 8
+    docs = spark.createDataFrame([('{"timestamp":{"S":"1700000000000000"}}',), *(('{"user_id":{"S":"7"}}' + end,) for end in after)], "document string")
+    assert [(r.user_id, r.event_time_ltz) for r in decoded_interactions(docs).collect()] == [(None, None)] * 8
+    assert decoded_interactions(spark.createDataFrame([('{"user_id":{"S":"7"}}',)], "document string")).first().user_id is not None
 
 
 def test_insert_missing_adds_a_repeated_key_once(spark):
     df = spark.createDataFrame([(1, "a"), (1, "b")], "k int, v string")
     assert insert_missing(df.limit(0), df, ["k"]).count() == 1
+
+
+def test_a_dead_model_host_fails_fast(spark):
+    import time
+
+    from tidemark.operators.inference import Model, predict
+
+    def dead(prompts):
+        raise ConnectionError("refused")  # a made-up failure for the test
+
+    df = spark.range(20_000).select(F.col("id").cast("string").alias("p")).coalesce(1)
+    start = time.monotonic()
+    assert predict(df, Model("dead", dead), "p", retries=2, backoff_seconds=0.1).where("error = 'ConnectionError: refused'").count() == 20_000
+    assert time.monotonic() - start < 30
+    short = predict(df.limit(3), Model("short", lambda prompts: ["x"] * (len(prompts) > 1) + [None] * (len(prompts) == 1)), "p", retries=1)
+    assert [(r.response, r.error) for r in short.collect()] == [(None, "no answer")] * 3
+
+
+def test_clean_name_keeps_other_brackets(spark):
+    names = ["Sector (21) East", "A [Conn: Blue] B", "C Conn:Red (Last Stop)", "(First Stop)  D [x]"]
+    found = spark.createDataFrame([(n,) for n in names], "n string").select(clean_name("n")).collect()
+    assert [r[0] for r in found] == ["Sector (21) East", "A B", "C", "D [x]"]

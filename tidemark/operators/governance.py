@@ -8,6 +8,7 @@ Decrypting with another key gives NULL (``try_aes_decrypt``), never an error.
 
 from __future__ import annotations
 
+import functools
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -31,6 +32,23 @@ def validate(df: DataFrame, rules: Sequence[tuple[str, Column]],
     return good, bad
 
 
+def mark_repeated(rows: DataFrame, keys: Sequence[str], name: str) -> DataFrame:
+    """Add ``name``: whether another row has the same ``keys``. NULLs equal nothing, as in a database's UNIQUE rule.
+
+    Keys are counted first, so only repeated ones are joined and no key's rows are sorted together.
+    """
+    known = functools.reduce(Column.__and__, (F.col(k).isNotNull() for k in keys))
+    repeated = rows.where(known).groupBy(*keys).agg(F.count("*").alias("_n")).where("_n > 1").select(*keys, F.lit(True).alias(name))
+    return rows.join(repeated, list(keys), "left").select(*rows.columns, F.coalesce(name, F.lit(False)).alias(name))
+
+
+def mark_orphans(rows: DataFrame, parents: DataFrame, name: str) -> DataFrame:
+    """Add ``name``: whether a row's key, the columns of ``parents``, is missing there."""
+    keys = parents.columns
+    found = parents.distinct().withColumn(name, F.lit(False))
+    return rows.join(found, keys, "left").select(*rows.columns, F.coalesce(name, F.lit(True)).alias(name))
+
+
 def tag(df: DataFrame, columns: Sequence[str], tags: Sequence[str]) -> DataFrame:
     """Attach ``tags`` (for example ``PII``) to top-level columns as field metadata."""
     out = df

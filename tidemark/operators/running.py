@@ -80,6 +80,19 @@ def prefix_aggregate(df: DataFrame, keys: Sequence[str], order: Sequence[str],
     return out.drop(*drop)
 
 
+def following(df: DataFrame, keys: Sequence[str], order: Sequence[str], value: Column, name: str, bucket: Column) -> DataFrame:
+    """Add ``name``: ``value`` of the next row of the same key, NULL for the last one.
+
+    ``bucket`` must grow with ``order``. Rows are only sorted within their bucket; the next bucket's
+    first row comes from a small table with one row per key and bucket.
+    """
+    x = df.withColumns({"_gk": F.struct(*keys), "_bkt": bucket, "_value": F.struct(value.alias("v"))})
+    heads = x.groupBy("_gk", "_bkt").agg(F.min_by("_value", F.struct(*order)).alias("_head"))
+    heads = heads.select("_gk", "_bkt", F.lead("_head").over(Window.partitionBy("_gk").orderBy("_bkt")).alias("_next"))
+    inner = F.lead("_value").over(Window.partitionBy("_gk", "_bkt").orderBy(*order))
+    return x.join(heads, ["_gk", "_bkt"]).select(*df.columns, F.coalesce(inner, F.col("_next"))["v"].alias(name))
+
+
 def trailing(df: DataFrame, keys: Sequence[str], order: Sequence[str],
              aggs: dict[str, Column], n: int, include_current: bool = True) -> DataFrame:
     """Aggregates over the ``n`` rows before each row (and the row itself if asked).

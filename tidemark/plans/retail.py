@@ -9,11 +9,12 @@ string literal. It is parsed once with a declared schema.
 from __future__ import annotations
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tidemark.functions import typed_attribute, unquote_json
+from tidemark.operators.governance import mark_orphans, mark_repeated, validate
 from tidemark.operators.joins import cooccurrence
 from tidemark.operators.relational import tumble, update_from
 from tidemark.sources import read_table, table_path
@@ -30,9 +31,13 @@ DOCUMENT_SCHEMA = T.StructType([T.StructField(f, _S) for f in INTERACTION_FIELDS
 
 def decoded_interactions(docs: DataFrame) -> DataFrame:
     """Typed interaction rows; an undecodable document still gives a row of NULLs."""
-    # A parser stops after the first value; in brackets, text behind it makes the document invalid.
-    listed = F.from_json(F.concat(F.lit("["), unquote_json("document"), F.lit("]")), T.ArrayType(DOCUMENT_SCHEMA))
-    parsed = F.when(F.size(listed) == 1, F.get(listed, F.lit(0)))
+    # A parser stops after the first value. Followed by an object that holds the text's own hash, a document
+    # counts only if that object comes right after it.
+    text = unquote_json("document")
+    seal = F.xxhash64(text).cast("string")
+    sealed = T.ArrayType(T.StructType([*DOCUMENT_SCHEMA, T.StructField("_seal", T.StringType())]))
+    listed = F.from_json(F.concat(F.lit("["), text, F.lit(',{"_seal":"'), seal, F.lit('"}]')), sealed)
+    parsed = F.when(F.get(listed, F.lit(1))["_seal"] == seal, F.get(listed, F.lit(0)))
     # Parsed inside a generator so filters of later steps are not pushed below the parse
     # and do not repeat it once per referenced attribute.
     d = docs.select(F.inline(F.array(F.struct(parsed.alias("_d")))))
@@ -79,6 +84,41 @@ def user_purchase_totals(interactions: DataFrame, users: DataFrame | None = None
                     "purchase_count")
 
 
+def item_recommendations(interactions: DataFrame, items: DataFrame, k: int = 10) -> DataFrame:
+    """For each buyer, the ``k`` in-stock items bought most often together with what they own.
+
+    An item's score is the sum of its co-purchase counts with all owned items, each once; of equal
+    scores the smaller id comes first. Nobody is recommended an item they own.
+    """
+    buys = _purchases(interactions).where(F.col("user_id").isNotNull() & F.col("item_id").isNotNull())
+    owned = buys.select("user_id", F.col("item_id").cast("string").alias("owned")).distinct()
+    stock = items.where(F.col("availability_status") == "in_stock").select("item_id", F.col("item_id").cast("string").alias("partner"))
+    counts = co_purchase_counts(interactions).select(F.col("item_id_A").cast("string").alias("owned"), F.col("item_id_B").cast("string").alias("partner"), "co_purchase_count")
+    scores = owned.join(counts.join(stock, "partner"), "owned").groupBy("user_id", "item_id", "partner").agg(F.sum("co_purchase_count").cast("bigint").alias("score"))
+    fresh = scores.join(owned.withColumnRenamed("owned", "partner"), ["user_id", "partner"], "left_anti")
+    best = Window.partitionBy("user_id").orderBy(F.col("score").desc(), "item_id")
+    ranked = fresh.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k)
+    return ranked.select(F.col("user_id").cast("string").alias("user_id"), "rank", "item_id", "score")
+
+
+def shop_validation(users: DataFrame, reviews: DataFrame, items: DataFrame) -> tuple[dict[str, DataFrame], DataFrame]:
+    """Good rows by table name, unchanged, and one quarantine row for each user or review that breaks a constraint."""
+    known_users, known_items = users.select("user_id"), items.select("item_id")
+    checks = {
+        "shop_users": ("user_id", mark_repeated(users, ["username"], "_twice"), [
+            ("missing_username", F.col("username").isNull()), ("duplicate_username", F.col("_twice"))]),
+        "shop_reviews": ("review_id", mark_orphans(mark_orphans(mark_repeated(reviews, ["user_id", "item_id"], "_twice"), known_users, "_no_user"), known_items, "_no_item"), [
+            ("bad_rating", ~F.coalesce(F.col("rating_score").between(1, 5), F.lit(False))), ("duplicate_review", F.col("_twice")),
+            ("unknown_user", F.col("_no_user")), ("unknown_item", F.col("_no_item"))]),
+    }
+    good, bad = {}, []
+    for name, (key, marked, rules) in checks.items():
+        passed, failed = validate(marked, rules)
+        good[name] = passed.drop("_twice", "_no_user", "_no_item")
+        bad.append(failed.select(F.lit(name).alias("table_name"), F.col(key).cast("bigint").alias("row_id"), "failed_rules"))
+    return good, bad[0].unionByName(bad[1])
+
+
 def highly_rated_items(reviews: DataFrame, items: DataFrame, min_score: int = 4) -> DataFrame:
     """Reviews scoring at least ``min_score`` of in-stock items with a category."""
     i = items.where((F.col("availability_status") == "in_stock") & F.col("category_id").isNotNull()) \
@@ -153,6 +193,15 @@ def user_purchase_totals_job(spark: SparkSession, base: str) -> DataFrame:
     return user_purchase_totals(_interactions(spark, base), users)
 
 
+def item_recommendations_job(spark: SparkSession, base: str) -> DataFrame:
+    return item_recommendations(_interactions(spark, base), read_table(spark, base, "shop_items"))
+
+
+def shop_validation_job(spark: SparkSession, base: str) -> DataFrame:
+    """The quarantined users and reviews of the shop."""
+    return shop_validation(*(read_table(spark, base, name) for name in ("shop_users", "shop_reviews", "shop_items")))[1]
+
+
 def highly_rated_items_job(spark: SparkSession, base: str) -> DataFrame:
     return highly_rated_items(read_table(spark, base, "shop_reviews"), read_table(spark, base, "shop_items"))
 
@@ -226,3 +275,20 @@ SELECT i.item_id, CASE WHEN s.item_id IS NOT NULL THEN s.a ELSE i.average_rating
        CASE WHEN s.item_id IS NOT NULL THEN s.n ELSE i.number_of_ratings END AS number_of_ratings
 FROM shop_items i LEFT JOIN s ON i.item_id = s.item_id
 """
+
+SHOP_VALIDATION_SQL = """
+WITH u AS (SELECT 'shop_users' AS table_name, user_id AS row_id, [CASE WHEN username IS NULL THEN 'missing_username' END,
+    CASE WHEN username IS NOT NULL AND count(*) OVER (PARTITION BY username) > 1 THEN 'duplicate_username' END] AS f FROM shop_users),
+r AS (SELECT 'shop_reviews', review_id, [CASE WHEN coalesce(rating_score NOT BETWEEN 1 AND 5, true) THEN 'bad_rating' END,
+    CASE WHEN user_id IS NOT NULL AND item_id IS NOT NULL AND count(*) OVER (PARTITION BY user_id, item_id) > 1 THEN 'duplicate_review' END,
+    CASE WHEN NOT EXISTS (SELECT 1 FROM shop_users u WHERE u.user_id = v.user_id) THEN 'unknown_user' END,
+    CASE WHEN NOT EXISTS (SELECT 1 FROM shop_items i WHERE i.item_id = v.item_id) THEN 'unknown_item' END] FROM shop_reviews v),
+a AS (SELECT table_name, row_id, list_filter(f, x -> x IS NOT NULL) AS failed_rules FROM (SELECT * FROM u UNION ALL SELECT * FROM r))
+SELECT * FROM a WHERE len(failed_rules) > 0"""
+
+ITEM_RECOMMENDATIONS_SQL = "WITH c AS (" + CO_PURCHASE_COUNTS_SQL + "), i AS (" + DECODED_INTERACTIONS_SQL + """),
+o AS (SELECT DISTINCT user_id::VARCHAR AS user_id, item_id::VARCHAR AS item FROM i WHERE action_type = 'purchase' AND user_id IS NOT NULL AND item_id IS NOT NULL),
+s AS (SELECT o.user_id, t.item_id, sum(c.co_purchase_count)::BIGINT AS score
+  FROM o JOIN c ON c.item_id_A::VARCHAR = o.item JOIN shop_items t ON t.item_id::VARCHAR = c.item_id_B::VARCHAR AND t.availability_status = 'in_stock'
+  WHERE NOT EXISTS (SELECT 1 FROM o p WHERE p.user_id = o.user_id AND p.item = t.item_id::VARCHAR) GROUP BY ALL)
+SELECT user_id, (row_number() OVER w)::INT AS rank, item_id, score FROM s WINDOW w AS (PARTITION BY user_id ORDER BY score DESC, item_id) QUALIFY rank <= 10"""

@@ -15,9 +15,10 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tidemark.functions import clean_name, haversine_km, lerp, seconds_between
+from tidemark.functions import clean_name, haversine_km, lerp, seconds_between, time_bucket
 from tidemark.operators.inference import TEMPLATE_MODEL, Model, predict
 from tidemark.operators.relational import latest_by, rollup_windows, sorted_distinct, tumble
+from tidemark.operators.running import following
 from tidemark.operators.series import detect_anomalies, interpolate_gaps, surges
 from tidemark.session import checkpoint_root
 from tidemark.sources import read_table
@@ -272,6 +273,27 @@ def locate_on_route(offsets: DataFrame, legs: DataFrame) -> DataFrame:
                                (F.col("_pos") - F.col("start_offset")).alias("seconds_into_leg"))
 
 
+def leg_run_times(events: DataFrame, stops: DataFrame, longest_seconds: int = 1200) -> DataFrame:
+    """How long trains really took on each leg of the timetable, next to the scheduled seconds.
+
+    A departure is a run if the train's next departure comes from the station it was heading for,
+    on the same line and direction, within ``longest_seconds``. Coaches and repeated messages of
+    one departure count once.
+    """
+    place = ["train_id", "metro_line", "direction"]
+    left = events.select(*place, "current_station", "next_station", "event_ts").distinct()
+    instants = following(left.select("train_id", "event_ts").distinct(), ["train_id"], ["event_ts"], F.col("event_ts"), "next_ts", time_bucket("event_ts", 86_400))
+    arrived = left.select(*place, F.col("current_station").alias("next_station"), F.col("event_ts").alias("next_ts")).distinct()
+    seconds = (F.unix_micros("next_ts") - F.unix_micros("event_ts")) / 1e6
+    runs = left.join(instants, ["train_id", "event_ts"]).withColumn("seconds", seconds).where(F.col("seconds") <= longest_seconds)
+    runs = runs.join(arrived, [*place, "next_station", "next_ts"], "left_semi")
+    leg = [F.col("metro_line").alias("line"), "direction", F.col("current_station").alias("station"), "next_station"]
+    taken = runs.groupBy(*leg).agg(F.count("*").alias("runs"), F.avg("seconds").alias("mean_seconds"))
+    legs = route_timetable(stops).withColumnRenamed("travel_seconds", "scheduled_seconds").join(taken, ["line", "direction", "station", "next_station"], "left")
+    return legs.select("line", "direction", "leg_no", "station", "next_station", "scheduled_seconds", F.coalesce("runs", F.lit(0)).alias("runs"),
+                       "mean_seconds", (F.col("mean_seconds") - F.col("scheduled_seconds")).alias("mean_delay_seconds"))
+
+
 def interchange_stations(stops: DataFrame) -> DataFrame:
     """Stations served by two or more lines."""
     g = stops.groupBy("station").agg(F.countDistinct("line").alias("line_count"), sorted_distinct("line").alias("lines"))
@@ -390,6 +412,10 @@ def station_name_check_job(spark: SparkSession, base: str) -> DataFrame:
     return station_name_check(read_table(spark, base, "metro_stops"))
 
 
+def leg_run_times_job(spark: SparkSession, base: str) -> DataFrame:
+    return leg_run_times(_good_events(spark, base), read_table(spark, base, "metro_stops"))
+
+
 def interchange_stations_job(spark: SparkSession, base: str) -> DataFrame:
     return interchange_stations(read_table(spark, base, "metro_stops"))
 

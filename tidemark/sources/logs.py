@@ -64,9 +64,11 @@ def _extract(v: Column, f: Field) -> Column:
 
 
 def whole_json(text: Column) -> Column:
-    """The JSON value that ``text`` is, or NULL. Parsers stop after a value; in brackets, text behind it is an error."""
-    listed = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
-    return F.when(F.try_variant_get(listed, "$[1]", "variant").isNull(), F.try_variant_get(listed, "$[0]", "variant"))
+    """The JSON value that ``text`` is, or NULL. Parsers stop after a value and ignore text behind it, so the
+    value is read as the first of two elements; the second, the text's own hash, is only found if nothing else follows."""
+    seal = F.xxhash64(text)
+    listed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), seal.cast("string"), F.lit("]")))
+    return F.when(F.try_variant_get(listed, "$[1]", "bigint") == seal, F.try_variant_get(listed, "$[0]", "variant"))
 
 
 def decode_json_log(log: DataFrame, fields: Sequence[Field], keep: Sequence[str],

@@ -64,6 +64,7 @@ SCHEMAS: dict[str, str] = {
         "is_defective boolean, defect_reason string, operator_id string, "
         "sensor_timestamp timestamp, event_time timestamp"
     ),
+    "shop_users": "user_id bigint, username string, location string, gender string",
     "work_orders": (
         "workorder_id string, product_category string, product_code string, "
         "planned_quantity int, start_date timestamp, end_date timestamp"
