@@ -122,3 +122,27 @@ def test_mixing(docs, rows, nothing):
     taken = mix.rows(docs)
     assert taken.count() == report["shards"].map(len).sum() and taken.columns[-2:] == ["copy", "shard"]
     assert mixing.Mix(nothing).report().count() == 0
+
+
+def test_apostrophes_inside_tags():
+    page = "<body><article><p title=it's data-a='x>y' data-b=\"1>0\">first words of it</p><p>last words</p></article></body>"
+    assert html_text.extract(page, html_text.PRIOR) == "first words of it\nlast words"
+
+
+@pytest.mark.parametrize("name, kept", [("ad-slot", False), ("related-posts", False), ("comment-list", False), ("comments-area", False), ("cookie-banner", False),
+                                        ("has-sidebar", True), ("no-comments", True), ("post", True), ("text-block", True)])
+def test_names_of_page_furniture(name, kept):
+    page = f'<body><article><p>{"some words " * 9}</p><div class="{name}"><p>inner words</p></div><p>{"more words " * 9}</p></article></body>'
+    assert ("inner words" in html_text.extract(page, html_text.PRIOR)) == kept
+
+
+def test_deeply_nested_page_takes_linear_time():
+    import time
+    page = "<p>" + "<div>" * 50_000 + "one two three" + "</div>" * 50_000
+    start = time.monotonic()
+    assert html_text.extract(page, {"word": 1.0, "furniture": -1.0, "div": 0.0}) == "one two three"
+    assert time.monotonic() - start < 5
+
+
+def test_number_characters_are_no_letters():
+    assert [language_id.has_letter(t) for t in ("²", "½ 3", None, "", "x²", "é", "_1")] == [False] * 4 + [True, True, False]

@@ -26,14 +26,18 @@ from pyspark.sql.types import StringType
 
 from tidemark.sources.tables import read_table
 
-#: A comment or declaration, an element whose content is no text, a tag, or a text.
-PART = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*>?|<(script|style|template|noscript|textarea|title|svg|iframe|select)\b.*?(?:</\1\s*>|\Z)|<(/?)([a-z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*+)>|([^<]+|<)""", re.S | re.I)
+#: A comment or declaration, an element whose content is no text, a tag, or a text. A quote opens a value only after "=".
+PART = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*>?|<(script|style|template|noscript|textarea|title|svg|iframe|select)\b.*?(?:</\1\s*>|\Z)|<(/?)([a-z][^\s/>]*)((?:[^>=]++|=\s*(?:"[^"]*"|'[^']*')?)*+)>|([^<]+|<)""", re.S | re.I)
 #: Elements that end a line of text.
 BLOCKS = frozenset("address article aside blockquote body center dd details div dl dt fieldset figcaption figure footer form h1 h2 h3 h4 h5 h6 header hr html li main nav ol p pre section summary table tbody td tfoot th thead tr ul".split())
+#: Elements inside a line of text. All that HTML doesn't know count as one kind, however many a page invents.
+INLINE = frozenset("a abbr audio b bdi bdo big canvas caption cite code data datalist del dfn em font i ins kbd label legend map mark math meter object optgroup option output picture progress q rp rt ruby s samp search small span strong sub sup time tt u var video".split())
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 #: Elements, and words in an element's class, id or role, that mark page furniture.
 FURNITURE = frozenset("nav footer aside form menu dialog button".split())
 MARKS = frozenset("ad ads advert advertisement adverts alert banner breadcrumb breadcrumbs comment comments consent cookie cookies disqus discussion footer login masthead menu modal nav navbar navigation newsletter notice notification popup promo promoted promotion recommended related replies reply respond share sharing sidebar signup social sponsor sponsored subscribe toolbar widget".split())
+#: Words that only say what kind of box or list a name stands for.
+BOXES = frozenset("area bar block box container holder inner item items link links list outer panel post posts section slot stories story text thread unit wrap wrapper zone".split())
 NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s>]+)""", re.I)
 TABLE = frozenset("table tbody tfoot thead tr".split())
 #: Elements that end tags and new blocks inside them don't reach out of.
@@ -58,24 +62,38 @@ def _is_furniture(tag: str, attributes: str, in_article: bool) -> bool:
 
 
 def _is_mark(name: str) -> bool:
-    """Whether all words of a name are marks: ``cookie-banner`` is furniture, ``has-sidebar`` tells of the page around it."""
-    words = re.findall("[a-z]+", name)
-    return bool(words) and MARKS.issuperset(words)
-
-
-def _end(elements: list[str], tag: str, closing: str) -> None:
-    """Take from the open elements those that a tag ends, also where HTML lets their own end tag be left out."""
-    if closing:
-        rules = [({tag}, {"table"} if tag in TABLE else SCOPE if tag in BLOCKS or tag in FURNITURE else BLOCKS)]
-    else:
-        rules = [({"p"}, SCOPE)] * (tag in BLOCKS or tag in FURNITURE) + ([IMPLIED[tag]] if tag in IMPLIED else [])
-    for ended, stops in rules:
-        for at in range(len(elements) - 1, -1, -1):
-            if elements[at] in ended:
-                del elements[at:]
-                break
-            if elements[at] in stops:
-                break
+    """Whether a name consists of marks, with or without a box: ``ad-slot`` is furniture, ``has-sidebar`` tells of the page around it."""
+    words = set(re.findall("[a-z]+", name))
+    return bool(words & MARKS) and words <= MARKS | BOXES
+
+
+class _Open:
+    """The open elements, and how many there are of each name."""
+
+    def __init__(self):
+        self.names: list[str] = []
+        self.counts: Counter = Counter()
+
+    def start(self, tag: str) -> None:
+        self.names.append(tag)
+        self.counts[tag] += 1
+
+    def end(self, tag: str, closing: str) -> None:
+        """Take away those that a tag ends, also where HTML lets their own end tag be left out."""
+        if closing:
+            rules = [({tag}, {"table"} if tag in TABLE else SCOPE if tag in BLOCKS or tag in FURNITURE else BLOCKS)]
+        else:
+            rules = [({"p"}, SCOPE)] * (tag in BLOCKS or tag in FURNITURE) + ([IMPLIED[tag]] if tag in IMPLIED else [])
+        for ended, stops in rules:
+            if not any(self.counts[name] for name in ended):
+                continue
+            for at in range(len(self.names) - 1, -1, -1):
+                if self.names[at] in ended:
+                    self.counts.subtract(self.names[at:])
+                    del self.names[at:]
+                    break
+                if self.names[at] in stops:
+                    break
 
 
 def parts(html: str) -> Iterator[tuple[str, str, bool | None]]:
@@ -83,7 +101,7 @@ def parts(html: str) -> Iterator[tuple[str, str, bool | None]]:
 
     For furniture inside an article, the last is None: it tells nothing of where the article ends.
     """
-    elements: list[str] = []
+    elements = _Open()
     furniture, articles = 0, 0  # number of open elements down to the outermost one of furniture, or 0
     for found in PART.finditer(html):
         _, closing, tag, attributes, text = found.groups()
@@ -95,13 +113,13 @@ def parts(html: str) -> Iterator[tuple[str, str, bool | None]]:
                 furniture = furniture if articles else 0  # an unclosed menu ends where the article begins
                 articles = max(0, articles + (-1 if closing else 1)) if tag == "article" else articles
             before = furniture
-            _end(elements, tag, closing)
-            furniture = furniture if len(elements) >= furniture else 0
+            elements.end(tag, closing)
+            furniture = furniture if len(elements.names) >= furniture else 0
             if not closing and tag not in VOID:
-                elements.append(tag)
+                elements.start(tag)
                 if not furniture and _is_furniture(tag, attributes, articles > 0):
-                    furniture = len(elements)
-            yield tag, "", None if articles and (before or furniture) else articles > 0
+                    furniture = len(elements.names)
+            yield tag if tag in BLOCKS or tag in VOID or tag in INLINE or tag in FURNITURE else "other", "", None if articles and (before or furniture) else articles > 0
 
 
 def extract(html: str | None, weights: dict[str, float]) -> str:
@@ -143,9 +161,8 @@ def learn_weights(pages: DataFrame, html: str = "html") -> dict[str, float]:
         yield pd.DataFrame([(k, i, n) for (k, i), n in seen.items()], columns=["kind", "inside", "n"])
 
     rows = pages.select(F.col(html).alias("html")).mapInPandas(count, "kind string, inside boolean, n long")
-    # Pages may invent any number of tags; the most frequent ones are enough, as others get a fixed weight.
     totals = rows.groupBy("kind").agg(*(F.coalesce(F.sum(F.when(F.col("inside") == i, F.col("n"))), F.lit(0)).alias(name) for i, name in ((True, "inside"), (False, "outside"))))
-    counts = {r["kind"]: (r["inside"] + 1, r["outside"] + 1) for r in totals.orderBy(F.desc(F.col("inside") + F.col("outside")), "kind").limit(500).collect()}
+    counts = {r["kind"]: (r["inside"] + 1, r["outside"] + 1) for r in totals.collect()}
     if "word" not in counts:
         return dict(PRIOR)
     inside, outside = (sum(c[i] for c in counts.values()) for i in (0, 1))

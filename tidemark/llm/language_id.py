@@ -31,7 +31,12 @@ CHUNK = 1 << 18
 GAP = " " * SIZES[-1]
 #: The matrix has one row per language; more labels than this mean that the column holds something else.
 MAX_LANGUAGES = 1000
-LETTER = re.compile(r"[^\W\d_]")
+#: Letters, and number characters such as ² that aren't decimal digits.
+LETTER_LIKE = re.compile(r"[^\W\d_]")
+
+
+def has_letter(text: str | None) -> bool:
+    return any(found.group().isalpha() for found in LETTER_LIKE.finditer(text or ""))
 
 
 def gram_buckets(text: str) -> Iterator[np.ndarray]:
@@ -91,12 +96,12 @@ class Model:
         self.languages, self.weights = languages, weights
 
     @classmethod
-    def fit(cls, labelled: DataFrame, text: str = "text", language: str = "lang", smoothing: float = 0.5) -> Model:
-        """Count all rows that have a text and a language. Raises ValueError beyond MAX_LANGUAGES languages."""
+    def fit(cls, labelled: DataFrame, text: str = "text", language: str = "lang", smoothing: float = 0.5, max_languages: int = MAX_LANGUAGES) -> Model:
+        """Count all rows that have a text and a language. Raises ValueError beyond ``max_languages`` languages."""
         rows = labelled.select(F.col(text).alias("text"), F.col(language).alias("language")).dropna()
-        names = sorted(r[0] for r in rows.select("language").distinct().limit(MAX_LANGUAGES + 1).collect())
-        if len(names) > MAX_LANGUAGES:
-            raise ValueError(f"more than {MAX_LANGUAGES} languages in {language}")
+        names = sorted(r[0] for r in rows.select("language").distinct().limit(max_languages + 1).collect())
+        if len(names) > max_languages:
+            raise ValueError(f"more than {max_languages} languages in {language}")
         counts = np.full((len(names), BUCKETS), smoothing)
         found = count_grams(rows).toPandas()
         counts[np.searchsorted(np.array(names, object), found["language"]), found["bucket"].to_numpy(int)] += found["n"]
@@ -104,7 +109,7 @@ class Model:
 
     def score(self, texts: list[str | None]) -> tuple[list[str], np.ndarray]:
         """The likeliest language of each text, and its posterior probability."""
-        known = np.array([bool(t and LETTER.search(t)) for t in texts], bool) & bool(self.languages)
+        known = np.array([has_letter(t) for t in texts], bool) & bool(self.languages)
         if not known.any():
             return [UNKNOWN] * len(texts), np.zeros(len(texts))
         sums = np.zeros((len(texts), len(self.languages)))
