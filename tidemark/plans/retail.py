@@ -283,7 +283,7 @@ r AS (SELECT 'shop_reviews', review_id, [CASE WHEN coalesce(rating_score NOT BET
     CASE WHEN user_id IS NOT NULL AND item_id IS NOT NULL AND count(*) OVER (PARTITION BY user_id, item_id) > 1 THEN 'duplicate_review' END,
     CASE WHEN NOT EXISTS (SELECT 1 FROM shop_users u WHERE u.user_id = v.user_id) THEN 'unknown_user' END,
     CASE WHEN NOT EXISTS (SELECT 1 FROM shop_items i WHERE i.item_id = v.item_id) THEN 'unknown_item' END] FROM shop_reviews v),
-a AS (SELECT table_name, row_id, list_filter(f, x -> x IS NOT NULL) AS failed_rules FROM (SELECT * FROM u UNION ALL SELECT * FROM r))
+a AS (SELECT table_name, row_id, list_filter(f, lambda x: x IS NOT NULL) AS failed_rules FROM (SELECT * FROM u UNION ALL SELECT * FROM r))
 SELECT * FROM a WHERE len(failed_rules) > 0"""
 
 ITEM_RECOMMENDATIONS_SQL = "WITH c AS (" + CO_PURCHASE_COUNTS_SQL + "), i AS (" + DECODED_INTERACTIONS_SQL + """),
