@@ -146,3 +146,17 @@ def test_ar1_anomalies_equal_brute_force(spark, bucket):
     z = two_sided_z(0.9)
     assert flags == {k: _ar1_flags(v, 5, z) for k, v in series.items()}
     assert any(f for fs in flags.values() for f in fs if f)
+
+
+def test_trailing_and_following_rows(spark):
+    from pyspark.sql import functions as F
+
+    from tidemark.operators.running import following, trailing
+    rows = spark.createDataFrame([(k, i, i * i) for k in ("a", None) for i in range(9)], "k string, i int, v int")
+    sums = trailing(rows, ["k"], ["i"], {"s": F.sum("v")}, 2).collect()
+    assert all(r.s == sum(j * j for j in range(max(0, r.i - 2), r.i + 1)) for r in sums)
+    before = trailing(rows, ["k"], ["i"], {"s": F.sum("v")}, 2, include_current=False).collect()
+    assert all(r.s == (sum(j * j for j in range(max(0, r.i - 2), r.i)) if r.i else None) for r in before)
+    for size in (1, 4, 100):
+        found = following(rows, ["k"], ["i"], F.col("v"), "n", F.floor(F.col("i") / size)).collect()
+        assert len(found) == 18 and all(r.n == ((r.i + 1) ** 2 if r.i < 8 else None) for r in found)

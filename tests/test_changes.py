@@ -75,9 +75,11 @@ def test_nested_tag_encrypts_inside_structs(spark, sf0001):
 
 def test_low_stock_table_and_lake(spark, sf0001, scratch_dir):
     alerts = I.low_stock_alerts_job(spark, sf0001)
-    I.write_low_stock_alerts(alerts, f"{scratch_dir}/alerts", f"{scratch_dir}/lake", lake_table=None)
-    assert spark.read.parquet(f"{scratch_dir}/alerts").count() == alerts.count()
-    assert spark.read.parquet(f"{scratch_dir}/lake").drop("alert_date").exceptAll(alerts).count() == 0
+    for batch in (0, 1, 1):  # the second batch is written again, as after a failure
+        I.write_low_stock_alerts(alerts, f"{scratch_dir}/alerts", f"{scratch_dir}/lake", lake_table=None, batch=batch)
+    for folder in ("alerts", "lake"):
+        written = spark.read.parquet(f"{scratch_dir}/{folder}").select(*alerts.columns)
+        assert written.count() == 2 * alerts.count() and written.exceptAll(alerts.unionByName(alerts)).count() == 0
 
 
 def test_current_products_to_lake(spark, sf0001, scratch_dir):

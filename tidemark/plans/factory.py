@@ -31,8 +31,7 @@ PRESSURE_MAX = 160.0
 GROUP_KEYS = ["workorder_id", "product_category", "line_number", "routing_stage", "batch_number"]
 
 def _categories(work_orders: DataFrame) -> DataFrame:
-    # work_orders holds one row per order and does not grow with the event volume.
-    return F.broadcast(work_orders.select("workorder_id", "product_category"))
+    return work_orders.select("workorder_id", "product_category")
 
 
 def production_metrics(readings: DataFrame, work_orders: DataFrame) -> DataFrame:
@@ -134,7 +133,7 @@ def defect_causes(window: DataFrame) -> DataFrame:
                .groupBy("defect_reason").agg(F.countDistinct("item_id").alias("item_count")))
     # One row per reason: the total is a window over a handful of rows.
     total = F.sum("item_count").over(Window.partitionBy())
-    return g.withColumn("share", F.col("item_count").cast("double") / total)
+    return g.withColumn("share", F.try_divide(F.col("item_count").cast("double"), total))
 
 
 def line_trends(window: DataFrame, min_count: int = 50) -> DataFrame:
@@ -171,7 +170,7 @@ def late_sensor_readings(readings: DataFrame, delay_seconds: float = 5.0, *,
 
 def sensor_rules(work_orders: DataFrame):
     """Validation rules for sensor rows, in reporting order, and the lookup they need."""
-    known = F.broadcast(work_orders.select(F.col("workorder_id").alias("_wo_known")).distinct())
+    known = work_orders.select(F.col("workorder_id").alias("_wo_known")).distinct()
     rules = [
         ("missing_workorder", F.col("_wo_known").isNull()),
         ("missing_line", F.col("line_number").isNull()),

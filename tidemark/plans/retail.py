@@ -160,7 +160,7 @@ def item_ratings(items: DataFrame, reviews: DataFrame) -> DataFrame:
     """
     stats = reviews.groupBy("item_id").agg(
         F.round(F.sum("rating_score").cast("decimal(20,6)") / F.count(F.lit(1)), 2)
-         .cast("decimal(3,2)").alias("average_rating"),
+         .try_cast("decimal(3,2)").alias("average_rating"),
         F.count(F.lit(1)).cast("int").alias("number_of_ratings"))
     updated = update_from(items, stats, ["item_id"], ["average_rating", "number_of_ratings"])
     return updated.select("item_id", "average_rating", "number_of_ratings")

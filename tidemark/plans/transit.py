@@ -176,7 +176,7 @@ def _corrected_coordinates(stops: DataFrame, overrides: DataFrame | None, denyli
 
 def station_outliers(stops: DataFrame, min_km: float = 3.0, factor: float = 2.5) -> DataFrame:
     """Consecutive stops whose great-circle gap exceeds ``max(min_km, factor * track km)``."""
-    dim = F.broadcast(station_dimension(stops).select("station", "lat", "lng"))
+    dim = station_dimension(stops).select("station", "lat", "lng")
     s = _stops(stops).select("line", "seq", "station", "km").join(dim, "station", "left")
     w = Window.partitionBy("line").orderBy("seq")
     pairs = s.select("line", "seq", "station", "km", "lat", "lng",
@@ -226,7 +226,7 @@ def station_name_check(stops: DataFrame, aliases: DataFrame | None = None) -> Da
     """
     s = _stops(stops).withColumn("cleaned_name", clean_name("raw_name"))
     if aliases is not None:
-        a = F.broadcast(aliases.select(F.col("name").alias("cleaned_name"), F.col("canonical").alias("_alias")))
+        a = aliases.select(F.col("name").alias("cleaned_name"), F.col("canonical").alias("_alias"))
         s = s.join(a, "cleaned_name", "left").withColumn("cleaned_name", F.coalesce("_alias", "cleaned_name"))
     return (s.where(~F.col("cleaned_name").eqNullSafe(F.col("station")))
              .select("line", "seq", "raw_name", "cleaned_name", "station"))
@@ -265,9 +265,9 @@ def locate_on_route(offsets: DataFrame, legs: DataFrame) -> DataFrame:
     ``start_offset <= offset mod total < start_offset + travel_seconds``.
     """
     totals = legs.groupBy("line", "direction").agg(F.sum("travel_seconds").alias("_total"))
-    o = offsets.join(F.broadcast(totals), ["line", "direction"]) \
+    o = offsets.join(totals, ["line", "direction"]) \
                .withColumn("_pos", F.pmod(F.col("offset"), F.col("_total")))
-    j = o.join(F.broadcast(legs), ["line", "direction"])
+    j = o.join(legs, ["line", "direction"])
     hit = (F.col("start_offset") <= F.col("_pos")) & (F.col("_pos") < F.col("start_offset") + F.col("travel_seconds"))
     return j.where(hit).select("line", "direction", "offset", "leg_no", "station", "next_station",
                                (F.col("_pos") - F.col("start_offset")).alias("seconds_into_leg"))
@@ -321,9 +321,9 @@ def live_trains(events: DataFrame, stops: DataFrame, as_of: datetime) -> DataFra
     hops = (route_timetable(stops).where(F.col("direction") == "UP").groupBy("line")
             .agg(F.bround(F.avg("travel_seconds"), 0).alias("_hop")))
     dim = station_dimension(stops).select("station", "lat", "lng")
-    cur = F.broadcast(dim.select(F.col("station").alias("_cs"), F.col("lat").alias("_lat1"), F.col("lng").alias("_lng1")))
-    nxt = F.broadcast(dim.select(F.col("station").alias("_ns"), F.col("lat").alias("_lat2"), F.col("lng").alias("_lng2")))
-    j = (trains.join(F.broadcast(hops), trains["metro_line"] == hops["line"], "left")
+    cur = dim.select(F.col("station").alias("_cs"), F.col("lat").alias("_lat1"), F.col("lng").alias("_lng1"))
+    nxt = dim.select(F.col("station").alias("_ns"), F.col("lat").alias("_lat2"), F.col("lng").alias("_lng2"))
+    j = (trains.join(hops, trains["metro_line"] == hops["line"], "left")
                .join(cur, F.col("current_station") == F.col("_cs"), "left")
                .join(nxt, F.col("next_station") == F.col("_ns"), "left"))
     frac = F.least(F.lit(1.0), F.greatest(F.lit(0.0), seconds_between("event_ts", asof) / F.col("_hop")))
@@ -345,7 +345,7 @@ def active_surges(surge_rows: DataFrame, stops: DataFrame, as_of: datetime) -> D
     lo = asof - F.make_dt_interval(mins=F.lit(ACTIVE_SURGE_MINUTES))
     recent = surge_rows.where((F.col("agg_window_end") <= asof) & (F.col("agg_window_end") >= lo))
     latest = latest_by(recent, STATION_KEY, ["agg_window_end"])
-    dim = F.broadcast(station_dimension(stops).where(F.col("lat").isNotNull() & F.col("lng").isNotNull())
+    dim = (station_dimension(stops).where(F.col("lat").isNotNull() & F.col("lng").isNotNull())
                       .select(F.col("station").alias("current_station"), "lat", "lng"))
     ratio = F.when(F.col("baseline_avg") > 0, F.col("total_headcount") / F.col("baseline_avg"))
     return latest.join(dim, "current_station").select(

@@ -145,7 +145,7 @@ def start_production_metrics(readings_stream: DataFrame, work_orders: DataFrame,
     """
     wm = readings_stream.withWatermark("event_time", within(delay))
     metrics = factory.production_metrics(wm, work_orders)
-    categories = F.broadcast(work_orders.select("workorder_id", "product_category"))
+    categories = work_orders.select("workorder_id", "product_category")
     history = (wm.join(categories, "workorder_id")
                  .groupBy("workorder_id", "line_number")
                  .applyInPandasWithState(S.history_counts(), S.HISTORY_SCHEMA, S.HISTORY_STATE,
