@@ -55,7 +55,7 @@ def dips_by_loop(own):
     return found
 
 
-@pytest.mark.parametrize("slice_seconds", [10, 300, 100_000])
+@pytest.mark.parametrize("slice_seconds", [10, 300, None])
 @pytest.mark.parametrize("prices", [(1, 2, 3), tuple(range(1, 40)), (0, 5, 5, 6)])
 def test_price_dips(spark, prices, slice_seconds):
     rows = random_trades(900, prices)

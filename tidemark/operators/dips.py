@@ -23,6 +23,7 @@ from tidemark.session import checkpoint_root
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 LEVEL, FALLING, RISING = 0, 1, 2
+ROWS_PER_SLICE = 200_000
 #: A trade inside a task: its id, price and time in microseconds.
 TRADE = ["trade_id", "price", "micros"]
 POINTS = ["start", "low", "end"]
@@ -78,14 +79,24 @@ def _chain(slices: pd.DataFrame) -> pd.DataFrame:
     return pd.DataFrame(out, columns=["symbol", "slice", "entry", "state", *POINTS]).astype({"slice": "Int64", "state": "Int32"})
 
 
-def find_dips(trades: DataFrame, slice_seconds: int = 3600) -> DataFrame:
+def slice_length(trades: DataFrame, rows: int = ROWS_PER_SLICE) -> int:
+    """Seconds in which the busiest symbol has about ``rows`` trades."""
+    span = F.unix_seconds(F.max("time")) - F.unix_seconds(F.min("time")) + 1
+    rate = trades.groupBy("symbol").agg((F.count("*") / span).alias("rate")).agg(F.max("rate")).first()[0]
+    return max(1, int(rows / rate)) if rate else 1
+
+
+def find_dips(trades: DataFrame, slice_seconds: int | None = None) -> DataFrame:
     """Dips per ``symbol`` of trades with ``trade_id``, ``price`` and ``time``, in order of time, then id.
 
     A dip is a start, one or more trades each cheaper than the one before, then one or more each
     dearer. The earliest possible start wins, fall and rise are as long as they go, and the next
     dip starts after the last trade of this one. Equal prices end a fall or a rise.
+
+    ``slice_seconds`` only decides how the work is cut; by default it follows from the busiest symbol.
     """
     checkpoint_root(trades.sparkSession)
+    slice_seconds = slice_seconds or slice_length(trades)
     rows = trades.select("symbol", "trade_id", "price", F.unix_micros("time").alias("micros"), time_bucket("time", slice_seconds).alias("slice"))
     following = F.lead("slice").over(Window.partitionBy("symbol").orderBy("slice"))
     last = latest_by(rows, ["symbol", "slice"], ["micros", "trade_id"]).withColumn("slice", following).where("slice IS NOT NULL")

@@ -82,7 +82,7 @@ def same_side_trades(trades: DataFrame, within_seconds: int = 60) -> DataFrame:
                     F.col("event_time").alias("time2"))
 
 
-def price_dips(trades: DataFrame, slice_seconds: int = 3600) -> DataFrame:
+def price_dips(trades: DataFrame, slice_seconds: int | None = None) -> DataFrame:
     """Per symbol, each fall in price with the recovery after it: its start, lowest and end trade. Dips don't overlap."""
     rows = valid_trades(trades).where(F.col("symbol").isNotNull())
     return find_dips(rows.select("symbol", "trade_id", "price", F.col("event_time").alias("time")), slice_seconds)
