@@ -80,10 +80,10 @@ def _chain(slices: pd.DataFrame) -> pd.DataFrame:
 
 
 def slice_length(trades: DataFrame, rows: int = ROWS_PER_SLICE) -> int:
-    """Seconds in which the busiest symbol has about ``rows`` trades."""
-    span = F.unix_seconds(F.max("time")) - F.unix_seconds(F.min("time")) + 1
-    rate = trades.groupBy("symbol").agg((F.count("*") / span).alias("rate")).agg(F.max("rate")).first()[0]
-    return max(1, int(rows / rate)) if rate else 1
+    """Seconds in which the busiest symbol has about ``rows`` trades, if they are spread over the whole time."""
+    counts = trades.groupBy("symbol").agg(F.count("*").alias("n"), F.min("time").alias("first"), F.max("time").alias("last"))
+    busiest, seconds = counts.agg(F.max("n"), F.unix_seconds(F.max("last")) - F.unix_seconds(F.min("first")) + 1).first()
+    return max(1, seconds * rows // busiest) if busiest else 1
 
 
 def find_dips(trades: DataFrame, slice_seconds: int | None = None) -> DataFrame:
