@@ -228,7 +228,7 @@ def pruned(columns: DataFrame, percent: int) -> DataFrame:
 def group_sets(rows: DataFrame, docs: DataFrame, text: str, words: int, percent: int) -> DataFrame:
     """``set_id, group`` for the sets that may have a partner."""
     able = shared_prefixes(rows.where("n > 0").select("set_id", "n", "centre", "prefix"))
-    distinct = able.where(F.size("prefix") >= fewest_shared(F.ceil(F.col("n") * percent / 100))).dropDuplicates(["set_id"])
+    distinct = cut_lineage(able.where(F.size("prefix") >= fewest_shared(F.ceil(F.col("n") * percent / 100))).dropDuplicates(["set_id"]))
     columns = cut_lineage(pruned(distinct.select("set_id", "n", "centre", F.explode("prefix").alias("gram")), percent))
     wanted = cut_lineage(columns.select("set_id").distinct())
     sketches = cut_lineage(rows.select("set_id", "sketch").join(wanted, "set_id", "left_semi").dropDuplicates(["set_id"]))

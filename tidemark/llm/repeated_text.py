@@ -24,7 +24,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.llm.text import cut_lineage, documents
+from tidemark.llm.text import cut_lineage, documents, free_shuffles
 from tidemark.llm.tokens import Hasher, text_blocks
 
 LENGTH, GRAM = 200, 32
@@ -92,20 +92,22 @@ def suffix_order(text: np.ndarray, ends: np.ndarray) -> np.ndarray:
         own[: n - step] = text[step:].astype(np.int64) + 1
         own[at + step >= ends] = 0
         key = key << 9 | own
-    reach, longest = 7, int((ends - at).max())
+    order = np.argsort(key, kind="stable")
+    slots, keys = np.arange(n), key[order]  # places in the order that are not final, and what they were sorted by
+    rank, reach, longest = np.empty(n, np.int64), 7, int((ends - at).max())
     while True:
-        order = np.argsort(key, kind="stable")
-        ordered = key[order]
-        new = np.ones(n, np.int64)
-        new[1:] = ordered[1:] != ordered[:-1]
-        rank = np.empty(n, np.int64)
-        rank[order] = np.cumsum(new)
-        if reach >= longest or rank.max() == n:
+        new = np.concatenate(([True], keys[1:] != keys[:-1]))
+        group = np.cumsum(new) - 1
+        rank[order[slots]] = slots[new][group]
+        tied = np.bincount(group)[group] > 1
+        slots = slots[tied]
+        if reach >= longest or not len(slots):
             return order
-        after = np.zeros(n, np.int64)
-        after[: n - reach] = rank[reach:]
-        after[at + reach >= ends] = 0
-        key = rank * (n + 1) + after
+        left = order[slots]
+        near = left + reach
+        keys = rank[left] * (n + 1) + np.where(near < ends[left], rank[np.minimum(near, n - 1)] + 1, 0)
+        again = np.argsort(keys, kind="stable")
+        order[slots], keys = left[again], keys[again]
         reach *= 2
 
 
@@ -118,11 +120,17 @@ def matching_lengths(text: np.ndarray, ends: np.ndarray) -> np.ndarray:
     before = np.where(first, 256 + np.arange(n), np.concatenate(([0], text[:-1])))[order]
     best = np.zeros(n, np.int64)
     at = np.arange(n)
+    eights = np.ndarray(n, "<u8", np.concatenate((text, np.zeros(7, np.uint8))), strides=1)  # the 8 bytes from each byte on
     for here, near in ((order[1:], order[:-1]), (order[:-1], order[1:])):
         run_end = before[1:] != before[:-1]
         sampled, other = here[run_end], near[run_end]
         same, going = np.zeros(len(sampled), np.int64), np.arange(len(sampled))
         room = np.minimum(ends[sampled] - sampled, ends[other] - other)
+        while len(going):
+            going = going[same[going] + 8 <= room[going]]
+            going = going[eights[sampled[going] + same[going]] == eights[other[going] + same[going]]]
+            same[going] += 8
+        going = np.arange(len(sampled))
         while len(going):
             going = going[same[going] < room[going]]
             going = going[text[sampled[going] + same[going]] == text[other[going] + same[going]]]
@@ -148,13 +156,18 @@ def _index(rows: pd.DataFrame) -> pd.DataFrame:
 
 def cut_out(texts: DataFrame) -> DataFrame:
     """Bytes of the wanted stretches of each text (text, wanted): ``anchor, content, bytes``."""
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for text, wanted in zip(batch["text"], batch["wanted"]):
-                data = text.encode()
-                yield pd.DataFrame([(w["anchor"], w["content"], data[w["start"]: w["start"] + w["count"] + LENGTH - 1]) for w in wanted], columns=["anchor", "content", "bytes"])
+            anchors, contents, cuts = [], [], []
+            for text, wanted in zip(batch.column(0), batch.column(1).to_pylist()):
+                data = text.as_py().encode()
+                for w in wanted:
+                    anchors.append(w["anchor"])
+                    contents.append(w["content"])
+                    cuts.append(data[w["start"]: w["start"] + w["count"] + LENGTH - 1])
+            yield pa.RecordBatch.from_arrays([pa.array(anchors, pa.int64()), pa.array(contents, pa.int64()), pa.array(cuts, pa.binary())], ["anchor", "content", "bytes"])
 
-    return texts.select("text", "wanted").mapInPandas(run, "anchor long, content long, bytes binary")
+    return texts.select("text", "wanted").mapInArrow(run, "anchor long, content long, bytes binary")
 
 
 def repeated_spans(docs: DataFrame) -> DataFrame:
@@ -177,7 +190,7 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
     spans = spans.select("row", F.struct((F.col("start") + F.col("hit.low")).alias("start"), (F.col("start") + F.col("hit.high") + LENGTH - 1).alias("end")).alias("span"))
     # Equal texts have equal spans, so one row of each is enough.
     first = digests.groupBy("digest").agg(F.min("row").alias("row"))
-    return spans.join(first, "row").groupBy("digest").agg(F.collect_set("span").alias("spans"))
+    return cut_lineage(spans.join(first, "row").groupBy("digest").agg(F.collect_set("span").alias("spans")))
 
 
 def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -200,7 +213,9 @@ def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
                 out.append((len(data), removed, count, b"".join([*kept, data[reach:]])))
             yield pa.RecordBatch.from_arrays([batch.column(0), *(pa.array([o[i] for o in out], pa.int64()) for i in range(3)), pa.array([o[3] for o in out], pa.binary())], ["key", "n_bytes", "n_removed", "n_spans", "kept"])
 
-    placed = texts.join(repeated_spans(texts), "digest", "left").select("key", "text", "spans")
+    spans = repeated_spans(texts)
+    free_shuffles(docs.sparkSession)
+    placed = texts.join(spans, "digest", "left").select("key", "text", "spans")
     return placed.mapInArrow(run, f"key {kind}, n_bytes long, n_removed long, n_spans long, kept binary").withColumnRenamed("key", key)
 
 
