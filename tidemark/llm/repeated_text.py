@@ -170,19 +170,23 @@ def cut_out(texts: DataFrame) -> DataFrame:
     return texts.select("text", "wanted").mapInArrow(run, "anchor long, content long, bytes binary")
 
 
-def repeated_spans(docs: DataFrame) -> DataFrame:
-    """``digest, spans`` for the texts of ``docs`` (digest, text) with repeats: an array of (start, end) bytes."""
+def repeated_anchors(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """``row, digest`` of all texts, and ``row, start, count, anchor, content`` of the stretches whose anchor occurs more than once."""
     found = cut_lineage(text_stretches(docs).withColumn("row", F.monotonically_increasing_id()))
-    digests = found.select("row", "digest")
     rows = found.select("row", F.explode("stretches").alias("s")).select("row", "s.*")
     anchors = rows.groupBy("anchor").agg(F.count("*").alias("rows")).where("rows > 1").select("anchor")
-    rows = cut_lineage(rows.join(anchors, "anchor", "left_semi"))
-    contents = rows.groupBy("anchor", "content").agg(F.count("*").alias("copies"), F.min(F.struct("row", "start", "count")).alias("at"))
+    return cut_lineage(found.select("row", "digest")), cut_lineage(rows.join(anchors, "anchor", "left_semi"))
+
+
+def repeated_spans(docs: DataFrame) -> DataFrame:
+    """``digest, spans`` for the texts of ``docs`` (digest, text) with repeats: an array of (start, end) bytes."""
+    digests, rows = repeated_anchors(docs)
+    contents = cut_lineage(rows.groupBy("anchor", "content").agg(F.count("*").alias("copies"), F.min(F.struct("row", "start", "count")).alias("at")))
     kinds = contents.groupBy("anchor").agg(F.count("*").alias("kinds")).where("kinds > 1").select("anchor")
     single = contents.join(kinds, "anchor", "left_semi").select("anchor", "content", "at.*")
     size = single.agg(F.sum(F.col("count") + LENGTH)).first()[0] or 0
     wanted = single.join(digests, "row").groupBy("digest").agg(F.collect_list(F.struct("anchor", "content", "start", "count")).alias("wanted"))
-    texts = cut_out(docs.join(wanted, "digest")).dropDuplicates(["anchor", "content"])
+    texts = cut_lineage(cut_out(docs.join(wanted, "digest")).dropDuplicates(["anchor", "content"]))
     indexed = texts.groupBy(F.pmod(F.xxhash64("anchor"), F.lit(1 + size // INDEX_BYTES)).alias("index")).applyInPandas(_index, "anchor long, content long, low int, high int")
     whole = contents.where("copies > 1").select("anchor", "content", F.lit(0).alias("low"), F.col("at.count").alias("high"))
     hits = indexed.unionByName(whole).groupBy("anchor", "content").agg(F.collect_list(F.struct("low", "high")).alias("hits"))
