@@ -4,6 +4,7 @@ import hashlib
 import re
 from collections import Counter, defaultdict
 
+import numpy as np
 from pyspark.sql import functions as F
 
 from tidemark.llm import decontamination, exact_dedup, ngram_join, repeated_text
@@ -106,7 +107,6 @@ def test_contamination(spark, docs, rows, nothing):
 def test_proximity(spark):
     texts = spark.createDataFrame([(1, 1, "a b c d e f"), (2, 2, "a b c x y")], "row long, key long, text string")
     items = spark.createDataFrame([(1, "a b c d e f")], "item_id long, text string").select("item_id", term_hashes("text").alias("terms"))
-    import numpy as np
     local = [(2, np.array(r.terms, np.int64).view(np.uint64)) for r in items.collect()]
     tests = windows(items, 2)
     assert {r.row for r in proximity_matches(index_runs(texts, local), tests, 0).collect()} == {1, 2}
@@ -114,7 +114,6 @@ def test_proximity(spark):
 
 
 def test_proximity_of_altered_copies(spark):
-    import numpy as np
     item = [f"w{i}" for i in range(13)]
     copies = [item, item[:6] + ["new"] + item[6:], item[:6] + item[7:], item[:6] + ["new"] + item[7:], item[:1] + ["new"] + item[2:], item[:4] + ["other"] * 9]
     texts = spark.createDataFrame([(i, i, " ".join(["before", *c, "after"])) for i, c in enumerate(copies)], "row long, key long, text string")
@@ -122,3 +121,14 @@ def test_proximity_of_altered_copies(spark):
     local = [(13, np.array(r.terms, np.int64).view(np.uint64)) for r in items.collect()]
     for slop, wanted in ((0, {0}), (1, {0, 1, 2, 3, 4}), (2, {0, 1, 2, 3, 4})):
         assert {r.row for r in proximity_matches(index_runs(texts, local, slop), windows(items), slop).collect()} == wanted
+
+
+def test_sketches_tell_large_sets_apart(spark):
+    rng = np.random.default_rng(1)
+    whole = rng.integers(-2**63, 2**63 - 1, 2400)
+    sets = [whole[:2000], whole[50:2050], whole[400:2400]]  # shares of the first set: 95 % and 67 %
+    sketches = ngram_join._sketches(np.concatenate(sets), np.array([0, 2000, 4000, 6000])).to_pylist()
+    rows = spark.createDataFrame([(i, sketches[0], s) for i, s in enumerate(sketches)], "i int, x array<long>, y array<long>")
+    rows = rows.withColumns({f"short_{c}": ngram_join.short_sketch(c) for c in "xy"})
+    bound = ngram_join.may_differ(F.lit(2000), F.lit(2000), 80)
+    assert {r.i for r in rows.where(ngram_join.sketches_allow("x", "y", bound)).collect()} == {0, 1}

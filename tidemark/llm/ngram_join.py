@@ -12,6 +12,7 @@ transpose counts the n-grams that two documents share. Only part of it is needed
   row only, its leader, and joins what is linked; copies of one text thus need no product of all
   pairs. Then pairs that are still in different groups are multiplied in full.
 
+Columns held by exactly the same rows are multiplied once and counted as often as they occur.
 Overlap counts below the bound that the two sizes give are dropped. So are pairs whose sketches
 differ in more bits than the n-grams in which two linked sets may differ. Full sets decide the rest.
 """
@@ -19,6 +20,7 @@ differ in more bits than the n-grams in which two linked sets may differ. Full s
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -32,7 +34,8 @@ from tidemark.llm.tokens import SPACES, Hasher, mix, shingles, text_blocks
 FILTER_BITS = 1 << 24
 #: Counters of the table that orders n-grams by frequency, and how many of them are added up at a time.
 COUNTERS, COUNTER_BLOCK = 1 << 20, 1 << 12
-SKETCH_BITS = 512
+#: Width of a set's sketch, of its short form, and how many sets are sketched at a time.
+SKETCH_BITS, SHORT_BITS, SKETCH_BLOCK = 2048, 512, 1024
 
 
 def missing(size, percent: int):
@@ -75,9 +78,12 @@ def _set_ids(grams: np.ndarray, offsets: np.ndarray) -> np.ndarray:
 
 def _sketches(grams: np.ndarray, offsets: np.ndarray) -> pa.Array:
     """For each set, whether an odd number of its n-grams falls on each of SKETCH_BITS places."""
-    places = _owners(offsets) * SKETCH_BITS + (grams.view(np.uint64) >> np.uint64(40)).astype(np.int64) % SKETCH_BITS
-    odd = np.bincount(places, minlength=(len(offsets) - 1) * SKETCH_BITS) & 1
-    return pa.FixedSizeListArray.from_arrays(pa.array(np.packbits(odd.astype(np.uint8)).view(np.int64)), SKETCH_BITS // 64).cast(pa.list_(pa.int64()))
+    places, packed = (grams.view(np.uint64) >> np.uint64(40)).astype(np.int64) % SKETCH_BITS, [np.zeros(0, np.uint8)]
+    for at in range(0, len(offsets) - 1, SKETCH_BLOCK):
+        own = offsets[at: at + SKETCH_BLOCK + 1]
+        odd = np.bincount(_owners(own) * SKETCH_BITS + places[own[0]: own[-1]], minlength=(len(own) - 1) * SKETCH_BITS) & 1
+        packed.append(np.packbits(odd.astype(np.uint8)))
+    return pa.FixedSizeListArray.from_arrays(pa.array(np.concatenate(packed).view(np.int64)), SKETCH_BITS // 64).cast(pa.list_(pa.int64()))
 
 
 def _lists(values: np.ndarray, sizes: np.ndarray) -> pa.Array:
@@ -109,7 +115,7 @@ def gram_counts(docs: DataFrame, text: str, words: int) -> np.ndarray:
 
 
 def ngram_prefixes(docs: DataFrame, key: str, text: str, words: int, percent: int) -> DataFrame:
-    """One row per document: ``key, n`` (set size), ``set_id`` (equal for equal sets), ``centre``, ``sketch`` and ``prefix``.
+    """One row per document: ``key, n`` (set size), ``set_id`` (equal for equal sets), ``centre`` and ``prefix``.
 
     ``centre`` is high for texts that others are copies of, as they have the n-grams that most copies have.
     """
@@ -125,10 +131,10 @@ def ngram_prefixes(docs: DataFrame, key: str, text: str, words: int, percent: in
                 centre = np.bincount(owner, often, minlength=len(n)) / np.maximum(n, 1)
                 yield pa.RecordBatch.from_arrays(
                     [batch.column(0).slice(row, len(n)), pa.array(n, pa.int64()), pa.array(_set_ids(grams, offsets)), pa.array(centre, pa.float64()),
-                     _sketches(grams, offsets), _lists(grams[np.lexsort((grams, often, owner))][first], length)],
-                    ["key", "n", "set_id", "centre", "sketch", "prefix"])
+                     _lists(grams[np.lexsort((grams, often, owner))][first], length)],
+                    ["key", "n", "set_id", "centre", "prefix"])
 
-    kind = f"key {docs.schema[key].dataType.simpleString()}, n long, set_id long, centre double, sketch array<long>, prefix array<long>"
+    kind = f"key {docs.schema[key].dataType.simpleString()}, n long, set_id long, centre double, prefix array<long>"
     return docs.select(F.col(key).alias("key"), F.col(text).alias("text")).mapInArrow(run, kind)
 
 
@@ -166,7 +172,7 @@ def shared_prefixes(rows: DataFrame) -> DataFrame:
 
 
 def full_sets(docs: DataFrame, text: str, words: int, wanted: DataFrame) -> DataFrame:
-    """``set_id, grams`` for the wanted sets, one row each. A bit filter leaves out most others early."""
+    """``set_id, grams, sketch`` for the wanted sets, one row each. A bit filter leaves out most others early."""
     shared = docs.sparkSession.sparkContext.broadcast(bit_filter(wanted.select("set_id")))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -175,9 +181,11 @@ def full_sets(docs: DataFrame, text: str, words: int, wanted: DataFrame) -> Data
             for _, grams, offsets in _sets(batch.column(0), hasher, words):
                 ids = _set_ids(grams, offsets)
                 found = passes(bits, ids)
-                yield pa.RecordBatch.from_arrays([pa.array(ids[found]), _lists(grams[found[_owners(offsets)]], np.diff(offsets)[found])], ["set_id", "grams"])
+                grams, sizes = grams[found[_owners(offsets)]], np.diff(offsets)[found]
+                sketches = _sketches(grams, np.concatenate(([0], np.cumsum(sizes))))
+                yield pa.RecordBatch.from_arrays([pa.array(ids[found]), _lists(grams, sizes), sketches], ["set_id", "grams", "sketch"])
 
-    return docs.select(F.col(text).alias("text")).mapInArrow(run, "set_id long, grams array<long>").join(wanted.select("set_id"), "set_id", "left_semi").dropDuplicates(["set_id"])
+    return docs.select(F.col(text).alias("text")).mapInArrow(run, "set_id long, grams array<long>, sketch array<long>").join(wanted.select("set_id"), "set_id", "left_semi").dropDuplicates(["set_id"])
 
 
 def linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -211,9 +219,17 @@ def may_differ(a: Column, b: Column, percent: int) -> Column:
     return a + b - 2 * F.ceil((a + b) * percent / (100 + percent) - 1e-6)
 
 
-def differing_bits(a: str, b: str) -> Column:
-    """In how many bits two sketches differ: never more than the n-grams in which their sets do."""
-    return sum((F.bit_count(F.col(a)[i].bitwiseXOR(F.col(b)[i])) for i in range(SKETCH_BITS // 64)), F.lit(0))
+def short_sketch(sketch: str) -> Column:
+    """The sketch with SHORT_BITS places that the same n-grams give."""
+    size = SHORT_BITS // 64
+    return F.array(*[reduce(Column.bitwiseXOR, [F.col(sketch)[j] for j in range(i, SKETCH_BITS // 64, size)]) for i in range(size)])
+
+
+def sketches_allow(a: str, b: str, bound: Column) -> Column:
+    """Whether the sketches ``a`` and ``b`` (with ``short_a`` and ``short_b``) differ in no more than ``bound`` bits: never more than the n-grams in which their sets do."""
+    short = sum((F.bit_count(F.col(f"short_{a}")[i].bitwiseXOR(F.col(f"short_{b}")[i])) for i in range(SHORT_BITS // 64)), F.lit(0))
+    whole = F.aggregate(F.zip_with(a, b, lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0), lambda x, y: x + y)
+    return (short <= bound) & (whole <= bound)
 
 
 def pruned(columns: DataFrame, percent: int) -> DataFrame:
@@ -231,21 +247,22 @@ def group_sets(rows: DataFrame, docs: DataFrame, text: str, words: int, percent:
     distinct = cut_lineage(able.where(F.size("prefix") >= fewest_shared(F.ceil(F.col("n") * percent / 100))).dropDuplicates(["set_id"]))
     columns = cut_lineage(pruned(distinct.select("set_id", "n", "centre", F.explode("prefix").alias("gram")), percent))
     wanted = cut_lineage(columns.select("set_id").distinct())
-    sketches = cut_lineage(rows.select("set_id", "sketch").join(wanted, "set_id", "left_semi").dropDuplicates(["set_id"]))
     # Products with one row only: in each column, the most central one.
     leaders = columns.groupBy("gram").agg(F.max_by("set_id", F.struct("centre", "set_id")).alias("a"))
     met = columns.join(leaders, "gram").where("set_id != a").groupBy("a", F.col("set_id").alias("b")).agg(F.count("*").alias("overlap"))
     best = cut_lineage(met.groupBy("b").agg(F.max_by("a", F.struct("overlap", "a")).alias("a")).select("a", "b"))
     sets = cut_lineage(full_sets(docs, text, words, wanted))
     edges = cut_lineage(linked(best, sets, percent))
-    # Full products, of columns with rows in several groups, and of pairs in different groups.
+    # Full products, of columns with rows in several groups, and of pairs in different groups. Columns with the same rows are multiplied once.
     placed = columns.drop("centre").join(components(wanted, edges), "set_id")
-    mixed = placed.groupBy("gram").agg(F.min("group").alias("low"), F.max("group").alias("high")).where("low != high").select("gram")
-    left = placed.join(mixed, "gram").join(sketches, "set_id")
-    other = left.select("gram", F.col("set_id").alias("b"), F.col("n").alias("m"), F.col("group").alias("other"), F.col("sketch").alias("sketched"))
-    near = size_bound(F.col("n"), F.col("m"), percent) & (differing_bits("sketch", "sketched") <= may_differ(F.col("n"), F.col("m"), percent))
+    held = [F.bit_xor(F.xxhash64(F.lit(seed), "set_id")).alias(f"held_{seed}") for seed in range(2)]
+    mixed = placed.groupBy("gram").agg(F.min("group").alias("low"), F.max("group").alias("high"), *held).where("low != high")
+    mixed = mixed.groupBy("held_0", "held_1").agg(F.min("gram").alias("gram"), F.count("*").alias("columns")).select("gram", "columns")
+    left = placed.join(mixed, "gram").join(sets.select("set_id", "sketch", short_sketch("sketch").alias("short_sketch")), "set_id")
+    other = left.select("gram", F.col("set_id").alias("b"), F.col("n").alias("m"), F.col("group").alias("other"), F.col("sketch").alias("other_sketch"), F.col("short_sketch").alias("short_other_sketch"))
+    near = size_bound(F.col("n"), F.col("m"), percent) & sketches_allow("sketch", "other_sketch", may_differ(F.col("n"), F.col("m"), percent))
     met = left.withColumnRenamed("set_id", "a").join(other, "gram").where((F.col("a") < F.col("b")) & (F.col("group") != F.col("other")) & near)
-    overlaps = met.groupBy("a", "b").agg(F.count("*").alias("overlap"), F.min(F.least("n", "m")).alias("least"))
+    overlaps = met.groupBy("a", "b").agg(F.sum("columns").alias("overlap"), F.min(F.least("n", "m")).alias("least"))
     return components(wanted, edges.union(linked(overlaps.where(F.col("overlap") >= fewest_shared(F.col("least"))).select("a", "b"), sets, percent)))
 
 
