@@ -43,6 +43,12 @@ def test_split_groups_equal_unsplit(spark):
     assert all((b, a, n) in whole for a, b, n in whole)
 
 
+def test_pairs_are_summed_where_they_are_built(spark):
+    df = spark.createDataFrame([("g", "x"), ("g", "y")], "g string, i string")
+    plan = cooccurrence(df, "g", "i", "a", "b", "n")._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 2  # counted rows, and their copies for each cell; no pairs
+
+
 def test_purchase_totals_keep_browsers(spark):
     df = spark.createDataFrame([("1", "view"), ("2", "purchase"), ("2", "purchase")],
                                "user_id string, action_type string")

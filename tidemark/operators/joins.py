@@ -9,6 +9,9 @@ from pyspark.sql import functions as F
 
 from tidemark.functions import epoch_micros, time_bucket
 
+#: Slices of the items in a co-occurrence count, at least, so that few items keep many tasks busy too.
+LEAST_SLICES = 8
+
 
 def asof_join(facts: DataFrame, versions: DataFrame, key: str, fact_ts: str, version_ts: str,
               version_seq: str, version_cols: Sequence[str], *, bucket_seconds: int = 3600,
@@ -91,24 +94,26 @@ def cooccurrence(df: DataFrame, group: str, item: str, out_a: str, out_b: str,
                  count_name: str, *, items_per_slice: int = 2048) -> DataFrame:
     """For every ordered pair of different items, ``sum over groups of n_g(a) * n_g(b)``.
 
-    Rows with a NULL group or item are ignored. Counting per (group, item) first shrinks
-    the self-join from events to distinct members. A group with many distinct items is
-    split: its left side is hashed into ``ceil(d / items_per_slice)`` slices and its right
-    side copied to each slice, so no task builds more than ``items_per_slice * d`` pairs.
+    Rows with a NULL group or item are ignored. Counting per (group, item) first shrinks the
+    product from events to distinct members. The items are dealt into slices of about
+    ``items_per_slice``, and each counted row is copied to the cells (pairs of slices) of its
+    own slice. A pair of items meets in one cell only, so its sum is complete there: the
+    shuffle carries counted rows, never pairs, and a cell builds at most the square of a slice.
     The pair output itself grows with the square of distinct members per group.
     """
-    n = (df.where(F.col(group).isNotNull() & F.col(item).isNotNull())
-           .groupBy(group, item).agg(F.count(F.lit(1)).alias("_n")))
-    # Distinct members per group: a window over the counted rows (one per member), which
-    # keeps the (group) partitioning for the slice join instead of joining a size table.
-    d = F.count(F.lit(1)).over(Window.partitionBy(group))
-    sized = n.withColumn("_slices", F.ceil(d / F.lit(items_per_slice)).cast("int"))
-    left = sized.select(F.col(group).alias("_g"), F.col(item).alias("_a"), F.col("_n").alias("_na"),
-                        F.pmod(F.xxhash64(item), F.col("_slices")).cast("int").alias("_s"))
-    right = sized.select(F.col(group).alias("_g"), F.col(item).alias("_b"), F.col("_n").alias("_nb"),
-                         F.explode(F.sequence(F.lit(0), F.col("_slices") - 1)).alias("_s"))
-    return (left.join(right, ["_g", "_s"])
-                .where(F.col("_a") != F.col("_b"))
-                .groupBy(F.col("_a").alias(out_a), F.col("_b").alias(out_b))
-                .agg(F.sum(F.col("_na") * F.col("_nb")).cast("bigint").alias(count_name)))
-
+    known = df.where(F.col(group).isNotNull() & F.col(item).isNotNull())
+    slices = LEAST_SLICES + known.agg(F.approx_count_distinct(item)).first()[0] // items_per_slice
+    n = known.groupBy(group, item).agg(F.count(F.lit(1)).alias("_n"))
+    own, other = F.pmod(F.xxhash64(item), F.lit(slices)).cast("int"), F.explode(F.sequence(F.lit(0), F.lit(slices - 1)))
+    dealt = (n.select(F.col(group).alias("_g"), F.struct(F.col(item).alias("i"), "_n").alias("_m"), own.alias("_own"), other.alias("_other"))
+              .withColumn("_cell", F.struct(F.least("_own", "_other").alias("low"), F.greatest("_own", "_other").alias("high")))
+              .repartition(slices * (slices + 1) // 2, "_cell"))
+    members = dealt.groupBy("_cell", "_g").agg(
+        F.collect_list(F.when(F.col("_own") == F.col("_cell.low"), F.col("_m"))).alias("_as"),
+        F.collect_list(F.when(F.col("_own") == F.col("_cell.high"), F.col("_m"))).alias("_bs"))
+    pairs = (members.select("_cell", "_bs", F.explode("_as").alias("_a")).select("_cell", "_a", F.explode("_bs").alias("_b"))
+                    .where((F.col("_cell.low") < F.col("_cell.high")) | (F.col("_a.i") < F.col("_b.i")))
+                    .groupBy("_cell", F.col("_a.i").alias("_x"), F.col("_b.i").alias("_y"))
+                    .agg(F.sum(F.col("_a._n") * F.col("_b._n")).cast("bigint").alias(count_name)))
+    both = F.array(F.struct(F.col("_x").alias(out_a), F.col("_y").alias(out_b)), F.struct(F.col("_y").alias(out_a), F.col("_x").alias(out_b)))
+    return pairs.select(F.inline(both), count_name)
