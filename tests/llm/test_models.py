@@ -5,6 +5,7 @@ import random
 import re
 from collections import Counter
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -146,3 +147,27 @@ def test_deeply_nested_page_takes_linear_time():
 
 def test_number_characters_are_no_letters():
     assert [language_id.has_letter(t) for t in ("²", "½ 3", None, "", "x²", "é", "_1")] == [False] * 4 + [True, True, False]
+
+
+def test_gradients_follow_the_loss():
+    rng = np.random.default_rng(2)
+    network = recurrent_lm.Network(np.full(recurrent_lm.CLASSES, -2.0, np.float32))
+    text = rng.integers(0, 6, (9, 4))  # class 0 ends a text
+    start = rng.standard_normal((4, recurrent_lm.HIDDEN)).astype(np.float32)
+    found, _ = network.gradients(start, text[:-1], text[1:])
+
+    def loss():
+        state, total = start, 0.0
+        for seen, wanted in zip(text[:-1], text[1:]):
+            state, _ = network.step(np.where((seen == 0)[:, None], 0, state), seen)
+            total -= network.log_softmax(state)[np.arange(4), wanted].sum()
+        return total / text[1:].size
+
+    network.p = {k: x.astype(np.float64) for k, x in network.p.items()}
+    for name, gradient in found.items():
+        at, values = np.unravel_index(np.abs(gradient).argmax(), gradient.shape), network.p[name]
+        values[at] += 1e-4
+        above = loss()
+        values[at] -= 2e-4
+        assert abs((above - loss()) / 2e-4 - gradient[at]) < 1e-3 * abs(gradient[at])
+        values[at] += 1e-4

@@ -144,31 +144,47 @@ class Network:
 
     def gradients(self, state: np.ndarray, seen: np.ndarray, wanted: np.ndarray) -> tuple[dict, np.ndarray]:
         """Backpropagation through one window (steps x streams), and the state after it. A text's end resets the state."""
-        kept, states = [], []
-        for now in seen:
-            state = np.where((now == 0)[:, None], 0, state).astype(np.float32)
-            state, step = self.step(state, now)
-            kept.append(step)
-            states.append(state)
-        flat = np.concatenate(states)
-        error = np.exp(self.log_softmax(flat))
-        error[np.arange(len(flat)), wanted.ravel()] -= 1
-        error /= len(flat)
-        above = (error @ self.p["out"].T).reshape(len(seen), -1, HIDDEN)
+        shape, going = (*seen.shape, HIDDEN), (seen != 0).astype(np.float32)[..., None]
+        before, z, r, c, states = (np.empty(shape, np.float32) for _ in range(5))
+        enter, gates, turn = self.p["enter"][seen], self.p["gates"], self.p["turn"]
+        enter[..., : 2 * HIDDEN] *= np.float32(0.5)
+        half = gates * np.float32(0.5)
+        for t in range(len(seen)):
+            own = np.multiply(state, going[t], out=before[t])
+            both = np.tanh(own @ half + enter[t, :, : 2 * HIDDEN])
+            both += 1
+            both *= np.float32(0.5)
+            z[t], r[t] = both[:, :HIDDEN], both[:, HIDDEN:]
+            np.tanh((r[t] * own) @ turn + enter[t, :, 2 * HIDDEN:], out=c[t])
+            state = np.add(own, z[t] * (c[t] - own), out=states[t])
+        flat = states.reshape(-1, HIDDEN)
+        error = flat @ self.p["out"] + self.p["bias"]
+        error -= error.max(axis=1, keepdims=True)
+        np.exp(error, out=error)
+        error /= error.sum(axis=1, keepdims=True) * np.float32(len(flat))
+        error[np.arange(len(flat)), wanted.ravel()] -= np.float32(1 / len(flat))
+        above = (error @ self.p["out"].T).reshape(shape)
+        # How the error of a state passes on to c, z and r, and to the state before, for all steps at once.
+        to_c, to_z, to_r, past = z * (1 - c * c), (c - before) * z * (1 - z), before * r * (1 - r), 1 - z
         back, changes = np.zeros_like(state), np.empty((*seen.shape, 3 * HIDDEN), np.float32)
-        for (before, now, z, r, c), own, change in zip(reversed(kept), above[::-1], changes[::-1]):
-            back = back + own
-            dc = back * z * (1 - c * c)
-            turned = dc @ self.p["turn"].T
-            change[:, :HIDDEN] = back * (c - before) * z * (1 - z)
-            change[:, HIDDEN: 2 * HIDDEN] = turned * before * r * (1 - r)
-            change[:, 2 * HIDDEN:] = dc
-            back = (back * (1 - z) + turned * r + change[:, : 2 * HIDDEN] @ self.p["gates"].T) * (now != 0)[:, None]
-        changes = changes.reshape(-1, 3 * HIDDEN)
-        before, r = (np.concatenate([step[i] for step in kept]) for i in (0, 3))
-        entered = np.zeros((len(flat), CLASSES), np.float32)
-        entered[np.arange(len(flat)), seen.ravel()] = 1
-        return {"enter": entered.T @ changes, "gates": before.T @ changes[:, : 2 * HIDDEN], "turn": (r * before).T @ changes[:, 2 * HIDDEN:], "out": flat.T @ error, "bias": error.sum(axis=0)}, state
+        for t in range(len(seen) - 1, -1, -1):
+            back += above[t]
+            change = changes[t]
+            turned = np.multiply(back, to_c[t], out=change[:, 2 * HIDDEN:]) @ turn.T
+            np.multiply(back, to_z[t], out=change[:, :HIDDEN])
+            np.multiply(turned, to_r[t], out=change[:, HIDDEN: 2 * HIDDEN])
+            back *= past[t]
+            back += turned * r[t]
+            back += change[:, : 2 * HIDDEN] @ gates.T
+            back *= going[t]
+        changes, before, r = changes.reshape(-1, 3 * HIDDEN), before.reshape(-1, HIDDEN), r.reshape(-1, HIDDEN)
+        # Each class's row of "enter" changes by the sum over the steps that saw the class.
+        order = np.argsort(seen.ravel(), kind="stable")
+        classes = seen.ravel()[order]
+        first = np.flatnonzero(np.concatenate([[True], classes[1:] != classes[:-1]]))
+        entered = np.zeros((CLASSES, 3 * HIDDEN), np.float32)
+        entered[classes[first]] = np.add.reduceat(changes[order], first, axis=0)
+        return {"enter": entered, "gates": before.T @ changes[:, : 2 * HIDDEN], "turn": (r * before).T @ changes[:, 2 * HIDDEN:], "out": flat.T @ error, "bias": error.sum(axis=0)}, state
 
     def learn(self, classes: np.ndarray) -> None:
         """One pass over the classes of whole texts, laid end to end in up to STREAMS parallel streams (Adam).
