@@ -132,3 +132,19 @@ def test_sketches_tell_large_sets_apart(spark):
     rows = rows.withColumns({f"short_{c}": ngram_join.short_sketch(c) for c in "xy"})
     bound = ngram_join.may_differ(F.lit(2000), F.lit(2000), 80)
     assert {r.i for r in rows.where(ngram_join.sketches_allow("x", "y", bound)).collect()} == {0, 1}
+
+
+def test_sets_that_share_many_columns_meet_once(spark):
+    held = {1: range(100), 2: range(100), 3: [*range(-40, 0), *range(90, 100)], 4: [99]}  # 3 shares none of its first columns, 4 has too few
+    columns = spark.createDataFrame([(i, 100, i, g, 1) for i, grams in held.items() for g in grams], "set_id long, n long, group long, gram long, columns long")
+    sketches = spark.createDataFrame([(i, [0] * (ngram_join.SKETCH_BITS // 64)) for i in held], "set_id long, sketch array<long>")
+    found = Counter((r.a, r.b, r.once) for r in ngram_join.meetings(columns, sketches, 80).collect())
+    assert found == {(1, 2, True): 1, (1, 3, False): 10, (2, 3, False): 10}
+
+
+def test_long_texts_near_the_bound(spark):
+    """Texts of which neighbours share more than 80 % of their n-grams and others less are one group."""
+    words = [f"w{i}" for i in range(1200)]
+    texts = [words[i * 60: i * 60 + 700] for i in range(8)] + [[f"v{i}" for i in range(700)], words[:400] + [f"u{i}" for i in range(300)]]
+    docs = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id long, text string")
+    assert {r.doc_id: r.component_id for r in ngram_join.near_groups(docs).collect()} == {**dict.fromkeys(range(8), 0), 8: 8, 9: 9}

@@ -13,8 +13,10 @@ transpose counts the n-grams that two documents share. Only part of it is needed
   pairs. Then pairs that are still in different groups are multiplied in full.
 
 Columns held by exactly the same rows are multiplied once and counted as often as they occur.
-Overlap counts below the bound that the two sizes give are dropped. So are pairs whose sketches
-differ in more bits than the n-grams in which two linked sets may differ. Full sets decide the rest.
+A pair that shares one of its sets' first columns is made in that column only, not in each of the
+hundreds that long texts may share. Other pairs are counted, and dropped if they share less than the
+two sizes ask for. So are pairs whose sketches differ in more bits than the n-grams in which two
+linked sets may differ. Full sets decide the rest.
 """
 
 from __future__ import annotations
@@ -36,6 +38,8 @@ FILTER_BITS = 1 << 24
 COUNTERS, COUNTER_BLOCK = 1 << 20, 1 << 12
 #: Width of a set's sketch, of its short form, and how many sets are sketched at a time.
 SKETCH_BITS, SHORT_BITS, SKETCH_BLOCK = 2048, 512, 1024
+#: How many of a set's columns can name the one place where a pair is made.
+FIRST_COLUMNS = 32
 
 
 def missing(size, percent: int):
@@ -241,6 +245,26 @@ def pruned(columns: DataFrame, percent: int) -> DataFrame:
     return columns.join(enough.where(F.col("shared") >= fewest_shared(F.ceil(F.col("n") * percent / 100))).select("set_id"), "set_id", "left_semi")
 
 
+def first_columns(columns: DataFrame, percent: int) -> DataFrame:
+    """``set_id, firsts`` (its first FIRST_COLUMNS columns) for the sets with enough columns (set_id, n, gram, columns) left to be linked."""
+    own = columns.groupBy("set_id", "n").agg(F.sum("columns").alias("shared"), F.slice(F.array_sort(F.collect_list("gram")), 1, FIRST_COLUMNS).alias("firsts"))
+    return own.where(F.col("shared") >= fewest_shared(F.ceil(F.col("n") * percent / 100))).select("set_id", "firsts")
+
+
+def meetings(columns: DataFrame, sketches: DataFrame, percent: int) -> DataFrame:
+    """Where sets a and b of different groups that may be linked meet, from columns (set_id, n, group, gram, columns) and ``set_id, sketch``.
+
+    Sets that share one of their first columns meet in the lowest of these only (``once``), all others in each column that they share.
+    """
+    own = sketches.select("set_id", "sketch", short_sketch("sketch").alias("short_sketch")).join(first_columns(columns, percent), "set_id")
+    left = columns.join(own, "set_id")
+    other = left.select("gram", *[F.col(c).alias(name) for c, name in (("set_id", "b"), ("n", "m"), ("group", "other"), ("sketch", "other_sketch"), ("short_sketch", "short_other_sketch"), ("firsts", "other_firsts"))])
+    near = size_bound(F.col("n"), F.col("m"), percent) & sketches_allow("sketch", "other_sketch", may_differ(F.col("n"), F.col("m"), percent))
+    place = F.array_min(F.array_intersect("firsts", "other_firsts"))
+    met = left.withColumnRenamed("set_id", "a").join(other, "gram").where((F.col("a") < F.col("b")) & (F.col("group") != F.col("other")) & near & (F.coalesce(place, "gram") == F.col("gram")))
+    return met.select("a", "b", "columns", F.least("n", "m").alias("least"), place.isNotNull().alias("once"))
+
+
 def group_sets(rows: DataFrame, docs: DataFrame, text: str, words: int, percent: int) -> DataFrame:
     """``set_id, group`` for the sets that may have a partner."""
     able = shared_prefixes(rows.where("n > 0").select("set_id", "n", "centre", "prefix"))
@@ -258,12 +282,9 @@ def group_sets(rows: DataFrame, docs: DataFrame, text: str, words: int, percent:
     held = [F.bit_xor(F.xxhash64(F.lit(seed), "set_id")).alias(f"held_{seed}") for seed in range(2)]
     mixed = placed.groupBy("gram").agg(F.min("group").alias("low"), F.max("group").alias("high"), *held).where("low != high")
     mixed = mixed.groupBy("held_0", "held_1").agg(F.min("gram").alias("gram"), F.count("*").alias("columns")).select("gram", "columns")
-    left = placed.join(mixed, "gram").join(sets.select("set_id", "sketch", short_sketch("sketch").alias("short_sketch")), "set_id")
-    other = left.select("gram", F.col("set_id").alias("b"), F.col("n").alias("m"), F.col("group").alias("other"), F.col("sketch").alias("other_sketch"), F.col("short_sketch").alias("short_other_sketch"))
-    near = size_bound(F.col("n"), F.col("m"), percent) & sketches_allow("sketch", "other_sketch", may_differ(F.col("n"), F.col("m"), percent))
-    met = left.withColumnRenamed("set_id", "a").join(other, "gram").where((F.col("a") < F.col("b")) & (F.col("group") != F.col("other")) & near)
-    overlaps = met.groupBy("a", "b").agg(F.sum("columns").alias("overlap"), F.min(F.least("n", "m")).alias("least"))
-    return components(wanted, edges.union(linked(overlaps.where(F.col("overlap") >= fewest_shared(F.col("least"))).select("a", "b"), sets, percent)))
+    met = meetings(cut_lineage(placed.join(mixed, "gram")), sets, percent)
+    overlaps = met.groupBy("a", "b").agg(F.sum("columns").alias("overlap"), F.min("least").alias("least"), F.max("once").alias("once"))
+    return components(wanted, edges.union(linked(overlaps.where(F.col("once") | (F.col("overlap") >= fewest_shared(F.col("least")))).select("a", "b"), sets, percent)))
 
 
 def near_groups(docs: DataFrame, key: str = "doc_id", text: str = "text", words: int = 5, percent: int = 80) -> DataFrame:
