@@ -171,3 +171,18 @@ def test_gradients_follow_the_loss():
         values[at] -= 2e-4
         assert abs((above - loss()) / 2e-4 - gradient[at]) < 1e-3 * abs(gradient[at])
         values[at] += 1e-4
+
+
+def test_sure_predictions_stay_finite():
+    """Class scores too large for their exponentials give the same errors as the softmax."""
+    rng = np.random.default_rng(3)
+    network = recurrent_lm.Network(np.full(recurrent_lm.CLASSES, -2.0, np.float32))
+    network.p["bias"][:] = rng.standard_normal(recurrent_lm.CLASSES) * 100
+    text, start = rng.integers(1, recurrent_lm.CLASSES, (6, 50)), np.zeros((50, recurrent_lm.HIDDEN), np.float32)
+    found, _ = network.gradients(start, text[:-1], text[1:])
+    state, error = start, np.zeros(recurrent_lm.CLASSES)
+    for seen, wanted in zip(text[:-1], text[1:]):
+        state, _ = network.step(state, seen)
+        error += np.exp(network.log_softmax(state)).sum(axis=0) - np.bincount(wanted, minlength=recurrent_lm.CLASSES)
+    assert np.allclose(found["bias"], error / 250, atol=1e-4)
+    assert all(np.isfinite(x).all() for x in found.values())

@@ -37,10 +37,14 @@ HIDDEN, WINDOW, STREAMS, EPOCHS, RATE = 32, 32, 64, 2, 0.01
 PIECE = 1 << 18
 #: Tasks that add up what the partitions learned.
 MERGERS = 16
-#: Documents that are scored side by side.
-GROUP = 512
+#: Documents that are scored side by side, and states whose errors are computed at a time: few enough for the processor's cache.
+GROUP, STATES = 512, 128
 SMOOTHING = 0.1
 END = np.int64(0)
+#: A product with it adds up a row over the classes.
+ONES = np.ones((CLASSES, 1), np.float32)
+#: Up to this size, class scores have exponentials that neither overflow nor vanish.
+LARGE = 80
 
 
 def doc_tokens(column: pa.Array, hasher: Hasher) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray]]:
@@ -106,7 +110,12 @@ class Vocabulary:
 
 
 def _sigmoid(x: np.ndarray) -> np.ndarray:
-    return 0.5 + 0.5 * np.tanh(0.5 * x)
+    """1 / (1 + exp(-x)), in place."""
+    x *= np.float32(0.5)
+    np.tanh(x, out=x)
+    x += 1
+    x *= np.float32(0.5)
+    return x
 
 
 class Network:
@@ -131,60 +140,92 @@ class Network:
                 at += x.size
 
     def step(self, state: np.ndarray, seen: np.ndarray) -> tuple[np.ndarray, tuple]:
-        enter = self.p["enter"][seen]
+        enter = self.p["enter"].take(seen, axis=0)
         gates = _sigmoid(enter[:, : 2 * HIDDEN] + state @ self.p["gates"])
         z, r = gates[:, :HIDDEN], gates[:, HIDDEN:]
         c = np.tanh(enter[:, 2 * HIDDEN:] + (r * state) @ self.p["turn"])
         return state + z * (c - state), (state, seen, z, r, c)
 
     def log_softmax(self, states: np.ndarray) -> np.ndarray:
-        logits = states @ self.p["out"] + self.p["bias"]
-        logits -= logits.max(axis=1, keepdims=True)
-        return logits - np.log(np.exp(logits).sum(axis=1, keepdims=True))
+        logits = states @ self.p["out"]
+        logits += self.p["bias"]
+        if logits.max(initial=0) > LARGE or logits.min(initial=0) < -LARGE:
+            logits -= logits.max(axis=1, keepdims=True)
+        logits -= np.log(np.exp(logits) @ ONES)
+        return logits
 
     def gradients(self, state: np.ndarray, seen: np.ndarray, wanted: np.ndarray) -> tuple[dict, np.ndarray]:
         """Backpropagation through one window (steps x streams), and the state after it. A text's end resets the state."""
-        shape, going = (*seen.shape, HIDDEN), (seen != 0).astype(np.float32)[..., None]
-        before, z, r, c, states = (np.empty(shape, np.float32) for _ in range(5))
-        enter, gates, turn = self.p["enter"][seen], self.p["gates"], self.p["turn"]
-        enter[..., : 2 * HIDDEN] *= np.float32(0.5)
+        shape, reset = (*seen.shape, HIDDEN), seen == 0
+        resets, going = reset.any(axis=1).tolist(), (~reset).astype(np.float32)[..., None]
+        z, r, c = (np.empty(shape, np.float32) for _ in range(3))
+        states = np.empty((len(seen) + 1, *state.shape), np.float32)
+        states[0] = state
+        gates, turn, enter = self.p["gates"], self.p["turn"], self.p["enter"].copy()
+        enter[:, : 2 * HIDDEN] *= np.float32(0.5)
         half = gates * np.float32(0.5)
         for t in range(len(seen)):
-            own = np.multiply(state, going[t], out=before[t])
-            both = np.tanh(own @ half + enter[t, :, : 2 * HIDDEN])
-            both += 1
+            own, entering = states[t] * going[t] if resets[t] else states[t], enter.take(seen[t], axis=0)
+            both = own @ half
+            both += entering[:, : 2 * HIDDEN]
+            np.tanh(both, out=both)
             both *= np.float32(0.5)
-            z[t], r[t] = both[:, :HIDDEN], both[:, HIDDEN:]
-            np.tanh((r[t] * own) @ turn + enter[t, :, 2 * HIDDEN:], out=c[t])
-            state = np.add(own, z[t] * (c[t] - own), out=states[t])
-        flat = states.reshape(-1, HIDDEN)
-        error = flat @ self.p["out"] + self.p["bias"]
-        error -= error.max(axis=1, keepdims=True)
-        np.exp(error, out=error)
-        error /= error.sum(axis=1, keepdims=True) * np.float32(len(flat))
-        error[np.arange(len(flat)), wanted.ravel()] -= np.float32(1 / len(flat))
-        above = (error @ self.p["out"].T).reshape(shape)
-        # How the error of a state passes on to c, z and r, and to the state before, for all steps at once.
-        to_c, to_z, to_r, past = z * (1 - c * c), (c - before) * z * (1 - z), before * r * (1 - r), 1 - z
-        back, changes = np.zeros_like(state), np.empty((*seen.shape, 3 * HIDDEN), np.float32)
+            open_z, open_r = np.add(both[:, :HIDDEN], np.float32(0.5), out=z[t]), np.add(both[:, HIDDEN:], np.float32(0.5), out=r[t])
+            new = np.matmul(open_r * own, turn, out=c[t])
+            new += entering[:, 2 * HIDDEN:]
+            np.tanh(new, out=new)
+            after = np.subtract(new, own, out=states[t + 1])
+            after *= open_z
+            after += own
+        # The error of the predicted classes, first times each row's total: the narrower factors are divided by it.
+        flat, aims, above = states[1:].reshape(-1, HIDDEN), wanted.ravel(), np.empty((seen.size, HIDDEN), np.float32)
+        weights, out = np.concatenate([self.p["out"], self.p["bias"][None]]), np.zeros((HIDDEN + 1, CLASSES), np.float32)
+        large = np.abs(weights).sum(axis=0).max() * max(1, np.abs(states[0]).max()) > LARGE
+        weights_back, room, places = np.ascontiguousarray(self.p["out"].T), np.empty((STATES, CLASSES), np.float32), np.arange(STATES)
+        for at in range(0, len(flat), STATES):
+            aim = aims[at: at + STATES]
+            own = np.ones((len(aim), HIDDEN + 1), np.float32)
+            own[:, :HIDDEN] = flat[at: at + STATES]
+            error = np.matmul(own, weights, out=room[: len(aim)])
+            if large:
+                error -= error.max(axis=1, keepdims=True)
+            np.exp(error, out=error)
+            total = error @ ONES
+            error[places[: len(aim)], aim] -= total[:, 0]
+            total = np.float32(1 / seen.size) / total
+            np.multiply(error @ weights_back, total, out=above[at: at + STATES])
+            own *= total
+            out += own.T @ error
+        above, before = above.reshape(shape), states[:-1]
+        before[reset] = 0
+        turned_by = r * before
+        back, changes = np.zeros_like(states[0]), np.empty((*seen.shape, 3 * HIDDEN), np.float32)
+        gates_back, turn_back = np.ascontiguousarray(gates.T), np.ascontiguousarray(turn.T)
         for t in range(len(seen) - 1, -1, -1):
             back += above[t]
             change = changes[t]
-            turned = np.multiply(back, to_c[t], out=change[:, 2 * HIDDEN:]) @ turn.T
-            np.multiply(back, to_z[t], out=change[:, :HIDDEN])
-            np.multiply(turned, to_r[t], out=change[:, HIDDEN: 2 * HIDDEN])
-            back *= past[t]
-            back += turned * r[t]
-            back += change[:, : 2 * HIDDEN] @ gates.T
-            back *= going[t]
-        changes, before, r = changes.reshape(-1, 3 * HIDDEN), before.reshape(-1, HIDDEN), r.reshape(-1, HIDDEN)
+            # How the error passes on to c, z and r, and to the state before.
+            past, own, slope = 1 - z[t], back * z[t], c[t] * c[t]
+            np.subtract(1, slope, out=slope)
+            turned = np.multiply(own, slope, out=change[:, 2 * HIDDEN:]) @ turn_back
+            own *= past
+            np.multiply(own, c[t] - before[t], out=change[:, :HIDDEN])
+            turned *= r[t]
+            back *= past
+            back += turned
+            turned *= before[t] - turned_by[t]
+            change[:, HIDDEN: 2 * HIDDEN] = turned
+            back += change[:, : 2 * HIDDEN] @ gates_back
+            if resets[t]:
+                back *= going[t]
+        changes, before, turned_by = changes.reshape(-1, 3 * HIDDEN), before.reshape(-1, HIDDEN), turned_by.reshape(-1, HIDDEN)
         # Each class's row of "enter" changes by the sum over the steps that saw the class.
-        order = np.argsort(seen.ravel(), kind="stable")
-        classes = seen.ravel()[order]
-        first = np.flatnonzero(np.concatenate([[True], classes[1:] != classes[:-1]]))
-        entered = np.zeros((CLASSES, 3 * HIDDEN), np.float32)
-        entered[classes[first]] = np.add.reduceat(changes[order], first, axis=0)
-        return {"enter": entered, "gates": before.T @ changes[:, : 2 * HIDDEN], "turn": (r * before).T @ changes[:, 2 * HIDDEN:], "out": flat.T @ error, "bias": error.sum(axis=0)}, state
+        order, stops = np.argsort(seen.ravel(), kind="stable"), np.cumsum(np.bincount(seen.ravel(), minlength=CLASSES)).tolist()
+        by_class, ones, entered = changes.take(order, axis=0), np.ones(seen.size, np.float32), np.zeros((CLASSES, 3 * HIDDEN), np.float32)
+        for k, (first, stop) in enumerate(zip([0, *stops], stops)):
+            if first < stop:
+                np.dot(ones[first:stop], by_class[first:stop], out=entered[k])
+        return {"enter": entered, "gates": before.T @ changes[:, : 2 * HIDDEN], "turn": turned_by.T @ changes[:, 2 * HIDDEN:], "out": out[:HIDDEN], "bias": out[HIDDEN]}, states[-1]
 
     def learn(self, classes: np.ndarray) -> None:
         """One pass over the classes of whole texts, laid end to end in up to STREAMS parallel streams (Adam).
@@ -201,7 +242,7 @@ class Network:
             g, state = self.gradients(state, joined[rows], joined[rows + 1])
             self.t += 1
             for k, own in g.items():
-                own = np.clip(own, -0.1, 0.1)
+                own = np.minimum(np.maximum(own, np.float32(-0.1)), np.float32(0.1))
                 self.m[k] += 0.1 * (own - self.m[k])
                 self.v[k] += 0.01 * (own * own - self.v[k])
                 self.p[k] -= np.float32(RATE / (1 + self.t / 300)) * (self.m[k] / np.float32(1 - 0.9**self.t)) / (np.sqrt(self.v[k] / np.float32(1 - 0.99**self.t)) + np.float32(1e-6))
@@ -213,19 +254,20 @@ class Network:
         for at in range(0, len(order), GROUP):
             own = order[at: at + GROUP]
             first, size = bounds[own], sizes[own]
-            state, seen = np.zeros((len(own), HIDDEN), np.float32), np.zeros(len(own), np.int64)
-            for begin in range(0, int(size[0]), WINDOW):
-                states, wanted, docs = [], [], []
-                for step in range(begin, min(begin + WINDOW, int(size[0]))):
-                    left = int(np.searchsorted(-size, -step, side="left"))  # documents are sorted by size, longest first
-                    state, _ = self.step(state[:left], seen[:left])
-                    seen = classes[first[:left] + step]
-                    states.append(state)
-                    wanted.append(seen)
-                    docs.append(own[:left])
-                flat, docs = np.concatenate(wanted), np.concatenate(docs)
-                scores = self.log_softmax(np.concatenate(states))[np.arange(len(flat)), flat] / np.float32(np.log(10)) - share[flat]
-                out += np.bincount(docs, scores, minlength=len(out))
+            state, seen, gain, places = np.zeros((len(own), HIDDEN), np.float32), np.zeros(len(own), np.int64), np.zeros(len(own)), np.arange(len(own))
+            waiting, rows = [], 0
+            left = np.searchsorted(-size, -np.arange(size[0]), side="left").tolist()  # documents are sorted by size, longest first
+            for step, n in enumerate(left):
+                state, _ = self.step(state[:n], seen[:n])
+                seen = classes[first[:n] + step]
+                waiting.append((state, seen, places[:n]))
+                rows += n
+                if rows >= GROUP or step + 1 == len(left):
+                    states, wanted, docs = map(np.concatenate, zip(*waiting))
+                    scores = self.log_softmax(states)[np.arange(rows), wanted] / np.float32(np.log(10)) - share[wanted]
+                    gain += np.bincount(docs, scores, minlength=len(gain))
+                    waiting, rows = [], 0
+            out[own] = gain
         return out
 
 
