@@ -186,3 +186,15 @@ def test_sure_predictions_stay_finite():
         error += np.exp(network.log_softmax(state)).sum(axis=0) - np.bincount(wanted, minlength=recurrent_lm.CLASSES)
     assert np.allclose(found["bias"], error / 250, atol=1e-4)
     assert all(np.isfinite(x).all() for x in found.values())
+
+
+@pytest.mark.parametrize("spread", [1, 100])
+def test_chances_of_wanted_classes(spread):
+    """The chance of one class for each of many states is the same as in the whole softmax."""
+    rng = np.random.default_rng(4)
+    network = recurrent_lm.Network(np.full(recurrent_lm.CLASSES, -2.0, np.float32))
+    network.p["bias"][:] = rng.standard_normal(recurrent_lm.CLASSES) * spread
+    states = np.tanh(rng.standard_normal((2 * recurrent_lm.STATES + 5, recurrent_lm.HIDDEN))).astype(np.float32)
+    wanted = rng.integers(0, recurrent_lm.CLASSES, len(states))
+    whole = network.log_softmax(states)[np.arange(len(states)), wanted]
+    assert np.allclose(network.log_softmax(states, wanted), whole, rtol=1e-5, atol=1e-4)

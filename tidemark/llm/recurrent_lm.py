@@ -38,11 +38,16 @@ PIECE = 1 << 18
 #: Tasks that add up what the partitions learned.
 MERGERS = 16
 #: Documents that are scored side by side, and states whose errors are computed at a time: few enough for the processor's cache.
-GROUP, STATES = 512, 128
+GROUP, STATES = 512, 192
+#: Steps whose factors are computed at a time when errors are passed back, for the same reason.
+STEPS = 4
 SMOOTHING = 0.1
 END = np.int64(0)
 #: A product with it adds up a row over the classes.
 ONES = np.ones((CLASSES, 1), np.float32)
+HALF = np.float32(0.5)
+#: Bytes with A to Z lower-cased.
+LOWER = np.frombuffer(bytes(range(256)).lower(), np.uint8)
 #: Up to this size, class scores have exponentials that neither overflow nor vanish.
 LARGE = 80
 
@@ -52,10 +57,9 @@ def doc_tokens(column: pa.Array, hasher: Hasher) -> Iterator[tuple[int, np.ndarr
     for row, data, offsets in text_blocks(column):
         starts, ends, first = hasher.word_bounds(data, offsets)
         words = hasher.ranges(hasher.prefix_sums(data), starts, ends).view(np.int64)
-        last = data[ends - 1].astype(np.int64) if len(ends) else np.zeros(0, np.int64)
-        before = np.where(ends - starts > 1, data[np.maximum(ends - 2, 0)] if len(ends) else 0, 0).astype(np.int64)
-        upper = lambda b: b + 32 * ((b >= 0x41) & (b <= 0x5A))
-        endings = (upper(last) * 31 + upper(before) * 7) % ENDINGS
+        # Bytes wrap at 256, a multiple of ENDINGS.
+        last, before = (LOWER[data[ends - k]] if len(ends) else np.zeros(0, np.uint8) for k in (1, 2))
+        endings = (last * np.uint8(31) + before * (ends - starts > 1) * np.uint8(7)) % np.uint8(ENDINGS)
         yield row, np.insert(words, first[1:], END), np.insert(endings, first[1:], 0), first + np.arange(len(first))
 
 
@@ -64,10 +68,10 @@ def count_words(docs: DataFrame, text: str = "text") -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hasher = Hasher(SPACES)
         for batch in batches:
-            parts = [(w, e) for _, w, e, _ in doc_tokens(batch.column(0), hasher)]
-            words, at, n = np.unique(np.concatenate([np.zeros(0, np.int64), *(w for w, _ in parts)]), return_index=True, return_counts=True)
-            endings = np.concatenate([np.zeros(0, np.int64), *(e for _, e in parts)])[at]
-            yield pa.RecordBatch.from_arrays([pa.array(words), pa.array(endings.astype(np.int32)), pa.array(n)], ["word", "ending", "n"])
+            parts = [pa.table({"word": w, "ending": e.astype(np.int32)}) for _, w, e, _ in doc_tokens(batch.column(0), hasher)]
+            if parts:
+                found = pa.concat_tables(parts).group_by("word", use_threads=False).aggregate([("ending", "min"), ("ending", "count")])
+                yield from found.select(["word", "ending_min", "ending_count"]).rename_columns(["word", "ending", "n"]).to_batches()
 
     return docs.select(text).mapInArrow(run, "word long, ending int, n long").groupBy("word").agg(F.min("ending").alias("ending"), F.sum("n").alias("n"))
 
@@ -109,13 +113,18 @@ class Vocabulary:
         return np.where(self.single[at] == words, self.single_class[at], SINGLE + endings)
 
 
-def _sigmoid(x: np.ndarray) -> np.ndarray:
-    """1 / (1 + exp(-x)), in place."""
-    x *= np.float32(0.5)
-    np.tanh(x, out=x)
-    x += 1
-    x *= np.float32(0.5)
-    return x
+def _advance(state: np.ndarray, both: np.ndarray, new: np.ndarray, gates: np.ndarray, turn: np.ndarray, out: np.ndarray | None = None) -> np.ndarray:
+    """The next state. ``both`` and ``new`` hold what enters the gates (halved) and the candidate, then their values."""
+    both += state @ gates
+    np.tanh(both, out=both)
+    both *= HALF
+    both += HALF
+    new += (both[1] * state) @ turn
+    np.tanh(new, out=new)
+    after = np.subtract(new, state, out=out)
+    after *= both[0]
+    after += state
+    return after
 
 
 class Network:
@@ -133,99 +142,120 @@ class Network:
         return np.concatenate([[self.t], *(x.ravel() for own in (self.p, self.m, self.v) for x in own.values())])
 
     def set_values(self, values: np.ndarray) -> None:
-        self.t, at = float(values[0]), 1
-        for own in (self.p, self.m, self.v):
-            for k, x in own.items():
-                own[k] = values[at: at + x.size].reshape(x.shape).astype(np.float32)
-                at += x.size
-
-    def step(self, state: np.ndarray, seen: np.ndarray) -> tuple[np.ndarray, tuple]:
-        enter = self.p["enter"].take(seen, axis=0)
-        gates = _sigmoid(enter[:, : 2 * HIDDEN] + state @ self.p["gates"])
-        z, r = gates[:, :HIDDEN], gates[:, HIDDEN:]
-        c = np.tanh(enter[:, 2 * HIDDEN:] + (r * state) @ self.p["turn"])
-        return state + z * (c - state), (state, seen, z, r, c)
-
-    def log_softmax(self, states: np.ndarray) -> np.ndarray:
-        logits = states @ self.p["out"]
-        logits += self.p["bias"]
-        if logits.max(initial=0) > LARGE or logits.min(initial=0) < -LARGE:
+        self.t = float(values[0])
+        self.p, self.m, self.v = map(self.shaped, values[1:].astype(np.float32).reshape(3, -1))
+
+    def shaped(self, values: np.ndarray) -> dict[str, np.ndarray]:
+        """Views of one vector in the shapes of the parameters."""
+        ends = np.cumsum([x.size for x in self.p.values()])
+        return {k: own.reshape(x.shape) for (k, x), own in zip(self.p.items(), np.split(values, ends[:-1]))}
+
+    def by_gate(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Weights with z, r and c apart, so that all later arrays are contiguous. Those of z and r are halved for the tanh that makes them."""
+        enter = np.ascontiguousarray(self.p["enter"].reshape(CLASSES, 3, HIDDEN).swapaxes(0, 1))
+        gates = np.ascontiguousarray(self.p["gates"].reshape(HIDDEN, 2, HIDDEN).swapaxes(0, 1))
+        enter[:2] *= HALF
+        gates *= HALF
+        return enter, gates, self.p["turn"]
+
+    def step(self, state: np.ndarray, seen: np.ndarray, weights: tuple | None = None) -> tuple[np.ndarray, np.ndarray]:
+        """The state after one class for each row, and z, r and c."""
+        enter, gates, turn = weights or self.by_gate()
+        parts = enter.take(seen, axis=1)
+        return _advance(state, parts[:2], parts[2], gates, turn), parts
+
+    def log_softmax(self, states: np.ndarray, wanted: np.ndarray | None = None) -> np.ndarray:
+        """Log probabilities of all classes, or only of the wanted class of each state."""
+        if wanted is None:
+            logits = states @ self.p["out"] + self.p["bias"]
             logits -= logits.max(axis=1, keepdims=True)
-        logits -= np.log(np.exp(logits) @ ONES)
-        return logits
+            return logits - np.log(np.exp(logits) @ ONES)
+        found, total = np.empty(len(states), np.float32), np.empty((len(states), 1), np.float32)
+        for own, _, logits, aims in self._logits(states, wanted):
+            found[own] = logits.take(aims)
+            np.matmul(np.exp(logits, out=logits), ONES, out=total[own])
+        return found - np.log(total[:, 0])
+
+    def _logits(self, states: np.ndarray, wanted: np.ndarray) -> Iterator[tuple[slice, np.ndarray, np.ndarray, np.ndarray]]:
+        """For STATES states at a time: their place, they and a 1, class scores in a reused array, and the wanted ones' places in it."""
+        weights, room = np.concatenate([self.p["out"], self.p["bias"][None]]), np.empty((STATES, CLASSES), np.float32)
+        known = np.ones((len(states), HIDDEN + 1), np.float32)
+        known[:, :HIDDEN] = states
+        large = np.abs(weights).sum(axis=0).max() * np.abs(known).max(initial=1) > LARGE
+        aims = np.arange(len(states)) % STATES * CLASSES + wanted
+        for at in range(0, len(states), STATES):
+            own = slice(at, at + STATES)
+            logits = np.matmul(known[own], weights, out=room[: len(states) - at])
+            if large:
+                logits -= logits.max(axis=1, keepdims=True)
+            yield own, known[own], logits, aims[own]
 
     def gradients(self, state: np.ndarray, seen: np.ndarray, wanted: np.ndarray) -> tuple[dict, np.ndarray]:
         """Backpropagation through one window (steps x streams), and the state after it. A text's end resets the state."""
-        shape, reset = (*seen.shape, HIDDEN), seen == 0
+        reset = seen == 0
         resets, going = reset.any(axis=1).tolist(), (~reset).astype(np.float32)[..., None]
-        z, r, c = (np.empty(shape, np.float32) for _ in range(3))
+        enter, gates, turn = self.by_gate()
+        parts = enter.take(seen, axis=1)
+        z, r, c = parts
         states = np.empty((len(seen) + 1, *state.shape), np.float32)
         states[0] = state
-        gates, turn, enter = self.p["gates"], self.p["turn"], self.p["enter"].copy()
-        enter[:, : 2 * HIDDEN] *= np.float32(0.5)
-        half = gates * np.float32(0.5)
         for t in range(len(seen)):
-            own, entering = states[t] * going[t] if resets[t] else states[t], enter.take(seen[t], axis=0)
-            both = own @ half
-            both += entering[:, : 2 * HIDDEN]
-            np.tanh(both, out=both)
-            both *= np.float32(0.5)
-            open_z, open_r = np.add(both[:, :HIDDEN], np.float32(0.5), out=z[t]), np.add(both[:, HIDDEN:], np.float32(0.5), out=r[t])
-            new = np.matmul(open_r * own, turn, out=c[t])
-            new += entering[:, 2 * HIDDEN:]
-            np.tanh(new, out=new)
-            after = np.subtract(new, own, out=states[t + 1])
-            after *= open_z
-            after += own
-        # The error of the predicted classes, first times each row's total: the narrower factors are divided by it.
-        flat, aims, above = states[1:].reshape(-1, HIDDEN), wanted.ravel(), np.empty((seen.size, HIDDEN), np.float32)
-        weights, out = np.concatenate([self.p["out"], self.p["bias"][None]]), np.zeros((HIDDEN + 1, CLASSES), np.float32)
-        large = np.abs(weights).sum(axis=0).max() * max(1, np.abs(states[0]).max()) > LARGE
-        weights_back, room, places = np.ascontiguousarray(self.p["out"].T), np.empty((STATES, CLASSES), np.float32), np.arange(STATES)
-        for at in range(0, len(flat), STATES):
-            aim = aims[at: at + STATES]
-            own = np.ones((len(aim), HIDDEN + 1), np.float32)
-            own[:, :HIDDEN] = flat[at: at + STATES]
-            error = np.matmul(own, weights, out=room[: len(aim)])
-            if large:
-                error -= error.max(axis=1, keepdims=True)
-            np.exp(error, out=error)
-            total = error @ ONES
-            error[places[: len(aim)], aim] -= total[:, 0]
-            total = np.float32(1 / seen.size) / total
-            np.multiply(error @ weights_back, total, out=above[at: at + STATES])
-            own *= total
-            out += own.T @ error
-        above, before = above.reshape(shape), states[:-1]
+            _advance(states[t] * going[t] if resets[t] else states[t], parts[:2, t], c[t], gates, turn, states[t + 1])
+        above, out = self._errors(states[1:].reshape(-1, HIDDEN), wanted.ravel())
+        above, before = above.reshape(states[1:].shape), states[:-1]
         before[reset] = 0
-        turned_by = r * before
-        back, changes = np.zeros_like(states[0]), np.empty((*seen.shape, 3 * HIDDEN), np.float32)
-        gates_back, turn_back = np.ascontiguousarray(gates.T), np.ascontiguousarray(turn.T)
-        for t in range(len(seen) - 1, -1, -1):
-            back += above[t]
-            change = changes[t]
-            # How the error passes on to c, z and r, and to the state before.
-            past, own, slope = 1 - z[t], back * z[t], c[t] * c[t]
-            np.subtract(1, slope, out=slope)
-            turned = np.multiply(own, slope, out=change[:, 2 * HIDDEN:]) @ turn_back
-            own *= past
-            np.multiply(own, c[t] - before[t], out=change[:, :HIDDEN])
-            turned *= r[t]
-            back *= past
-            back += turned
-            turned *= before[t] - turned_by[t]
-            change[:, HIDDEN: 2 * HIDDEN] = turned
-            back += change[:, : 2 * HIDDEN] @ gates_back
-            if resets[t]:
-                back *= going[t]
-        changes, before, turned_by = changes.reshape(-1, 3 * HIDDEN), before.reshape(-1, HIDDEN), turned_by.reshape(-1, HIDDEN)
+        back, changes = np.zeros_like(states[0]), parts  # changes take the place of z, r and c
+        gates_back, turn_back = np.ascontiguousarray(gates.swapaxes(1, 2)) * np.float32(2), np.ascontiguousarray(turn.T)
+        gates_change, turn_change = np.zeros_like(gates), np.zeros_like(turn)
+        for stop in range(len(seen), 0, -STEPS):
+            own = slice(max(stop - STEPS, 0), stop)
+            # How an error passes on to c, z and r, and to the state before; only the error itself depends on later steps.
+            past, open_z, open_r, new = before[own], z[own], r[own], c[own]
+            kept, turned_by = 1 - open_z, open_r * past
+            to_c, to_z, to_r = new * new, new - past, 1 - open_r
+            np.subtract(1, to_c, out=to_c)
+            to_c *= open_z
+            to_z *= open_z
+            to_z *= kept
+            to_r *= turned_by
+            for k in range(stop - own.start - 1, -1, -1):
+                t = own.start + k
+                back += above[t]
+                turned = np.multiply(back, to_c[k], out=changes[2, t]) @ turn_back
+                np.multiply(back, to_z[k], out=changes[0, t])
+                back *= kept[k]
+                back += turned * open_r[k]
+                np.multiply(turned, to_r[k], out=changes[1, t])
+                by_z, by_r = changes[:2, t] @ gates_back
+                back += by_z
+                back += by_r
+                if resets[t]:
+                    back *= going[t]
+            change = changes[:, own].reshape(3, -1, HIDDEN)
+            gates_change += past.reshape(-1, HIDDEN).T @ change[:2]
+            turn_change += turned_by.reshape(-1, HIDDEN).T @ change[2]
         # Each class's row of "enter" changes by the sum over the steps that saw the class.
-        order, stops = np.argsort(seen.ravel(), kind="stable"), np.cumsum(np.bincount(seen.ravel(), minlength=CLASSES)).tolist()
-        by_class, ones, entered = changes.take(order, axis=0), np.ones(seen.size, np.float32), np.zeros((CLASSES, 3 * HIDDEN), np.float32)
-        for k, (first, stop) in enumerate(zip([0, *stops], stops)):
-            if first < stop:
-                np.dot(ones[first:stop], by_class[first:stop], out=entered[k])
-        return {"enter": entered, "gates": before.T @ changes[:, : 2 * HIDDEN], "turn": turned_by.T @ changes[:, 2 * HIDDEN:], "out": out[:HIDDEN], "bias": out[HIDDEN]}, states[-1]
+        order = np.argsort(seen.ravel(), kind="stable")
+        by_class, found = changes.reshape(-1, HIDDEN).take(order[:, None] + seen.size * np.arange(3), axis=0), np.bincount(seen.ravel(), minlength=CLASSES)
+        entered, starts, own = np.zeros((CLASSES, 3 * HIDDEN), np.float32), np.cumsum(found) - found, found > 0
+        # Pairs of columns are added as complex numbers, which takes half as many additions.
+        entered[own] = np.add.reduceat(by_class.reshape(-1, 3 * HIDDEN).view(np.complex64), starts[own], axis=0).view(np.float32)
+        return {"enter": entered, "gates": gates_change.swapaxes(0, 1).reshape(HIDDEN, -1), "turn": turn_change, "out": out[:HIDDEN], "bias": out[HIDDEN]}, states[-1]
+
+    def _errors(self, states: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Gradients of the mean loss by each state, and by "out" and "bias"."""
+        above, out = np.empty((len(states), HIDDEN), np.float32), np.zeros((HIDDEN + 1, CLASSES), np.float32)
+        back, share = np.ascontiguousarray(self.p["out"].T), np.float32(1 / len(states))
+        for own, known, error, aims in self._logits(states, wanted):
+            # Errors are first times each row's total: the narrower factors are divided by it.
+            np.exp(error, out=error)
+            total = error @ ONES
+            error.reshape(-1)[aims] -= total[:, 0]
+            total = share / total
+            np.multiply(error @ back, total, out=above[own])
+            known *= total
+            out += known.T @ error
+        return above, out
 
     def learn(self, classes: np.ndarray) -> None:
         """One pass over the classes of whole texts, laid end to end in up to STREAMS parallel streams (Adam).
@@ -237,19 +267,21 @@ class Network:
         steps = -(-n // streams)
         lanes = np.linspace(0, n - steps, streams).astype(np.int64)
         state = np.zeros((streams, HIDDEN), np.float32)
+        p, m, v = self.values()[1:].astype(np.float32).reshape(3, -1)
+        self.p, self.m, self.v = map(self.shaped, (p, m, v))
         for at in range(0, steps, WINDOW):
             rows = np.arange(at, min(at + WINDOW, steps))[:, None] + lanes
             g, state = self.gradients(state, joined[rows], joined[rows + 1])
             self.t += 1
-            for k, own in g.items():
-                own = np.minimum(np.maximum(own, np.float32(-0.1)), np.float32(0.1))
-                self.m[k] += 0.1 * (own - self.m[k])
-                self.v[k] += 0.01 * (own * own - self.v[k])
-                self.p[k] -= np.float32(RATE / (1 + self.t / 300)) * (self.m[k] / np.float32(1 - 0.9**self.t)) / (np.sqrt(self.v[k] / np.float32(1 - 0.99**self.t)) + np.float32(1e-6))
+            own = np.concatenate([g[k].ravel() for k in self.p])
+            own = np.minimum(np.maximum(own, np.float32(-0.1)), np.float32(0.1))
+            m += 0.1 * (own - m)
+            v += 0.01 * (own * own - v)
+            p -= np.float32(RATE / (1 + self.t / 300)) * (m / np.float32(1 - 0.9**self.t)) / (np.sqrt(v / np.float32(1 - 0.99**self.t)) + np.float32(1e-6))
 
     def gains(self, classes: np.ndarray, bounds: np.ndarray, share: np.ndarray) -> np.ndarray:
         """For each document, the sum of log10(P(class | history) / share of the class)."""
-        out, sizes = np.zeros(len(bounds) - 1), np.diff(bounds)
+        out, sizes, weights = np.zeros(len(bounds) - 1), np.diff(bounds), self.by_gate()
         order = np.argsort(-sizes, kind="stable")
         for at in range(0, len(order), GROUP):
             own = order[at: at + GROUP]
@@ -258,14 +290,13 @@ class Network:
             waiting, rows = [], 0
             left = np.searchsorted(-size, -np.arange(size[0]), side="left").tolist()  # documents are sorted by size, longest first
             for step, n in enumerate(left):
-                state, _ = self.step(state[:n], seen[:n])
+                state, _ = self.step(state[:n], seen[:n], weights)
                 seen = classes[first[:n] + step]
                 waiting.append((state, seen, places[:n]))
                 rows += n
                 if rows >= GROUP or step + 1 == len(left):
                     states, wanted, docs = map(np.concatenate, zip(*waiting))
-                    scores = self.log_softmax(states)[np.arange(rows), wanted] / np.float32(np.log(10)) - share[wanted]
-                    gain += np.bincount(docs, scores, minlength=len(gain))
+                    gain += np.bincount(docs, self.log_softmax(states, wanted) / np.float32(np.log(10)) - share[wanted], minlength=len(gain))
                     waiting, rows = [], 0
             out[own] = gain
         return out
